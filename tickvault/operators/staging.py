@@ -117,3 +117,45 @@ def case_colliding_asset_ids(silver: DataFrame) -> DataFrame:
              F.sum("n").cast("long").alias("row_count"))
         .where(F.size("variants") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results over a view named ``asset_ticks``;
+# the tests compare the jobs above with it.
+
+STAGED_PRICES_CTE = """
+staged_keyed AS (
+  SELECT *,
+         upper(md5(lower(asset_id) || strftime(timezone('UTC', event_time), '%Y%m%d%H%M%S'))) AS price_sk
+  FROM asset_ticks
+  WHERE event_time IS NOT NULL AND asset_id IS NOT NULL AND asset_id <> ''
+),
+staged_ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY price_sk
+      ORDER BY event_time DESC, processed_at DESC NULLS LAST, asset_id ASC NULLS LAST,
+               price_usd ASC NULLS LAST, volume_usd_24h ASC NULLS LAST) AS rn
+  FROM staged_keyed
+),
+staged AS (
+  SELECT price_sk, asset_id,
+         CAST(CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS DECIMAL(18,8)) AS price_usd,
+         CAST(CASE WHEN isnan(volume_usd_24h) THEN NULL ELSE volume_usd_24h END AS DECIMAL(24,8)) AS volume_usd_24h,
+         event_time
+  FROM staged_ranked WHERE rn = 1
+)"""
+
+STAGED_PRICES_SQL = f"WITH {STAGED_PRICES_CTE}\nSELECT * FROM staged"
+
+DUPLICATE_TICK_REPORT_SQL = """
+SELECT upper(md5(lower(asset_id) || strftime(timezone('UTC', event_time), '%Y%m%d%H%M%S'))) AS price_sk,
+       count(*) AS row_count, count(DISTINCT asset_id) AS distinct_asset_ids,
+       count(DISTINCT price_usd) AS distinct_prices,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM asset_ticks
+WHERE event_time IS NOT NULL AND asset_id IS NOT NULL AND asset_id <> ''
+GROUP BY 1 HAVING count(*) >= 2"""
+
+CASE_COLLIDING_ASSET_IDS_SQL = """
+SELECT lower(asset_id) AS lower_id, list_sort(list(DISTINCT asset_id)) AS variants, count(*) AS row_count
+FROM asset_ticks WHERE asset_id IS NOT NULL AND asset_id <> ''
+GROUP BY 1 HAVING count(DISTINCT asset_id) >= 2"""
