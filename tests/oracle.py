@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import os
 
@@ -35,6 +36,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             vals = s.dropna()
             if len(vals) and isinstance(vals.iloc[0], decimal.Decimal):
                 out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else float(v)).astype("float64")
+            elif len(vals) and isinstance(vals.iloc[0], dt.date):
+                out[c] = pd.to_datetime(s).astype("datetime64[us]")
             elif len(vals) and isinstance(vals.iloc[0], (list, np.ndarray)):
                 out[c] = s.map(lambda v: None if v is None else tuple(v))
         if pd.api.types.is_integer_dtype(out[c]) or pd.api.types.is_bool_dtype(out[c]):

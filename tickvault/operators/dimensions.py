@@ -175,3 +175,91 @@ def date_dimension(staged: DataFrame, horizon_days: int = config.CALENDAR_HORIZO
         F.explode(F.sequence("lo", "hi")).alias("full_date"))
     attrs = calendar_attributes("full_date")
     return days.select(*[v.alias(k) for k, v in attrs.items()])
+
+
+# Reference SQL (DuckDB dialect) over views ``asset_ticks`` and ``asset_history``.
+
+LATEST_METADATA_CTE = """
+latest_meta AS (
+  SELECT asset_id, symbol, name, explorer, processed_at AS updated_at FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY asset_id
+        ORDER BY event_time DESC, processed_at DESC NULLS LAST, symbol ASC NULLS LAST,
+                 name ASC NULLS LAST, explorer ASC NULLS LAST) AS rn
+    FROM asset_ticks
+    WHERE event_time IS NOT NULL AND asset_id IS NOT NULL AND asset_id <> '')
+  WHERE rn = 1
+)"""
+
+OPEN_VERSION_CTE = """
+open_version AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY valid_from DESC, version_id DESC) AS rn
+    FROM asset_history WHERE valid_to IS NULL)
+  WHERE rn = 1
+)"""
+
+LATEST_ASSET_METADATA_SQL = f"WITH {LATEST_METADATA_CTE}\nSELECT * FROM latest_meta"
+
+ASSET_METADATA_CHANGES_SQL = f"""WITH {LATEST_METADATA_CTE}, {OPEN_VERSION_CTE}
+SELECT l.asset_id,
+       CASE WHEN o.version_id IS NULL THEN 'new'
+            WHEN l.symbol IS DISTINCT FROM o.symbol OR l.name IS DISTINCT FROM o.name
+                 OR l.explorer IS DISTINCT FROM o.explorer THEN 'changed'
+            ELSE 'unchanged' END AS status,
+       o.version_id AS open_version_id
+FROM latest_meta l LEFT JOIN open_version o ON l.asset_id = o.asset_id"""
+
+ASSET_DIMENSION_SQL = """
+SELECT version_id AS asset_sk, asset_id, symbol, name, explorer, valid_from, valid_to,
+       CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END AS is_current
+FROM asset_history"""
+
+OPEN_VERSION_CONFLICTS_SQL = """
+SELECT asset_id, count(*) AS open_versions, list_sort(list(version_id)) AS version_ids,
+       min(valid_from) AS first_valid_from, max(valid_from) AS last_valid_from
+FROM asset_history WHERE valid_to IS NULL
+GROUP BY asset_id HAVING count(*) >= 2"""
+
+
+def _date_dimension_sql() -> str:
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"""WITH {STAGED_PRICES_CTE},
+bounds AS (
+  SELECT CAST(timezone('UTC', min(event_time)) AS DATE) AS lo,
+         CAST(timezone('UTC', max(event_time)) AS DATE) + 365 AS hi
+  FROM staged
+),
+days AS (
+  SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM bounds WHERE lo IS NOT NULL
+)
+SELECT strftime(d, '%Y%m%d') AS date_key, d AS full_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, rpad(monthname(d), 9, ' ') AS month_name,
+       CAST(quarter(d) AS VARCHAR) AS quarter, lpad(CAST(weekofyear(d) AS VARCHAR), 2, '0') AS week_of_year,
+       CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM days"""
+
+
+DATE_DIMENSION_SQL = _date_dimension_sql()
+
+RUN_TIME_CTE = """
+run AS (SELECT to_timestamp((floor(epoch(max(processed_at)) / 3600) + 1) * 3600) AS now FROM asset_ticks)"""
+
+ASSET_HISTORY_STEP_SQL = f"""WITH {LATEST_METADATA_CTE}, {OPEN_VERSION_CTE}, {RUN_TIME_CTE},
+changes AS (
+  SELECT l.*, o.version_id AS open_version_id,
+         CASE WHEN o.version_id IS NULL THEN 'new'
+              WHEN l.symbol IS DISTINCT FROM o.symbol OR l.name IS DISTINCT FROM o.name
+                   OR l.explorer IS DISTINCT FROM o.explorer THEN 'changed'
+              ELSE 'unchanged' END AS status
+  FROM latest_meta l LEFT JOIN open_version o ON l.asset_id = o.asset_id
+)
+SELECT h.version_id, h.asset_id, h.symbol, h.name, h.explorer, h.updated_at, h.valid_from,
+       CASE WHEN c.asset_id IS NOT NULL THEN run.now ELSE h.valid_to END AS valid_to
+FROM asset_history h CROSS JOIN run
+LEFT JOIN changes c ON c.open_version_id = h.version_id AND c.status = 'changed'
+UNION ALL
+SELECT upper(md5(c.asset_id || '|' || CAST(epoch_us(run.now) AS VARCHAR))), c.asset_id, c.symbol, c.name,
+       c.explorer, c.updated_at, run.now, NULL
+FROM changes c CROSS JOIN run WHERE c.status IN ('new', 'changed')"""

@@ -159,3 +159,82 @@ def latest_price_fact(staged: DataFrame, history: DataFrame, now: dt.datetime) -
     return latest.join(broadcast_if_small(opened), "asset_id", "inner").select(
         "asset_sk", "asset_id", date_key("event_time").alias("date_key"), "price_usd", "event_time",
         F.lit(now).cast("timestamp").alias("processed_at"))
+
+
+# Reference SQL (DuckDB dialect) over views ``asset_ticks``, ``asset_history`` and ``intraday_facts``.
+
+def _fact_select(features: str) -> str:
+    return f"""
+SELECT f.price_sk AS fact_sk, o.version_id AS asset_sk,
+       strftime(timezone('UTC', f.event_time), '%Y%m%d') AS date_key, f.event_time, f.price_usd,
+       f.ma_24h_usd, f.z_score_24h, f.rsi_24h, f.pct_change_since_last, f.volume_pct_change,
+       f.target_price_next_24h, f.target_price_next_6h, f.target_direction_next_6h,
+       CAST(hour(timezone('UTC', f.event_time)) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek(timezone('UTC', f.event_time)) + 1 AS VARCHAR) AS day_of_week
+FROM {features} f JOIN open_version o ON f.asset_id = o.asset_id"""
+
+
+def _fact_sql() -> str:
+    from tickvault.operators.dimensions import OPEN_VERSION_CTE
+    from tickvault.operators.indicators import tick_features_cte
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"WITH {STAGED_PRICES_CTE}, {OPEN_VERSION_CTE}, {tick_features_cte()}" + _fact_select("features_z")
+
+
+INTRADAY_FACT_FULL_SQL = _fact_sql()
+
+FACT_SCHEMA_SYNC_SQL = """
+SELECT fact_sk, asset_sk, date_key, event_time, CAST(price_usd AS DECIMAL(18,8)) AS price_usd, ma_24h_usd,
+       z_score_24h, rsi_24h, pct_change_since_last, CAST(NULL AS DOUBLE) AS volume_pct_change,
+       CAST(target_price_next_24h AS DECIMAL(18,8)) AS target_price_next_24h,
+       CAST(target_price_next_6h AS DECIMAL(18,8)) AS target_price_next_6h,
+       CAST(target_direction_next_6h AS INTEGER) AS target_direction_next_6h,
+       CAST(hour_of_day AS INTEGER) AS hour_of_day, CAST(day_of_week AS VARCHAR) AS day_of_week
+FROM intraday_facts"""
+
+
+def _incremental_sql() -> str:
+    from tickvault.operators.dimensions import OPEN_VERSION_CTE
+    from tickvault.operators.indicators import tick_features_cte
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"""WITH {STAGED_PRICES_CTE}, {OPEN_VERSION_CTE},
+bound AS (SELECT max(event_time) - INTERVAL 72 HOUR AS b FROM intraday_facts),
+recent AS (SELECT s.* FROM staged s, bound WHERE s.event_time > bound.b - INTERVAL 30 HOUR - INTERVAL 30 MINUTE),
+{tick_features_cte("recent")},
+fresh AS ({_fact_select("features_z")}),
+fresh_kept AS (SELECT fresh.* FROM fresh, bound WHERE fresh.event_time > bound.b),
+old AS ({FACT_SCHEMA_SYNC_SQL})
+SELECT * FROM fresh_kept
+UNION ALL
+SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM fresh_kept k WHERE k.fact_sk = old.fact_sk)"""
+
+
+INTRADAY_FACT_INCREMENTAL_SQL = _incremental_sql()
+
+
+def _late_ticks_sql() -> str:
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"""WITH {STAGED_PRICES_CTE},
+bound AS (SELECT max(event_time) - INTERVAL 72 HOUR AS b FROM intraday_facts)
+SELECT s.price_sk, s.asset_id, s.event_time,
+       (epoch_us(bound.b) - epoch_us(s.event_time)) / 3600000000.0 AS hours_before_boundary
+FROM staged s, bound
+WHERE s.event_time <= bound.b
+  AND NOT EXISTS (SELECT 1 FROM intraday_facts f WHERE f.fact_sk = s.price_sk)"""
+
+
+LATE_TICKS_MISSED_SQL = _late_ticks_sql()
+
+
+def _latest_price_sql() -> str:
+    from tickvault.operators.dimensions import RUN_TIME_CTE
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"""WITH {STAGED_PRICES_CTE}, {RUN_TIME_CTE},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY event_time DESC) AS rn
+                          FROM staged) WHERE rn = 1)
+SELECT h.version_id AS asset_sk, l.asset_id, strftime(timezone('UTC', l.event_time), '%Y%m%d') AS date_key,
+       l.price_usd, l.event_time, run.now AS processed_at
+FROM latest l JOIN asset_history h ON h.asset_id = l.asset_id AND h.valid_to IS NULL CROSS JOIN run"""
+
+
+LATEST_PRICE_FACT_SQL = _latest_price_sql()

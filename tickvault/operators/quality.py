@@ -112,3 +112,69 @@ def snapshot_performance_rank(silver: DataFrame) -> DataFrame:
     from tickvault.operators.ingest import performance_rank
     return silver.select("snapshot_id", "asset_id", "change_percent_24h",
                          performance_rank().alias("performance_rank"))
+
+
+# Reference SQL (DuckDB dialect) over views ``asset_ticks`` and ``asset_history``.
+
+SOURCE_NULL_CHECKS_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE asset_id IS NULL) AS a, count(*) FILTER (WHERE symbol IS NULL) AS s,
+                  count(*) FILTER (WHERE price_usd IS NULL) AS p FROM asset_ticks),
+r AS (SELECT 'asset_id' AS column_name, a AS failures FROM c UNION ALL SELECT 'symbol', s FROM c
+      UNION ALL SELECT 'price_usd', p FROM c)
+SELECT column_name, failures, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status FROM r"""
+
+SOURCE_FRESHNESS_SQL = """
+WITH m AS (SELECT max(processed_at) AS max_processed_at FROM asset_ticks),
+run AS (SELECT to_timestamp((floor(epoch(max(processed_at)) / 3600) + 1) * 3600) AS now FROM asset_ticks),
+a AS (SELECT max_processed_at, (epoch_us(run.now) - epoch_us(max_processed_at)) / 3600000000.0 AS age_hours
+      FROM m, run)
+SELECT max_processed_at, age_hours,
+       CASE WHEN max_processed_at IS NULL OR age_hours > 48 THEN 'error'
+            WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
+FROM a"""
+
+SILVER_PARTITION_MISMATCH_SQL = """
+SELECT snapshot_id, year, month, day,
+       count(*) FILTER (WHERE event_time IS NOT NULL
+                        AND CAST(timezone('UTC', event_time) AS DATE) <> make_date(year, month, day)) AS rows,
+       min(event_time) AS min_event_time, max(event_time) AS max_event_time
+FROM asset_ticks GROUP BY snapshot_id, year, month, day
+HAVING count(*) FILTER (WHERE event_time IS NOT NULL
+                        AND CAST(timezone('UTC', event_time) AS DATE) <> make_date(year, month, day)) > 0"""
+
+SNAPSHOT_PERFORMANCE_RANK_SQL = """
+SELECT snapshot_id, asset_id, change_percent_24h,
+       rank() OVER (PARTITION BY snapshot_id ORDER BY change_percent_24h DESC NULLS LAST) AS performance_rank
+FROM asset_ticks"""
+
+
+def _quality_report_sql() -> str:
+    from tickvault.operators.dimensions import DATE_DIMENSION_SQL
+    from tickvault.operators.facts import LATEST_PRICE_FACT_SQL
+    return f"""
+WITH latest AS ({LATEST_PRICE_FACT_SQL}),
+calendar AS ({DATE_DIMENSION_SQL}),
+fresh AS ({SOURCE_FRESHNESS_SQL}),
+r AS (
+  SELECT 'not_null' AS check_name, 'source' AS table_name, 'asset_id' AS column_name,
+         (SELECT count(*) FROM asset_ticks WHERE asset_id IS NULL) AS failures
+  UNION ALL SELECT 'not_null', 'source', 'symbol', (SELECT count(*) FROM asset_ticks WHERE symbol IS NULL)
+  UNION ALL SELECT 'not_null', 'source', 'price_usd', (SELECT count(*) FROM asset_ticks WHERE price_usd IS NULL)
+  UNION ALL SELECT 'not_null', 'latest_price_fact', 'asset_id', (SELECT count(*) FROM latest WHERE asset_id IS NULL)
+  UNION ALL SELECT 'not_null', 'latest_price_fact', 'date_key', (SELECT count(*) FROM latest WHERE date_key IS NULL)
+  UNION ALL SELECT 'not_null', 'latest_price_fact', 'price_usd', (SELECT count(*) FROM latest WHERE price_usd IS NULL)
+  UNION ALL SELECT 'not_null', 'latest_price_fact', 'processed_at', (SELECT count(*) FROM latest WHERE processed_at IS NULL)
+  UNION ALL SELECT 'relationships', 'latest_price_fact', 'asset_id',
+         (SELECT count(*) FROM latest l WHERE l.asset_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM asset_history h WHERE h.asset_id = l.asset_id))
+  UNION ALL SELECT 'relationships', 'latest_price_fact', 'date_key',
+         (SELECT count(*) FROM latest l WHERE l.date_key IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM calendar c WHERE c.date_key = l.date_key))
+)
+SELECT check_name, table_name, column_name, failures, CASE WHEN failures > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM r
+UNION ALL
+SELECT 'freshness', 'source', 'processed_at', CASE WHEN status = 'pass' THEN 0 ELSE 1 END, status FROM fresh"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

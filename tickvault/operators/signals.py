@@ -74,3 +74,65 @@ def market_status(facts: DataFrame, history: DataFrame, by: list[str]) -> DataFr
         status = groups.join(status, cond, "left").select(
             *[groups[c] for c in by], *[status[c] for c in ["event_time", *METRICS]])
     return status.select(*by, "event_time", "rsi", "z", "price", "ma", _signal_of(status).alias("signal"))
+
+
+# Reference SQL (DuckDB dialect) over views ``asset_ticks``, ``asset_history`` and ``intraday_facts``.
+
+SIGNAL_CASE_SQL = """CASE WHEN rsi IS NULL THEN 'NO_DATA'
+     WHEN rsi >= 70 AND coalesce(z, 0) >= 2 THEN 'TAKE_PROFIT'
+     WHEN rsi <= 30 AND coalesce(z, 0) <= -2 THEN 'STATISTICAL_FLOOR'
+     WHEN rsi <= 35 AND coalesce(price, 0) > coalesce(ma, 0) THEN 'CONFIRMED_BUY'
+     WHEN rsi >= 65 AND coalesce(price, 0) < coalesce(ma, 0) THEN 'SELL'
+     WHEN rsi >= 70 THEN 'OVERBOUGHT'
+     WHEN rsi <= 30 THEN 'OVERSOLD'
+     ELSE 'NEUTRAL' END"""
+
+SIGNAL_HISTORY_SQL = f"""
+SELECT fact_sk, asset_sk, event_time, {SIGNAL_CASE_SQL} AS signal FROM (
+  SELECT fact_sk, asset_sk, event_time, rsi_24h AS rsi, z_score_24h AS z,
+         CAST(price_usd AS DOUBLE) AS price, ma_24h_usd AS ma FROM intraday_facts)"""
+
+
+def _status_sql(group: str) -> str:
+    joined = f"""
+joined AS (SELECT h.{group} AS g, f.event_time, f.rsi_24h, f.z_score_24h,
+                  CAST(f.price_usd AS DOUBLE) AS price_usd, f.ma_24h_usd
+           FROM intraday_facts f JOIN asset_history h ON f.asset_sk = h.version_id),
+newest AS (SELECT g, max(event_time) AS m FROM joined GROUP BY g),
+latest AS (SELECT j.g, n.m AS event_time, avg(j.rsi_24h) AS rsi, avg(j.z_score_24h) AS z,
+                  avg(j.price_usd) AS price, avg(j.ma_24h_usd) AS ma
+           FROM joined j JOIN newest n ON j.g IS NOT DISTINCT FROM n.g AND j.event_time = n.m
+           GROUP BY j.g, n.m),
+groups AS (SELECT DISTINCT {group} AS g FROM asset_history)"""
+    return f"""WITH {joined}
+SELECT gr.g AS {group}, l.event_time, l.rsi, l.z, l.price, l.ma, {SIGNAL_CASE_SQL.replace('rsi', 'l.rsi').replace('coalesce(z', 'coalesce(l.z').replace('coalesce(price', 'coalesce(l.price').replace('coalesce(ma', 'coalesce(l.ma')} AS signal
+FROM groups gr LEFT JOIN latest l ON gr.g IS NOT DISTINCT FROM l.g"""
+
+
+MARKET_STATUS_BY_ASSET_SQL = _status_sql("asset_id")
+MARKET_STATUS_BY_SYMBOL_SQL = _status_sql("symbol")
+
+MARKET_STATUS_OVERALL_SQL = f"""
+WITH joined AS (SELECT f.* FROM intraday_facts f JOIN asset_history h ON f.asset_sk = h.version_id),
+m AS (SELECT max(event_time) AS m FROM joined),
+s AS (SELECT m.m AS event_time,
+             (SELECT avg(rsi_24h) FROM joined WHERE event_time = m.m) AS rsi,
+             (SELECT avg(z_score_24h) FROM joined WHERE event_time = m.m) AS z,
+             (SELECT avg(CAST(price_usd AS DOUBLE)) FROM joined WHERE event_time = m.m) AS price,
+             (SELECT avg(ma_24h_usd) FROM joined WHERE event_time = m.m) AS ma
+      FROM m)
+SELECT event_time, rsi, z, price, ma, {SIGNAL_CASE_SQL} AS signal FROM s"""
+
+
+def _current_signals_sql() -> str:
+    from tickvault.operators.indicators import tick_features_cte
+    from tickvault.operators.staging import STAGED_PRICES_CTE
+    return f"""WITH {STAGED_PRICES_CTE}, {tick_features_cte()},
+newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY event_time DESC) AS rn
+                          FROM features_z) WHERE rn = 1),
+picked AS (SELECT asset_id, event_time, CAST(price_usd AS DOUBLE) AS price, ma_24h_usd AS ma,
+                  z_score_24h AS z, rsi_24h AS rsi FROM newest)
+SELECT *, {SIGNAL_CASE_SQL} AS signal FROM picked"""
+
+
+CURRENT_SIGNALS_FROM_TICKS_SQL = _current_signals_sql()
