@@ -113,14 +113,29 @@ def intraday_fact_incremental(
     """
     if hwm is None:
         hwm = high_water_mark(target)
+    fresh = recent_facts(silver, history, hwm, lookback_us, warmup_us, **window_kw)
+    if hwm is None:
+        return fresh
+    kept = sync_fact_schema(target).join(fresh.select("fact_sk"), "fact_sk", "left_anti")
+    return fresh.unionByName(kept)
+
+
+def recent_facts(
+    silver: DataFrame,
+    history: DataFrame,
+    hwm: dt.datetime | None,
+    lookback_us: int = config.LOOKBACK_US,
+    warmup_us: int = config.WARMUP_US,
+    **window_kw,
+) -> DataFrame:
+    """The rows an incremental run writes: facts of ticks newer than ``hwm - lookback_us``,
+    computed from ``warmup_us`` of earlier ticks as well. No ``hwm`` means every tick."""
     if hwm is None:
         return intraday_fact_full(staged_since(silver, None), history, **window_kw)
     boundary = hwm - dt.timedelta(microseconds=lookback_us)
     start = boundary - dt.timedelta(microseconds=warmup_us)
     fresh = intraday_fact_full(staged_since(silver, start), history, **window_kw)
-    fresh = fresh.where(F.col("event_time") > F.lit(boundary))
-    kept = sync_fact_schema(target).join(fresh.select("fact_sk"), "fact_sk", "left_anti")
-    return fresh.unionByName(kept)
+    return fresh.where(F.col("event_time") > F.lit(boundary))
 
 
 def late_ticks_missed(staged: DataFrame, facts: DataFrame,

@@ -214,3 +214,39 @@ def raw_run_time(spark: SparkSession, root: str) -> dt.datetime:
 
 def validate_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.validate_raw_payloads(_raw(spark, root))
+
+
+def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from tickvault.plans import warehouse
+    from tickvault.session import new_workspace
+    zone = new_workspace(spark, "raw") + "/raw"
+    landed, _ = warehouse.land_payloads(_raw(spark, root), zone)
+    return landed
+
+
+def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    from tickvault.plans import warehouse
+    from tickvault.session import new_workspace
+    ws = new_workspace(spark, "silver")
+    return warehouse.ingest_payloads(_raw(spark, root), raw_run_time(spark, root), f"{ws}/silver",
+                                     f"{ws}/quarantine")
+
+
+def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    from tickvault.plans import warehouse
+    from tickvault.session import new_workspace
+    ws = new_workspace(spark, "rebuild")
+    return warehouse.rebuild_facts(_raw(spark, root), _history(spark, root), raw_run_time(spark, root), ws)
+
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly build at the first hour after the newest silver row, not stopping on source
+    failures, against a copy of the stored fact (the stored one is never modified)."""
+    from tickvault.plans import warehouse
+    from tickvault.session import new_workspace
+    ws = new_workspace(spark, "warehouse")
+    fact_path = f"{ws}/intraday_fact"
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), fact_path)
+    return warehouse.warehouse_build(
+        _silver(spark, root), _history(spark, root), fact_path, ws, silver_run_time(spark, root),
+        strict=False, silver_root=root)
