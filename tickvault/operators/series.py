@@ -23,7 +23,7 @@ MICROS = "_t"
 def split_series(
     df: DataFrame,
     time_col: str = "event_time",
-    chunk_us: int = config.SERIES_CHUNK_US,
+    chunk_us: int | None = config.SERIES_CHUNK_US,
     before_us: int = config.HISTORY_NEEDED_US,
     after_us: int = config.FUTURE_NEEDED_US,
 ) -> DataFrame:
@@ -31,8 +31,11 @@ def split_series(
 
     Chunk ``c`` holds home rows in [c·W, (c+1)·W) and needs rows in [c·W − before, (c+1)·W + after],
     so a row at ``s`` goes to chunks ceil((s − after)/W) − 1 … floor((s + before)/W).
+    ``chunk_us=None`` keeps each series whole, for callers whose keys already bound its length.
     """
     t = event_micros(time_col)
+    if chunk_us is None:
+        return df.withColumn(MICROS, t).withColumn(CHUNK, F.lit(0)).withColumn(HOME, F.lit(True))
     lo = -floor_div(F.lit(after_us) - t, chunk_us) - 1
     hi = floor_div(t + F.lit(before_us), chunk_us)
     return (

@@ -58,23 +58,24 @@ def keyed_ticks(silver: DataFrame) -> DataFrame:
     )
 
 
-def pick_staged(keyed: DataFrame) -> DataFrame:
-    """One row per ``price_sk`` from keyed rows (possibly already staged), keeping the sort struct."""
-    best = keyed.groupBy("price_sk").agg(
+def pick_staged(keyed: DataFrame, by: tuple[str, ...] = ("price_sk",), carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``by`` (the tick key) from keyed rows, keeping the sort struct and ``carry``."""
+    best = keyed.groupBy(*by).agg(
         F.min(F.struct("_order", "asset_id", "price_usd", "volume_usd_24h", "event_time",
-                       "processed_at")).alias("_b")
+                       "processed_at", *carry)).alias("_b")
     )
-    return best.select("price_sk", "_b.*")
+    return best.select(*by, "_b.*")
 
 
-def finish_staged(picked: DataFrame) -> DataFrame:
-    """Project picked rows to the staged schema with fixed-point measures."""
+def finish_staged(picked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project picked rows to the staged schema with fixed-point measures (plus ``keep``)."""
     return picked.select(
         "price_sk",
         "asset_id",
         fixed_decimal("price_usd", config.PRICE_TYPE).alias("price_usd"),
         fixed_decimal("volume_usd_24h", config.VOLUME_TYPE).alias("volume_usd_24h"),
         "event_time",
+        *keep,
     )
 
 

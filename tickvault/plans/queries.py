@@ -250,3 +250,8 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.warehouse_build(
         _silver(spark, root), _history(spark, root), fact_path, ws, silver_run_time(spark, root),
         strict=False, silver_root=root)
+
+
+def intraday_incremental_replay(spark: SparkSession, root: str) -> DataFrame:
+    from tickvault.operators import replay
+    return replay.intraday_incremental_replay(_silver(spark, root), _history(spark, root))
