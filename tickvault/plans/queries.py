@@ -255,3 +255,9 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 def intraday_incremental_replay(spark: SparkSession, root: str) -> DataFrame:
     from tickvault.operators import replay
     return replay.intraday_incremental_replay(_silver(spark, root), _history(spark, root))
+
+
+def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from tickvault.operators import classifier
+    from tickvault.session import new_workspace
+    return classifier.train_and_score(_facts(spark, root), model_dir=new_workspace(spark, "direction-model"))
