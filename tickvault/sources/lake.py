@@ -23,8 +23,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _touched(batch: DataFrame, parts: list[str]) -> DataFrame:
-    return batch.select(*parts).distinct()
+MAX_TOUCHED_PARTITIONS = 100_000
+
+
+def touched_partitions(batch: DataFrame, parts: list[str]) -> list[tuple]:
+    """The partition values a batch writes to: a partition list, small next to the rows."""
+    values = batch.select(*parts).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
+    if len(values) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError(f"a batch touching over {MAX_TOUCHED_PARTITIONS} partitions should be a full rewrite")
+    return [tuple(r) for r in values]
+
+
+def partition_filter(parts: list[str], values: list[tuple]) -> F.Column:
+    """A literal predicate selecting exactly ``values`` of ``parts``; static, so scans prune folders."""
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for p, x in zip(parts, v):
+            one = one & (F.col(p).isNull() if x is None else (F.col(p) == F.lit(x)))
+        cond = cond | one
+    return cond
 
 
 def replace_partitions(batch: DataFrame, path: str, parts: list[str], key: list[str],
@@ -32,14 +50,15 @@ def replace_partitions(batch: DataFrame, path: str, parts: list[str], key: list[
     """Upsert ``batch`` into the Parquet table at ``path`` partitioned by ``parts``.
 
     In each partition ``batch`` touches, stored rows whose ``key`` appears in ``batch`` are
-    replaced and the others kept; untouched partitions are not rewritten. A rerun with the same
-    batch leaves the table as it was.
+    replaced and the others kept; only the touched partitions are read and rewritten. A rerun
+    with the same batch leaves the table as it was.
     """
     spark = batch.sparkSession
+    batch = cut_lineage(batch)
     rows = batch
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        stored = stored.join(_touched(batch, parts), parts, "left_semi")
+        touched = touched_partitions(batch, parts)
+        stored = spark.read.parquet(path).where(partition_filter(parts, touched))
         stored = stored.join(batch.select(*key).distinct(), key, "left_anti")
         rows = batch.unionByName(stored.select(*batch.columns))
     rows = cut_lineage(rows)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickvault.functions import partition_texts
 from tickvault.operators.ingest import parse_payloads
-from tickvault.sources.lake import path_exists
+from tickvault.session import cut_lineage
+from tickvault.sources.lake import partition_filter, path_exists, touched_partitions
 
 MANIFEST = "_landed"
 MANIFEST_SCHEMA = "object_name string, event_time timestamp, year string, month string, day string"
@@ -36,16 +37,16 @@ def land_raw(raw: DataFrame, zone: str) -> DataFrame:
     spark = raw.sparkSession
     landed, rejected = landing_plan(raw)
     manifest_path = f"{zone.rstrip('/')}/{MANIFEST}"
+    parts = ["year", "month", "day"]
+    landed = cut_lineage(landed)
     if path_exists(spark, manifest_path):
-        seen = spark.read.parquet(manifest_path).select("object_name")
-        landed = landed.join(seen, "object_name", "left_anti")
-    landed = landed.persist()
-    try:
-        (landed.select(F.regexp_replace("payload", r"[\r\n]+", " ").alias("value"), "year", "month", "day")
-         .write.mode("append").partitionBy("year", "month", "day").text(zone))
-        landed.drop("payload").write.mode("append").parquet(manifest_path)
-    finally:
-        landed.unpersist()
+        # only the manifest folders of the days being landed are read
+        days = touched_partitions(landed, parts)
+        seen = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(partition_filter(parts, days))
+        landed = cut_lineage(landed.join(seen.select("object_name"), "object_name", "left_anti"))
+    (landed.select(F.regexp_replace("payload", r"[\r\n]+", " ").alias("value"), *parts)
+     .write.mode("append").partitionBy(*parts).text(zone))
+    landed.drop("payload").write.mode("append").partitionBy(*parts).parquet(manifest_path)
     return rejected
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.operators import ingest
 from tickvault.session import cut_lineage, use_utc
 from tickvault.sources import silver as silver_store
-from tickvault.sources.lake import append_rows, path_exists
+from tickvault.sources.lake import partition_filter, path_exists, touched_partitions
 
 RAW_SCHEMA = "object_name string, payload string, received_at timestamp"
 
@@ -33,15 +33,20 @@ def run_ingest(spark: SparkSession, source: str, silver_path: str, quarantine_pa
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        hashed = batch.withColumn("_hash", F.sha2("payload", 256))
+        # identical documents share their timestamp, so seen hashes are kept by the folder date
+        # of the document and only the dates in this batch are read back
+        hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
+            "_day", F.coalesce(F.date_format(ingest.folder_date(F.col("object_name")), "yyyy-MM-dd"),
+                               F.lit("none"))))
         if path_exists(spark, seen_path):
-            hashed = hashed.join(spark.read.parquet(seen_path), "_hash", "left_anti")
-        fresh = cut_lineage(hashed.drop("_hash"))
-        rows, bad = ingest.ingest_snapshots(fresh, now)
+            days = touched_partitions(hashed, ["_day"])
+            seen = spark.read.parquet(seen_path).where(partition_filter(["_day"], days))
+            hashed = cut_lineage(hashed.join(seen.select("_hash", "_day"), ["_hash", "_day"], "left_anti"))
+        rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_day"), now)
         silver_store.write_silver(rows, silver_path)
         silver_store.write_quarantine(bad.withColumn("quarantined_at", F.lit(now).cast("timestamp")),
                                       quarantine_path)
-        append_rows(fresh.select(F.sha2("payload", 256).alias("_hash")).distinct(), seen_path)
+        hashed.select("_hash", "_day").distinct().write.mode("append").partitionBy("_day").parquet(seen_path)
 
     q = (stream.writeStream.queryName("ingest_snapshots").foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
