@@ -183,3 +183,13 @@ def test_rerunning_ingest_replaces_rows(spark, odd, scratch):
     again = warehouse.ingest_payloads(raw, now, f"{scratch}/silver", f"{scratch}/q").count()
     assert first == again > 0
     assert spark.read.parquet(f"{scratch}/q").count() == 2 * ingest.validate_raw_payloads(raw).where("NOT valid").count()
+
+
+def test_fail_fast_stops_on_the_first_invalid_document(spark):
+    # made-up documents: one well formed, one cut off mid-way
+    rows = [("raw/year=2026/month=01/day=01/a.json", '{"data": [], "timestamp": 1767225600}', dt.datetime(2026, 1, 1, 1)),
+            ("raw/year=2026/month=01/day=01/b.json", '{"data": [{"id": "x"', dt.datetime(2026, 1, 1, 2))]
+    raw = spark.createDataFrame(rows, "object_name string, payload string, received_at timestamp")
+    assert ingest.validate_raw_payloads(raw).where("NOT valid").count() == 1
+    with pytest.raises(ingest.InvalidPayload, match="b.json"):
+        ingest.validate_raw_payloads(raw, fail_fast=True)

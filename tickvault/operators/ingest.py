@@ -91,9 +91,23 @@ def with_repeats(parsed: DataFrame, raw: DataFrame) -> DataFrame:
         "repeat_of", F.when(F.col("_first") != F.col("object_name"), F.col("_first"))).drop("_first")
 
 
-def validate_raw_payloads(raw: DataFrame) -> DataFrame:
-    """One row per landed document: validity, epoch, asset count, repeat and folder-date checks."""
-    checked = with_repeats(parse_payloads(raw), raw)
+class InvalidPayload(ValueError):
+    """Raised in fail-fast mode with the object name of the first unreadable document."""
+
+
+def validate_raw_payloads(raw: DataFrame, fail_fast: bool = False) -> DataFrame:
+    """One row per landed document: validity, epoch, asset count, repeat and folder-date checks.
+
+    With ``fail_fast`` the first invalid document (by arrival, then name) raises
+    ``InvalidPayload`` instead; by default invalid documents are only flagged.
+    """
+    parsed = parse_payloads(raw)
+    if fail_fast:
+        first_bad = parsed.where(~F.col("valid")).select("received_at", "object_name").orderBy(
+            "received_at", "object_name").limit(1).collect()
+        if first_bad:
+            raise InvalidPayload(first_bad[0].object_name)
+    checked = with_repeats(parsed, raw)
     fd = folder_date(F.col("object_name"))
     return checked.select(
         "object_name", "valid", "ts_raw", "event_time", "asset_count", "repeat_of",
