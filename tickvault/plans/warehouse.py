@@ -43,6 +43,10 @@ def rebuild_facts(raw: DataFrame, history: DataFrame, now: dt.datetime, lake_roo
     return read_fact(raw.sparkSession, f"{root}/intraday_fact")
 
 
+def empty_fact(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in facts.FACT_SCHEMA))
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored intraday fact in schema order; ``date_key`` read as text, never inferred as int."""
     schema = ", ".join(f"{n} {t}" for n, t in facts.FACT_SCHEMA)
@@ -70,13 +74,16 @@ def warehouse_build(
     now: dt.datetime,
     strict: bool = True,
     silver_root: str | None = None,
+    silver_reader=None,
 ) -> DataFrame:
     """One scheduled build; returns ``dataset, row_count`` of every dataset it wrote.
 
     Source tests run first (a strict build stops before any write); then staging, a history
     step written as a new table version, the asset and date dimensions, the latest-price fact,
     the incremental merge of the intraday fact at ``fact_path``, and the data tests.
-    ``silver_root``, when given, lets the incremental step read only the partitions it needs.
+    ``silver_root`` (a folder holding ``asset_ticks.parquet``) or ``silver_reader`` (a function
+    of the earliest needed time returning silver) lets the incremental step read only the
+    partitions it needs.
     """
     spark = silver.sparkSession
     root = out_root.rstrip("/")
@@ -97,12 +104,15 @@ def warehouse_build(
     lake.overwrite_table(dimensions.date_dimension(staged), f"{root}/date_dimension")
     lake.overwrite_table(facts.latest_price_fact(staged, new_history, now), f"{root}/latest_price_fact")
 
-    target = read_fact(spark, fact_path)
+    target = read_fact(spark, fact_path) if lake.path_exists(spark, fact_path) else empty_fact(spark)
     hwm = facts.high_water_mark(target)
     source = silver
-    if hwm is not None and silver_root is not None:
+    if hwm is not None:
         since = hwm - dt.timedelta(microseconds=config.LOOKBACK_US + config.WARMUP_US)
-        source = tables.read_silver(spark, silver_root, since=since)
+        if silver_reader is not None:
+            source = silver_reader(since)
+        elif silver_root is not None:
+            source = tables.read_silver(spark, silver_root, since=since)
     fresh = facts.recent_facts(source, new_history, hwm)
     merge_fact(fresh, fact_path)
 

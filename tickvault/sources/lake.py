@@ -75,6 +75,19 @@ def overwrite_table(df: DataFrame, path: str, parts: list[str] | None = None,
     w.parquet(path)
 
 
+def latest_version_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Folder of the newest version written by ``new_version_path``, or None."""
+    base = f"{root.rstrip('/')}/{name}"
+    if not path_exists(spark, base):
+        return None
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
+                  if st.isDirectory() and st.getPath().getName().startswith("run="))
+    return f"{base}/{runs[-1]}" if runs else None
+
+
 def new_version_path(root: str, name: str, run_time: dt.datetime) -> str:
     """Folder of a table version written by the run at ``run_time``; versions are never edited."""
     return f"{root.rstrip('/')}/{name}/run={run_time.strftime('%Y%m%dT%H%M%S%f')}"
@@ -92,3 +105,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
     return df.withColumn("run_time", F.lit(run_time).cast("timestamp"))
+
+
+def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
+            parts: list[str] | None = None) -> DataFrame:
+    """Expose a dataset: ``view`` registers a temporary view named ``name``; ``table`` fully
+    rebuilds the Parquet table at ``path`` and registers a view over what was written."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if kind != "table" or path is None:
+        raise ValueError("kind is 'view', or 'table' with a path")
+    overwrite_table(df, path, parts)
+    written = df.sparkSession.read.parquet(path)
+    written.createOrReplaceTempView(name)
+    return written

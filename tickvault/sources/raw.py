@@ -58,3 +58,24 @@ def landed_rows(spark, zone: str) -> DataFrame:
 def scan_raw_zone(spark, zone: str) -> DataFrame:
     """The landed documents as text with their ``year, month, day`` folders."""
     return spark.read.text(zone)
+
+
+def scan_raw(spark, path: str, multiline: bool = False) -> DataFrame:
+    """Snapshot documents stored as files under ``path`` as ``object_name, payload, received_at``.
+
+    ``multiline=True`` reads one document per file (pretty-printed landings), named by the file;
+    otherwise each line is a document (the raw zone's one-record-per-document text), named by
+    its file and the hash of its text, so repeated lines collapse to one name. ``received_at``
+    is the file's modification time.
+    """
+    if multiline:
+        docs = spark.read.option("wholetext", True).text(path)
+    else:
+        docs = spark.read.text(path)
+    docs = docs.select(
+        F.col("value").alias("payload"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"))
+    name = F.col("_file") if multiline else F.concat_ws("#", "_file", F.sha2("payload", 256))
+    out = docs.select(name.alias("object_name"), "payload", "received_at")
+    return out if multiline else out.dropDuplicates(["object_name"])

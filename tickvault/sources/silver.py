@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators.ingest import SILVER_COLUMNS
 from tickvault.sources.lake import append_rows, replace_partitions
+from tickvault.sources.tables import silver_partition_since
 
 PARTS = ["year", "month", "day"]
 
@@ -19,5 +22,14 @@ def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
+def scan_silver(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
+    """The partitioned silver history as one table, pruned to partitions from the day before
+    ``since`` when given (partition discovery turns the folders into ``year, month, day``)."""
+    df = spark.read.parquet(path)
+    if since is not None:
+        df = df.where(silver_partition_since(since))
+    return df.select(*SILVER_COLUMNS)
+
+
 def write_quarantine(rows: DataFrame, path: str) -> None:
     append_rows(rows, path)

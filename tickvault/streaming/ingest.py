@@ -32,23 +32,30 @@ def run_ingest(spark: SparkSession, source: str, silver_path: str, quarantine_pa
     stream = reader.parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        # identical documents share their timestamp, so seen hashes are kept by the folder date
-        # of the document and only the dates in this batch are read back
-        hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
-            "_day", F.coalesce(F.date_format(ingest.folder_date(F.col("object_name")), "yyyy-MM-dd"),
-                               F.lit("none"))))
-        if path_exists(spark, seen_path):
-            days = touched_partitions(hashed, ["_day"])
-            seen = spark.read.parquet(seen_path).where(partition_filter(["_day"], days))
-            hashed = cut_lineage(hashed.join(seen.select("_hash", "_day"), ["_hash", "_day"], "left_anti"))
-        rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_day"), now)
-        silver_store.write_silver(rows, silver_path)
-        silver_store.write_quarantine(bad.withColumn("quarantined_at", F.lit(now).cast("timestamp")),
-                                      quarantine_path)
-        hashed.select("_hash", "_day").distinct().write.mode("append").partitionBy("_day").parquet(seen_path)
+        ingest_batch(batch, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), silver_path,
+                     quarantine_path, seen_path)
 
     q = (stream.writeStream.queryName("ingest_snapshots").foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
+
+
+def ingest_batch(batch: DataFrame, now: dt.datetime, silver_path: str, quarantine_path: str,
+                 seen_path: str) -> None:
+    """Ingest one batch of documents not seen before; ``processed_at`` is ``now``."""
+    spark = batch.sparkSession
+    # identical documents share their timestamp, so seen hashes are kept by the folder date
+    # of the document and only the dates in this batch are read back
+    hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
+        "_day", F.coalesce(F.date_format(ingest.folder_date(F.col("object_name")), "yyyy-MM-dd"),
+                           F.lit("none"))))
+    if path_exists(spark, seen_path):
+        days = touched_partitions(hashed, ["_day"])
+        seen = spark.read.parquet(seen_path).where(partition_filter(["_day"], days))
+        hashed = cut_lineage(hashed.join(seen.select("_hash", "_day"), ["_hash", "_day"], "left_anti"))
+    rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_day"), now)
+    silver_store.write_silver(rows, silver_path)
+    silver_store.write_quarantine(bad.withColumn("quarantined_at", F.lit(now).cast("timestamp")),
+                                  quarantine_path)
+    hashed.select("_hash", "_day").distinct().write.mode("append").partitionBy("_day").parquet(seen_path)
