@@ -19,6 +19,7 @@ CASES = [
     ("late_ticks_missed", facts.LATE_TICKS_MISSED_SQL, ["price_sk"]),
     ("latest_price_fact", facts.LATEST_PRICE_FACT_SQL, ["asset_sk", "asset_id"]),
     ("signal_history", signals.SIGNAL_HISTORY_SQL, ["fact_sk"]),
+    ("signal_transitions", signals.SIGNAL_TRANSITIONS_SQL, ["asset_id", "fact_sk"]),
     ("market_status_by_asset", signals.MARKET_STATUS_BY_ASSET_SQL, ["asset_id"]),
     ("market_status_by_symbol", signals.MARKET_STATUS_BY_SYMBOL_SQL, ["symbol"]),
     ("market_status_overall", signals.MARKET_STATUS_OVERALL_SQL, None),

@@ -132,3 +132,27 @@ def test_market_status_ties_average_across_rows(spark):
     assert len(overall) == 1 and overall[0].price == 15.0
     none = signals.market_status(fct.where("false"), hist, []).collect()
     assert len(none) == 1 and none[0].signal == "NO_DATA"
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 5, 24 * 365])
+def test_signal_transitions_do_not_depend_on_chunks(spark, sf001, chunk_hours):
+    fct = spark.read.parquet(f"{sf001}/intraday_facts.parquet")
+    hist = spark.read.parquet(f"{sf001}/asset_history.parquet")
+    base = signals.signal_transitions(fct, hist)
+    other = signals.signal_transitions(fct, hist, chunk_us=chunk_hours * 3_600_000_000)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_rebuild_from_raw_equals_a_full_build_over_its_silver(spark, sf001, scratch):
+    from tickvault.plans import warehouse
+    raw = spark.read.parquet(f"{sf001}/raw_payloads.parquet")
+    hist = spark.read.parquet(f"{sf001}/asset_history.parquet")
+    now = dt.datetime(2026, 3, 1)
+    rebuilt = warehouse.rebuild_facts(raw, hist, now, f"{scratch}/lake")
+    silver = spark.read.parquet(f"{scratch}/lake/silver")
+    expected = facts.intraday_fact_full(staging.staged_prices(silver), hist)
+    cols = facts.FACT_COLUMNS
+    assert rebuilt.columns == cols
+    assert rebuilt.exceptAll(expected.select(*cols)).count() == 0
+    assert expected.select(*cols).exceptAll(rebuilt).count() == 0
+    assert {r.processed_at for r in silver.select("processed_at").distinct().collect()} == {now}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.functions import classify_signal
+from tickvault.functions import classify_signal, floor_div
 from tickvault.operators.facts import latest_ticks
 from tickvault.operators.indicators import tick_indicators
 from tickvault.session import broadcast_if_small
@@ -44,6 +44,31 @@ def signal_history(facts: DataFrame) -> DataFrame:
     return out.select("fact_sk", "asset_sk", "event_time", _signal_of(out).alias("signal"))
 
 
+def signal_transitions(facts: DataFrame, history: DataFrame,
+                       chunk_us: int = config.SERIES_CHUNK_US) -> DataFrame:
+    """Per asset, the facts at which the signal changes: ``asset_id, event_time, fact_sk,
+    previous_signal, signal``. An asset's first fact counts, with a null previous signal.
+
+    The previous fact is found inside weekly chunks of each asset's series; for the first fact
+    of a chunk it is the last fact of the asset's nearest earlier chunk, taken from one small
+    summary row per asset and chunk. So no window ever holds a whole busy asset.
+    """
+    rows = signal_history(facts).join(
+        broadcast_if_small(history.select(F.col("version_id").alias("asset_sk"), "asset_id")), "asset_sk")
+    rows = rows.withColumn("_c", floor_div(F.unix_micros("event_time"), chunk_us))
+    order = [F.col("event_time"), F.col("fact_sk")]
+    in_chunk = Window.partitionBy("asset_id", "_c").orderBy(*order)
+    rows = rows.withColumn("_prev", F.lag("signal").over(in_chunk)).withColumn(
+        "_first", F.row_number().over(in_chunk) == 1)
+    last = rows.groupBy("asset_id", "_c").agg(F.max(F.struct("event_time", "fact_sk", "signal")).alias("_l"))
+    per_asset = Window.partitionBy("asset_id").orderBy("_c")
+    carry = last.select("asset_id", "_c", F.lag(F.col("_l.signal")).over(per_asset).alias("_carry"))
+    joined = rows.join(broadcast_if_small(carry), ["asset_id", "_c"])
+    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    out = joined.select("asset_id", "event_time", "fact_sk", prev.alias("previous_signal"), "signal")
+    return out.where(~F.col("previous_signal").eqNullSafe(F.col("signal")))
+
+
 def _facts_with_dimension(facts: DataFrame, history: DataFrame, by: list[str]) -> DataFrame:
     versions = history.select(F.col("version_id").alias("asset_sk"), *by)
     return facts.join(broadcast_if_small(versions), "asset_sk", "inner")
@@ -136,3 +161,15 @@ SELECT *, {SIGNAL_CASE_SQL} AS signal FROM picked"""
 
 
 CURRENT_SIGNALS_FROM_TICKS_SQL = _current_signals_sql()
+
+
+SIGNAL_TRANSITIONS_SQL = f"""
+WITH s AS (
+  SELECT h.asset_id, f.event_time, f.fact_sk, {SIGNAL_CASE_SQL} AS signal FROM (
+    SELECT fact_sk, asset_sk, event_time, rsi_24h AS rsi, z_score_24h AS z,
+           CAST(price_usd AS DOUBLE) AS price, ma_24h_usd AS ma FROM intraday_facts) f
+  JOIN asset_history h ON f.asset_sk = h.version_id
+),
+p AS (SELECT *, lag(signal) OVER (PARTITION BY asset_id ORDER BY event_time, fact_sk) AS previous_signal FROM s)
+SELECT asset_id, event_time, fact_sk, previous_signal, signal FROM p
+WHERE previous_signal IS DISTINCT FROM signal"""

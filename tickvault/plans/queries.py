@@ -172,6 +172,10 @@ def signal_history(spark: SparkSession, root: str) -> DataFrame:
     return signals.signal_history(_facts(spark, root))
 
 
+def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return signals.signal_transitions(_facts(spark, root), _history(spark, root))
+
+
 def market_status_by_asset(spark: SparkSession, root: str) -> DataFrame:
     return signals.market_status(_facts(spark, root), _history(spark, root), ["asset_id"])
 
