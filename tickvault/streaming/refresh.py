@@ -3,7 +3,6 @@ and followed by a warehouse build, so facts, labels and the dimension follow the
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
