@@ -69,7 +69,7 @@ def scan_raw(spark, path: str, multiline: bool = False) -> DataFrame:
     is the file's modification time.
     """
     if multiline:
-        docs = spark.read.option("wholetext", True).text(path)
+        docs = spark.read.text(path, wholetext=True)
     else:
         docs = spark.read.text(path)
     docs = docs.select(
