@@ -27,4 +27,4 @@ def test_model_beats_the_majority_bar_and_is_repeatable(spark, sf001, scratch):
     up = train.agg(F.avg(classifier.LABEL)).first()[0]
     assert acc >= max(up, 1 - up) - 0.02
     assert out.where((F.col("probability_up") < 0) | (F.col("probability_up") > 1)).count() == 0
-    assert spark.read.text(f"{scratch}/m/meta").first().value.count("rsi_24h") == 1
+    assert spark.read.text(f"{scratch}/m/run=*/meta").first().value.count("rsi_24h") == 1

@@ -149,7 +149,8 @@ def test_rebuild_from_raw_equals_a_full_build_over_its_silver(spark, sf001, scra
     hist = spark.read.parquet(f"{sf001}/asset_history.parquet")
     now = dt.datetime(2026, 3, 1)
     rebuilt = warehouse.rebuild_facts(raw, hist, now, f"{scratch}/lake")
-    silver = spark.read.parquet(f"{scratch}/lake/silver")
+    from tickvault.sources.silver import read_silver_table
+    silver = read_silver_table(spark, f"{scratch}/lake/silver")
     expected = facts.intraday_fact_full(staging.staged_prices(silver), hist)
     cols = facts.FACT_COLUMNS
     assert rebuilt.columns == cols

@@ -17,10 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
+from tickvault.sources.lake import new_run_id
 
 LABEL = "target_direction_next_6h"
 FEATURES = ["rsi_24h", "z_score_24h", "pct_change_since_last", "hour_of_day", "day_of_week"]
@@ -99,8 +100,9 @@ def train_and_score(facts: DataFrame, model_dir: str | None = None, holdout: flo
 
 def save_model(model: PipelineModel, model_dir: str, split: dt.datetime) -> None:
     """Persist the fitted pipeline with its feature list and split time beside it."""
-    model.write().overwrite().save(f"{model_dir}/pipeline")
-    spark = model.stages[-1].summary.predictions.sparkSession if model.stages else None
+    path = f"{model_dir.rstrip('/')}/run={new_run_id()}"
+    model.write().save(f"{path}/pipeline")
     meta = json.dumps({"features": FEATURES, "inputs": INPUTS, "split_time": split.isoformat(),
                        "label": LABEL})
-    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{model_dir}/meta")
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{path}/meta")

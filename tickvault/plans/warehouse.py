@@ -39,7 +39,7 @@ def rebuild_facts(raw: DataFrame, history: DataFrame, now: dt.datetime, lake_roo
     root = lake_root.rstrip("/")
     silver = ingest_payloads(raw, now, f"{root}/silver", f"{root}/quarantine")
     fact = facts.intraday_fact_full(staging.staged_prices(silver), history)
-    lake.overwrite_table(fact, f"{root}/intraday_fact", parts=["date_key"])
+    lake.merge_partitions(fact, f"{root}/intraday_fact", ["date_key"], key=["fact_sk"], replace_all=True)
     return read_fact(raw.sparkSession, f"{root}/intraday_fact")
 
 
@@ -50,7 +50,8 @@ def empty_fact(spark: SparkSession) -> DataFrame:
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored intraday fact in schema order; ``date_key`` read as text, never inferred as int."""
     schema = ", ".join(f"{n} {t}" for n, t in facts.FACT_SCHEMA)
-    return spark.read.schema(schema).parquet(path).select(*facts.FACT_COLUMNS)
+    df = lake.read_partitioned(spark, path, schema)
+    return empty_fact(spark) if df is None else df.select(*facts.FACT_COLUMNS)
 
 
 def store_fact(spark: SparkSession, source_path: str, path: str) -> None:
@@ -58,12 +59,13 @@ def store_fact(spark: SparkSession, source_path: str, path: str) -> None:
 
     Aligning rewrites every partition, which a schema change requires on plain Parquet.
     """
-    lake.overwrite_table(facts.sync_fact_schema(spark.read.parquet(source_path)), path, parts=["date_key"])
+    lake.merge_partitions(facts.sync_fact_schema(spark.read.parquet(source_path)), path, ["date_key"],
+                          key=["fact_sk"], replace_all=True)
 
 
 def merge_fact(fresh: DataFrame, path: str) -> None:
     """Merge recomputed facts by ``fact_sk``, rewriting only the ``date_key`` partitions they touch."""
-    lake.replace_partitions(fresh.select(*facts.FACT_COLUMNS), path, ["date_key"], key=["fact_sk"])
+    lake.merge_partitions(fresh.select(*facts.FACT_COLUMNS), path, ["date_key"], key=["fact_sk"])
 
 
 def warehouse_build(
@@ -92,19 +94,17 @@ def warehouse_build(
     if strict and failed:
         raise SourceTestFailure(", ".join(f"{r.column_name}: {r.failures}" for r in failed))
 
-    lake.overwrite_table(staging.staged_prices(silver), f"{root}/staged_prices")
-    staged = spark.read.parquet(f"{root}/staged_prices")
+    def rebuild(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(lake.write_version(df, f"{root}/{name}", run_time=now))
 
+    staged = rebuild(staging.staged_prices(silver), "staged_prices")
     latest_meta = dimensions.latest_asset_metadata(silver)
-    history_path = lake.new_version_path(root, "asset_history", now)
-    lake.overwrite_table(dimensions.asset_history_step(history, latest_meta, now), history_path)
-    new_history = spark.read.parquet(history_path)
+    new_history = rebuild(dimensions.asset_history_step(history, latest_meta, now), "asset_history")
+    dimension = rebuild(dimensions.asset_dimension(new_history), "asset_dimension")
+    calendar = rebuild(dimensions.date_dimension(staged), "date_dimension")
+    latest = rebuild(facts.latest_price_fact(staged, new_history, now), "latest_price_fact")
 
-    lake.overwrite_table(dimensions.asset_dimension(new_history), f"{root}/asset_dimension")
-    lake.overwrite_table(dimensions.date_dimension(staged), f"{root}/date_dimension")
-    lake.overwrite_table(facts.latest_price_fact(staged, new_history, now), f"{root}/latest_price_fact")
-
-    target = read_fact(spark, fact_path) if lake.path_exists(spark, fact_path) else empty_fact(spark)
+    target = read_fact(spark, fact_path)
     hwm = facts.high_water_mark(target)
     source = silver
     if hwm is not None:
@@ -116,15 +116,13 @@ def warehouse_build(
     fresh = facts.recent_facts(source, new_history, hwm)
     merge_fact(fresh, fact_path)
 
-    latest = spark.read.parquet(f"{root}/latest_price_fact")
-    calendar = spark.read.parquet(f"{root}/date_dimension")
     report = lake.with_run_time(quality.quality_report(silver, latest, calendar, new_history, now), now)
     lake.append_rows(report, f"{root}/quality_report")
 
     counts = [
         ("staged_prices", staged),
         ("asset_history_step", new_history),
-        ("asset_dimension", spark.read.parquet(f"{root}/asset_dimension")),
+        ("asset_dimension", dimension),
         ("date_dimension", calendar),
         ("latest_price_fact", latest),
         ("intraday_fact_incremental", read_fact(spark, fact_path)),

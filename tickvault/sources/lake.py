@@ -1,40 +1,100 @@
-"""Writers for the lake's tables on plain Parquet and text folders.
+"""Tables on plain Parquet that are only ever added to, never overwritten in place.
 
-Without a table format, updates are expressed as dynamic partition overwrites: a run rewrites
-only the partitions it touches, carrying over the rows of those partitions it does not replace.
-The rows to write are materialised first (a written checkpoint), so a table can be rewritten
-from itself. One writer per table at a time is assumed; every write is idempotent on rerun.
+Every write goes into a new ``run=<id>`` folder and is published by what it leaves behind:
+
+* A *rebuilt* table (``write_version``) is a complete copy per run; readers take the newest run
+  folder that Spark committed (``_SUCCESS``).
+* A *partitioned* table updated by key (``merge_partitions``) writes only the partitions a batch
+  touches into a new data folder, then a new manifest listing, for every partition, the folder
+  that now holds it. Readers read the newest committed manifest, so a run becomes visible at
+  once when its manifest lands, and untouched partitions are never copied.
+
+Older versions stay where they are; retention is left to whoever operates the lake. The rows
+to write are materialised in the checkpoint folder first, so a table can be updated from
+itself. One writer per table at a time is assumed; every update is idempotent on rerun.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.session import cut_lineage
 
+MAX_TOUCHED_PARTITIONS = 100_000
+DATA = "_data"
+MANIFEST = "_manifest"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
     return fs.exists(jpath)
 
 
-MAX_TOUCHED_PARTITIONS = 100_000
+def new_run_id(run_time: dt.datetime | None = None) -> str:
+    """A sortable id for one write: the run time to the microsecond plus a random suffix."""
+    t = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return f"{t.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """``run=`` folders under ``root`` that a Spark job committed, oldest first."""
+    if not path_exists(spark, root):
+        return []
+    jpath, fs = _fs(spark, root)
+    out = []
+    for st in fs.listStatus(jpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("run=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def latest_version_path(spark: SparkSession, root: str, name: str | None = None) -> str | None:
+    """Folder of the newest committed version of a rebuilt table, or None."""
+    runs = committed_runs(spark, f"{root.rstrip('/')}/{name}" if name else root)
+    return runs[-1] if runs else None
+
+
+def write_version(df: DataFrame, root: str, parts: list[str] | None = None,
+                  run_time: dt.datetime | None = None, compression: str = "zstd") -> str:
+    """Write a complete new version of a rebuilt table under ``root``; returns its folder."""
+    path = f"{root.rstrip('/')}/run={new_run_id(run_time)}"
+    w = df.write.mode("errorifexists").option("compression", compression)
+    if parts:
+        w = w.partitionBy(*parts)
+    w.parquet(path)
+    return path
+
+
+def read_version(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version of a rebuilt table, or None."""
+    path = latest_version_path(spark, root)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 def touched_partitions(batch: DataFrame, parts: list[str]) -> list[tuple]:
     """The partition values a batch writes to: a partition list, small next to the rows."""
     values = batch.select(*parts).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
     if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a batch touching over {MAX_TOUCHED_PARTITIONS} partitions should be a full rewrite")
+        raise ValueError(f"a batch touching over {MAX_TOUCHED_PARTITIONS} partitions should be a rebuild")
     return [tuple(r) for r in values]
 
 
-def partition_filter(parts: list[str], values: list[tuple]) -> F.Column:
+def partition_filter(parts: list[str], values: list[tuple]) -> Column:
     """A literal predicate selecting exactly ``values`` of ``parts``; static, so scans prune folders."""
     cond = F.lit(False)
     for v in values:
@@ -45,78 +105,81 @@ def partition_filter(parts: list[str], values: list[tuple]) -> F.Column:
     return cond
 
 
-def replace_partitions(batch: DataFrame, path: str, parts: list[str], key: list[str],
-                       compression: str = "zstd") -> None:
-    """Upsert ``batch`` into the Parquet table at ``path`` partitioned by ``parts``.
+def _partition_dir(parts: list[str], values: tuple) -> str:
+    def text(x):
+        return "__HIVE_DEFAULT_PARTITION__" if x is None else str(x)
+    return "/".join(f"{p}={text(x)}" for p, x in zip(parts, values))
 
-    In each partition ``batch`` touches, stored rows whose ``key`` appears in ``batch`` are
-    replaced and the others kept; only the touched partitions are read and rewritten. A rerun
-    with the same batch leaves the table as it was.
-    """
-    spark = batch.sparkSession
-    batch = cut_lineage(batch)
-    rows = batch
-    if path_exists(spark, path):
-        touched = touched_partitions(batch, parts)
-        stored = spark.read.parquet(path).where(partition_filter(parts, touched))
-        stored = stored.join(batch.select(*key).distinct(), key, "left_anti")
-        rows = batch.unionByName(stored.select(*batch.columns))
-    rows = cut_lineage(rows)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", compression).partitionBy(*parts).parquet(path))
-
-
-def overwrite_table(df: DataFrame, path: str, parts: list[str] | None = None,
-                    compression: str = "zstd") -> None:
-    """Fully rebuild a table at ``path``: every stored partition is replaced."""
-    w = df.write.mode("overwrite").option("compression", compression)
-    if parts:
-        w = w.partitionBy(*parts)
-    w.parquet(path)
 
+def current_partitions(spark: SparkSession, root: str) -> list[str]:
+    """Folders holding the partitions of a merged table, from its newest committed manifest."""
+    runs = committed_runs(spark, f"{root.rstrip('/')}/{MANIFEST}")
+    if not runs:
+        return []
+    return [r.value for r in spark.read.text(runs[-1]).collect()]
 
-def latest_version_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Folder of the newest version written by ``new_version_path``, or None."""
-    base = f"{root.rstrip('/')}/{name}"
-    if not path_exists(spark, base):
+
+def read_partitioned(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """A merged table as one DataFrame, partition columns recovered from the folder names, or
+    None before its first write. Filters on partition columns prune the listed folders."""
+    folders = current_partitions(spark, root)
+    if not folders:
         return None
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    runs = sorted(st.getPath().getName() for st in fs.listStatus(jpath)
-                  if st.isDirectory() and st.getPath().getName().startswith("run="))
-    return f"{base}/{runs[-1]}" if runs else None
+    reader = spark.read.option("basePath", f"{root.rstrip('/')}/{DATA}")
+    if schema:
+        reader = reader.schema(schema + ", run string")
+    return reader.parquet(*folders).drop("run")
 
 
-def new_version_path(root: str, name: str, run_time: dt.datetime) -> str:
-    """Folder of a table version written by the run at ``run_time``; versions are never edited."""
-    return f"{root.rstrip('/')}/{name}/run={run_time.strftime('%Y%m%dT%H%M%S%f')}"
+def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[str],
+                     replace_all: bool = False, compression: str = "zstd") -> None:
+    """Upsert ``batch`` into the merged table at ``root``, partitioned by ``parts``.
+
+    In each partition the batch touches, stored rows whose ``key`` appears in the batch are
+    replaced and the others kept; the new contents of just those partitions go to a new data
+    folder, and a new manifest points every partition at its current folder. With
+    ``replace_all`` the table becomes exactly ``batch``. A rerun with the same batch leaves the
+    table's contents as they were.
+    """
+    spark = batch.sparkSession
+    root = root.rstrip("/")
+    batch = cut_lineage(batch)
+    touched = touched_partitions(batch, parts)
+    before = [] if replace_all else current_partitions(spark, root)
+    rows = batch
+    if before:
+        stored = read_partitioned(spark, root)
+        stored = stored.where(partition_filter(parts, touched)).join(
+            batch.select(*key).distinct(), key, "left_anti")
+        rows = cut_lineage(batch.unionByName(stored.select(*batch.columns)))
+    run = new_run_id()
+    data = f"{root}/{DATA}/run={run}"
+    (rows.write.mode("errorifexists").option("compression", compression)
+     .partitionBy(*parts).parquet(data))
+    fresh = {_partition_dir(parts, v): f"{data}/{_partition_dir(parts, v)}" for v in touched}
+    kept = {f.rsplit("/run=", 1)[1].split("/", 1)[1]: f for f in before}
+    kept.update(fresh)
+    listing = spark.createDataFrame([(f,) for f in sorted(kept.values())], "value string")
+    listing.coalesce(1).write.mode("errorifexists").text(f"{root}/{MANIFEST}/run={run}")
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
     return df.withColumn("run_time", F.lit(run_time).cast("timestamp"))
 
 
 def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
             parts: list[str] | None = None) -> DataFrame:
-    """Expose a dataset: ``view`` registers a temporary view named ``name``; ``table`` fully
-    rebuilds the Parquet table at ``path`` and registers a view over what was written."""
+    """Expose a dataset: ``view`` registers a temporary view named ``name``; ``table`` writes a
+    new version of the Parquet table under ``path`` and registers a view over what was written."""
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df
     if kind != "table" or path is None:
         raise ValueError("kind is 'view', or 'table' with a path")
-    overwrite_table(df, path, parts)
-    written = df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(write_version(df, path, parts))
     written.createOrReplaceTempView(name)
     return written

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.operators.ingest import SILVER_COLUMNS
-from tickvault.sources.lake import append_rows, replace_partitions
+from tickvault.sources.lake import append_rows, merge_partitions, read_partitioned
 from tickvault.sources.tables import silver_partition_since
 
 PARTS = ["year", "month", "day"]
@@ -15,17 +15,29 @@ PARTS = ["year", "month", "day"]
 
 def write_silver(rows: DataFrame, path: str) -> None:
     """Write silver rows; rows of a snapshot already stored are replaced, never duplicated."""
-    replace_partitions(rows.select(*SILVER_COLUMNS), path, PARTS, key=["snapshot_id"])
+    merge_partitions(rows.select(*SILVER_COLUMNS), path, PARTS, key=["snapshot_id"])
+
+
+SILVER_SCHEMA = (
+    "snapshot_id string, asset_id string, symbol string, name string, rank int, supply double, "
+    "max_supply double, price_usd double, market_cap_usd double, volume_usd_24h double, "
+    "change_percent_24h double, vwap_24h double, explorer string, event_time timestamp, "
+    "processed_at timestamp, performance_rank bigint, year int, month int, day int"
+)
 
 
 def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    """The silver table written by ``write_silver`` (empty before the first write)."""
+    df = read_partitioned(spark, path, SILVER_SCHEMA)
+    if df is None:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return df.select(*SILVER_COLUMNS)
 
 
 def scan_silver(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
     """The partitioned silver history as one table, pruned to partitions from the day before
     ``since`` when given (partition discovery turns the folders into ``year, month, day``)."""
-    df = spark.read.parquet(path)
+    df = read_silver_table(spark, path)
     if since is not None:
         df = df.where(silver_partition_since(since))
     return df.select(*SILVER_COLUMNS)

@@ -14,7 +14,8 @@ from tickvault.operators import staging
 from tickvault.operators.indicators import tick_indicators
 from tickvault.operators.quality import SOURCE_NOT_NULL
 from tickvault.session import broadcast_if_small, cut_lineage, use_utc
-from tickvault.sources.lake import path_exists, replace_partitions
+from tickvault.sources.lake import (
+    merge_partitions, partition_filter, read_partitioned, read_version, touched_partitions, write_version)
 
 SILVER_SCHEMA = (
     "snapshot_id string, asset_id string, symbol string, name string, rank int, supply double, "
@@ -57,21 +58,21 @@ def merge_staged(batch: DataFrame, state_path: str) -> DataFrame:
         "event_date", F.to_date("event_time"))
     picked = cut_lineage(picked)
     rows = picked
-    if path_exists(spark, state_path):
-        stored = spark.read.parquet(state_path)
-        stored = stored.join(picked.select("event_date").distinct(), "event_date", "left_semi")
-        stored = stored.join(picked.select("price_sk"), "price_sk", "left_semi")
+    dates = partition_filter(STATE_PARTS, touched_partitions(picked, STATE_PARTS))
+    stored = read_partitioned(spark, state_path)
+    if stored is not None:
+        stored = stored.where(dates).join(picked.select("price_sk"), "price_sk", "left_semi")
         rows = staging.pick_staged(picked.drop("event_date").unionByName(stored.select(*picked.drop("event_date").columns)))
         rows = rows.withColumn("event_date", F.to_date("event_time"))
-    replace_partitions(rows, state_path, STATE_PARTS, key=["price_sk"])
-    touched = spark.read.parquet(state_path).join(
+    merge_partitions(rows, state_path, STATE_PARTS, key=["price_sk"])
+    touched = read_partitioned(spark, state_path).where(dates).join(
         picked.select("event_date", "price_sk"), ["event_date", "price_sk"], "left_semi")
     return touched
 
 
 def read_staged_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The staged table held by the state: ``price_sk, asset_id, price_usd, volume_usd_24h, event_time``."""
-    return staging.finish_staged(spark.read.parquet(state_path))
+    return staging.finish_staged(read_partitioned(spark, state_path))
 
 
 def run_staged_prices(spark: SparkSession, source: str, state_path: str, checkpoint: str,
@@ -102,10 +103,7 @@ def update_latest(touched: DataFrame, state_path: str, latest_path: str) -> Data
     """
     spark = touched.sparkSession
     winners = touched.select("asset_id", "price_sk", "price_usd", "volume_usd_24h", "event_time")
-    if path_exists(spark, latest_path):
-        stored = spark.read.parquet(latest_path)
-    else:
-        stored = spark.createDataFrame([], LATEST_SCHEMA)
+    stored = read_version(spark, latest_path) or spark.createDataFrame([], LATEST_SCHEMA)
     lowers = winners.select(F.lower("asset_id").alias("_l")).distinct()
     affected_old = stored.join(broadcast_if_small(lowers), F.lower(stored.asset_id) == F.col("_l"), "left_semi")
     owner = touched.select("price_sk", F.col("asset_id").alias("_owner"))
@@ -115,20 +113,19 @@ def update_latest(touched: DataFrame, state_path: str, latest_path: str) -> Data
             .select("asset_id").collect()]
     candidates = winners.unionByName(still)
     if lost:  # rare: an asset's latest key now belongs to another spelling; read its rows again
-        rescan = spark.read.parquet(state_path).where(F.col("asset_id").isin(lost)).select(
+        rescan = read_partitioned(spark, state_path).where(F.col("asset_id").isin(lost)).select(
             "asset_id", "price_sk", "price_usd", "volume_usd_24h", "event_time")
         candidates = candidates.unionByName(rescan)
     fresh = _newest_per_asset(candidates)
     fresh = cut_lineage(fresh)
     keep = stored.join(fresh.select("asset_id"), "asset_id", "left_anti")
-    table = cut_lineage(keep.unionByName(fresh))
-    table.write.mode("overwrite").parquet(latest_path)
+    write_version(keep.unionByName(fresh), latest_path)
     return fresh
 
 
 def read_latest_prices(spark: SparkSession, latest_path: str) -> DataFrame:
     """``asset_id, price_sk, price_usd, event_time`` with the staged fixed-point price."""
-    return spark.read.parquet(latest_path).select(
+    return read_version(spark, latest_path).select(
         "asset_id", "price_sk", staging.fixed_decimal("price_usd", config.PRICE_TYPE).alias("price_usd"),
         "event_time")
 
@@ -177,20 +174,17 @@ def run_current_signals(spark: SparkSession, source: str, state_path: str, lates
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = merge_staged(batch, state_path)
         update_latest(touched, state_path, latest_path)
-        latest = spark.read.parquet(latest_path)
+        latest = read_version(spark, latest_path)
         hit = touched.select("asset_id", F.col("event_time").alias("_t")).join(
             latest.select("asset_id", "event_time"), "asset_id").where(
             F.col("_t") >= F.col("event_time") - F.lit(reach)).select("asset_id").distinct()
         lowers = touched.select(F.lower("asset_id").alias("_l")).distinct()
         variants = latest.join(broadcast_if_small(lowers), F.lower(latest.asset_id) == F.col("_l"), "left_semi")
         affected = latest.join(hit.unionByName(variants.select("asset_id")).distinct(), "asset_id", "left_semi")
-        fresh = cut_lineage(signals_for(spark.read.parquet(state_path), affected.select("asset_id", "event_time")))
-        if path_exists(spark, signals_path):
-            stored = spark.read.parquet(signals_path).join(fresh.select("asset_id"), "asset_id", "left_anti")
-            table = cut_lineage(stored.unionByName(fresh))
-        else:
-            table = fresh
-        table.write.mode("overwrite").parquet(signals_path)
+        fresh = cut_lineage(signals_for(read_partitioned(spark, state_path), affected.select("asset_id", "event_time")))
+        stored = read_version(spark, signals_path)
+        table = fresh if stored is None else stored.join(fresh.select("asset_id"), "asset_id", "left_anti").unionByName(fresh)
+        write_version(table, signals_path)
 
     return _run(silver_stream(spark, source, max_files), handle, checkpoint, "current_signals")
 
@@ -215,7 +209,7 @@ def run_source_null_counts(spark: SparkSession, source: str, out_path: str, chec
         out = stacked.select("r.column_name", "r.failures",
                              F.when(F.col("r.failures") > 0, "fail").otherwise("pass").alias("status"),
                              "max_processed_at")
-        out.write.mode("overwrite").parquet(out_path)
+        write_version(out, out_path)
 
     q = (counts.writeStream.queryName("source_null_counts").outputMode("complete").foreachBatch(handle)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
