@@ -105,12 +105,6 @@ def partition_filter(parts: list[str], values: list[tuple]) -> Column:
     return cond
 
 
-def _partition_dir(parts: list[str], values: tuple) -> str:
-    def text(x):
-        return "__HIVE_DEFAULT_PARTITION__" if x is None else str(x)
-    return "/".join(f"{p}={text(x)}" for p, x in zip(parts, values))
-
-
 def current_partitions(spark: SparkSession, root: str) -> list[str]:
     """Folders holding the partitions of a merged table, from its newest committed manifest."""
     runs = committed_runs(spark, f"{root.rstrip('/')}/{MANIFEST}")
@@ -143,26 +137,42 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
     """
     spark = batch.sparkSession
     root = root.rstrip("/")
-    batch = cut_lineage(batch)
-    touched = touched_partitions(batch, parts)
     before = [] if replace_all else current_partitions(spark, root)
-    rows = batch
+    run = new_run_id()
+    data = f"{root}/{DATA}/run={run}"
     if before:
+        batch = cut_lineage(batch)
+        touched = touched_partitions(batch, parts)
         stored = read_partitioned(spark, root)
         stored = stored.where(partition_filter(parts, touched)).join(
             batch.select(*key).distinct(), key, "left_anti")
         rows = cut_lineage(batch.unionByName(stored.select(*batch.columns)))
-    run = new_run_id()
-    data = f"{root}/{DATA}/run={run}"
+    else:
+        rows = batch  # nothing stored to carry over: write the batch as it comes
     (rows.write.mode("errorifexists").option("compression", compression)
      .partitionBy(*parts).parquet(data))
-    fresh = {_partition_dir(parts, v): f"{data}/{_partition_dir(parts, v)}" for v in touched}
+    fresh = {d: f"{data}/{d}" for d in _written_partitions(spark, data, len(parts))}
     kept = {f.rsplit("/run=", 1)[1].split("/", 1)[1]: f for f in before}
     kept.update(fresh)
     listing = spark.createDataFrame([(f,) for f in sorted(kept.values())], "value string")
     listing.coalesce(1).write.mode("errorifexists").text(f"{root}/{MANIFEST}/run={run}")
 
 
+def _written_partitions(spark: SparkSession, data: str, depth: int) -> list[str]:
+    """Relative partition folders (``a=1/b=2``) a committed write left under ``data``."""
+    jpath, fs = _fs(spark, data)
+    level = [("", jpath)]
+    for _ in range(depth):
+        nxt = []
+        for rel, p in level:
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+                    nxt.append((f"{rel}/{name}" if rel else name, st.getPath()))
+        level = nxt
+    return [rel for rel, _ in level]
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
