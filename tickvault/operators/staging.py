@@ -28,9 +28,10 @@ def valid_ticks(silver: DataFrame) -> DataFrame:
 
 
 def fixed_decimal(col: Column | str, dtype: str) -> Column:
-    """A double as a fixed-point decimal, rounded half away from zero; NaN becomes null."""
+    """A double as a fixed-point decimal: its shortest decimal text (the number as the feed sent
+    it) rounded half away from zero. NaN, infinities and values too large for the type are null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(~F.isnan(c), c).cast(dtype)
+    return F.when(~F.isnan(c), c).try_cast(dtype)
 
 
 def stage_order() -> list[Column]:
@@ -139,8 +140,9 @@ staged_ranked AS (
 ),
 staged AS (
   SELECT price_sk, asset_id,
-         CAST(CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS DECIMAL(18,8)) AS price_usd,
-         CAST(CASE WHEN isnan(volume_usd_24h) THEN NULL ELSE volume_usd_24h END AS DECIMAL(24,8)) AS volume_usd_24h,
+         TRY_CAST(CAST(CASE WHEN NOT isnan(price_usd) THEN price_usd END AS VARCHAR) AS DECIMAL(18,8)) AS price_usd,
+         TRY_CAST(CAST(CASE WHEN NOT isnan(volume_usd_24h) THEN volume_usd_24h END AS VARCHAR) AS DECIMAL(24,8))
+           AS volume_usd_24h,
          event_time
   FROM staged_ranked WHERE rn = 1
 )"""
