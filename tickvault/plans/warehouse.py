@@ -63,6 +63,19 @@ def store_fact(spark: SparkSession, source_path: str, path: str) -> None:
                           key=["fact_sk"], replace_all=True)
 
 
+def stored_high_water_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+    """Newest ``event_time`` of the stored fact, read from its newest ``date_key`` partition only
+    (the key is the event's date, so the newest tick lives there)."""
+    folders = lake.current_partitions(spark, path)
+    if not folders:
+        return None
+    newest = max(folders, key=lambda f: f.rsplit("date_key=", 1)[1])
+    schema = ", ".join(f"{n} {t}" for n, t in facts.FACT_SCHEMA)
+    part = spark.read.option("basePath", f"{path.rstrip('/')}/{lake.DATA}").schema(
+        schema + ", run string").parquet(newest)
+    return facts.high_water_mark(part)
+
+
 def merge_fact(fresh: DataFrame, path: str) -> None:
     """Merge recomputed facts by ``fact_sk``, rewriting only the ``date_key`` partitions they touch."""
     lake.merge_partitions(fresh.select(*facts.FACT_COLUMNS), path, ["date_key"], key=["fact_sk"])
@@ -104,8 +117,7 @@ def warehouse_build(
     calendar = rebuild(dimensions.date_dimension(staged), "date_dimension")
     latest = rebuild(facts.latest_price_fact(staged, new_history, now), "latest_price_fact")
 
-    target = read_fact(spark, fact_path)
-    hwm = facts.high_water_mark(target)
+    hwm = stored_high_water_mark(spark, fact_path)
     source = silver
     if hwm is not None:
         since = hwm - dt.timedelta(microseconds=config.LOOKBACK_US + config.WARMUP_US)
