@@ -193,3 +193,14 @@ def test_fail_fast_stops_on_the_first_invalid_document(spark):
     assert ingest.validate_raw_payloads(raw).where("NOT valid").count() == 1
     with pytest.raises(ingest.InvalidPayload, match="b.json"):
         ingest.validate_raw_payloads(raw, fail_fast=True)
+
+
+def test_only_single_well_formed_objects_are_valid(spark):
+    # made-up documents, most of them deliberately malformed
+    texts = {'{"a":1} {"b":2}': False, '{"a":1} x': False, '{"a": NaN}': False, '{"a":1}}': False,
+             '[{"a":1}]': False, '{"a":1},{"b":2}': False, '  {"data": [], "timestamp": 5}\n ': True,
+             '{"data": [{"id": "x"}]}': True}
+    rows = [(f"o{i}", t, dt.datetime(2026, 1, 1)) for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, "object_name string, payload string, received_at timestamp")
+    got = {r.object_name: r.valid for r in ingest.validate_raw_payloads(raw).collect()}
+    assert [got[f"o{i}"] for i in range(len(texts))] == list(texts.values())

@@ -56,8 +56,12 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     the top-level timestamp only when it is a JSON integer.
     """
     text = F.col("payload")
-    doc = F.try_parse_json(text)
-    is_object = doc.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    # Parsed inside brackets, text after the first value makes the array invalid or longer
+    # than one element, so only a single well-formed document passes.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")), F.lit(0)) == 1
+    doc = F.try_variant_get(wrapped, "$[0]", "variant")
+    is_object = single & doc.isNotNull() & text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
     parsed = raw.select("*", doc.alias("_d"), F.sha2(text, 256).alias("_hash"))
     parsed = parsed.select(
         "*",
