@@ -55,100 +55,122 @@ def silver_run_time(spark: SparkSession, root: str) -> dt.datetime:
 # --- staging and its reports -------------------------------------------------------------
 
 def staged_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Clean silver ticks into one keyed row per asset and second, price and volume fixed to eight decimals."""
     return _staged(spark, root)
 
 
 def duplicate_tick_report(spark: SparkSession, root: str) -> DataFrame:
+    """Tick keys carried by several silver rows, with how many rows, ids and prices collapse into each."""
     return staging.duplicate_tick_report(_silver(spark, root))
 
 
 def case_colliding_asset_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Asset ids that differ only in letter case: they share tick keys yet form separate series."""
     return staging.case_colliding_asset_ids(_silver(spark, root))
 
 
 def source_null_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows breaking each source not-null rule, checked before a build."""
     return quality.source_null_checks(_silver(spark, root))
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Age of the newest processed silver row at the run time: pass, warn after 24 h, error after 48 h."""
     return quality.source_freshness(_silver(spark, root), silver_run_time(spark, root))
 
 
 def silver_partition_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose event date is not their storage date: seconds read as milliseconds."""
     return quality.silver_partition_mismatch(_silver(spark, root))
 
 
 def snapshot_performance_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each silver row's rank by 24 h change within its snapshot, as the silver job stamps it."""
     return quality.snapshot_performance_rank(_silver(spark, root))
 
 
 # --- indicators ----------------------------------------------------------------------------
 
 def rolling_price_stats_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, the 24 h time-window mean, sample deviation and z-score of the price."""
     return indicators.rolling_price_stats(_staged(spark, root))
 
 
 def lagged_changes_6h(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, the tick about six hours earlier and the price and volume changes against it."""
     return indicators.lagged_changes(_staged(spark, root))
 
 
 def rsi_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, the relative strength index from plain 24 h means of six-hour gains and losses."""
     return indicators.relative_strength(_staged(spark, root))
 
 
 def forward_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Per tick, the training labels: prices about 6 h and 24 h later and the 6 h direction."""
     return indicators.forward_labels(_staged(spark, root))
 
 
 # --- dimensions ----------------------------------------------------------------------------
 
 def latest_asset_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Newest symbol, name and explorer of every asset in silver, the input to a history step."""
     return dimensions.latest_asset_metadata(_silver(spark, root))
 
 
 def asset_metadata_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset in silver classified new, changed or unchanged against its open version."""
     latest = dimensions.latest_asset_metadata(_silver(spark, root))
     return dimensions.asset_metadata_changes(latest, _history(spark, root)).select(
         "asset_id", "status", "open_version_id")
 
 
 def asset_history_step(spark: SparkSession, root: str) -> DataFrame:
+    """One type-2 history step at the run time: close changed versions, open new ones."""
     latest = dimensions.latest_asset_metadata(_silver(spark, root))
     return dimensions.asset_history_step(_history(spark, root), latest, silver_run_time(spark, root))
 
 
 def asset_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The asset history hourly steps would have produced over the whole silver table."""
     return dimensions.asset_history_replay(_history(spark, root), _silver(spark, root))
 
 
 def asset_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every asset version with its validity bounds and a current-version flag."""
     return dimensions.asset_dimension(_history(spark, root))
 
 
 def open_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Assets with more than one open version, which would duplicate facts on joining."""
     return dimensions.open_version_conflicts(_history(spark, root))
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free calendar from the first tick's date to a year past the last."""
     return dimensions.date_dimension(_staged(spark, root))
 
 
 # --- facts ---------------------------------------------------------------------------------
 
 def latest_price_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Latest staged price of every asset on each of its open versions, however stale."""
     return facts.latest_price_fact(_staged(spark, root), _history(spark, root),
                                    silver_run_time(spark, root))
 
 
 def intraday_fact_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full build of the intraday fact: every tick with indicators, labels and time features."""
     return facts.intraday_fact_full(_staged(spark, root), _history(spark, root))
 
 
 def fact_schema_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The stored intraday fact aligned to the current fact schema."""
     return facts.sync_fact_schema(_facts(spark, root))
 
 
 def intraday_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """One hourly incremental run merged into the stored fact, reading only the silver it needs."""
     target = _facts(spark, root)
     hwm = facts.high_water_mark(target)
     since = None
@@ -159,38 +181,46 @@ def intraday_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_ticks_missed(spark: SparkSession, root: str) -> DataFrame:
+    """Staged ticks at or before the fact's look-back boundary that the fact will never hold."""
     return facts.late_ticks_missed(_staged(spark, root), _facts(spark, root))
 
 
 # --- signals -------------------------------------------------------------------------------
 
 def current_signals_from_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's trading signal right now, straight from the silver ticks."""
     return signals.current_signals_from_ticks(_staged(spark, root))
 
 
 def signal_history(spark: SparkSession, root: str) -> DataFrame:
+    """The trading signal of every stored fact row."""
     return signals.signal_history(_facts(spark, root))
 
 
 def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset, the stored facts at which the trading signal changes."""
     return signals.signal_transitions(_facts(spark, root), _history(spark, root))
 
 
 def market_status_by_asset(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard status per asset across all its versions: latest indicator means and signal."""
     return signals.market_status(_facts(spark, root), _history(spark, root), ["asset_id"])
 
 
 def market_status_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard status per ticker symbol, across the assets and versions sharing it."""
     return signals.market_status(_facts(spark, root), _history(spark, root), ["symbol"])
 
 
 def market_status_overall(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-market status: means over the facts at the newest fact time, and their signal."""
     return signals.market_status(_facts(spark, root), _history(spark, root), [])
 
 
 # --- quality -------------------------------------------------------------------------------
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The build's data tests: not-null, relationship and freshness rules, one row each."""
     silver = _silver(spark, root)
     staged = staging.staged_prices(silver)
     history = _history(spark, root)
@@ -203,10 +233,12 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 # --- approximate monitoring ----------------------------------------------------------------
 
 def approx_distinct_assets_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, rows and an approximate count of distinct assets quoted."""
     return approx.approx_distinct_assets_daily(_silver(spark, root))
 
 
 def approx_daily_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day, approximate 5th, 50th and 95th percentile prices."""
     return approx.approx_daily_price_quantiles(_staged(spark, root))
 
 
@@ -217,10 +249,12 @@ def raw_run_time(spark: SparkSession, root: str) -> dt.datetime:
 
 
 def validate_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed document checked: parse, epoch, asset count, repeats, folder date."""
     return ingest.validate_raw_payloads(_raw(spark, root))
 
 
 def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents stored unchanged in a raw zone partitioned by their own date."""
     from tickvault.plans import warehouse
     from tickvault.session import new_workspace
     zone = new_workspace(spark, "raw") + "/raw"
@@ -229,6 +263,7 @@ def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents turned into the typed, ranked silver table, once per distinct document."""
     from tickvault.plans import warehouse
     from tickvault.session import new_workspace
     ws = new_workspace(spark, "silver")
@@ -237,6 +272,7 @@ def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill: silver from every landed document, then the whole intraday fact from it."""
     from tickvault.plans import warehouse
     from tickvault.session import new_workspace
     ws = new_workspace(spark, "rebuild")
@@ -257,11 +293,13 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intraday_incremental_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The intraday fact as hourly incremental runs from an empty target would leave it."""
     from tickvault.operators import replay
     return replay.intraday_incremental_replay(_silver(spark, root), _history(spark, root))
 
 
 def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Six-hour direction model trained on older facts, scoring the newest fifth."""
     from tickvault.operators import classifier
     from tickvault.session import new_workspace
     return classifier.train_and_score(_facts(spark, root), model_dir=new_workspace(spark, "direction-model"))
