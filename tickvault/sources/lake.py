@@ -113,10 +113,31 @@ def current_partitions(spark: SparkSession, root: str) -> list[str]:
     return [r.value for r in spark.read.text(runs[-1]).collect()]
 
 
-def read_partitioned(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def partition_dir(spark: SparkSession, parts: list[str], values: tuple) -> str:
+    """The relative folder (``a=1/b=x``) Spark writes for partition ``values``, escaped alike."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+    def text(x):
+        return "__HIVE_DEFAULT_PARTITION__" if x is None else utils.escapePathName(str(x))
+    return "/".join(f"{utils.escapePathName(p)}={text(x)}" for p, x in zip(parts, values))
+
+
+def _relative(folder: str) -> str:
+    return folder.rsplit("/run=", 1)[1].split("/", 1)[1]
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: str | None = None,
+                     parts: list[str] | None = None, only: list[tuple] | None = None) -> DataFrame | None:
     """A merged table as one DataFrame, partition columns recovered from the folder names, or
-    None before its first write. Filters on partition columns prune the listed folders."""
+    None before its first write (or when none of ``only`` exists).
+
+    With ``parts`` and ``only`` (partition values), just those partitions' folders are listed and
+    read, so a run touching a few days never lists the whole history.
+    """
     folders = current_partitions(spark, root)
+    if only is not None and parts:
+        wanted = {partition_dir(spark, parts, v) for v in only}
+        folders = [f for f in folders if _relative(f) in wanted]
     if not folders:
         return None
     reader = spark.read.option("basePath", f"{root.rstrip('/')}/{DATA}")
@@ -140,19 +161,19 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
     before = [] if replace_all else current_partitions(spark, root)
     run = new_run_id()
     data = f"{root}/{DATA}/run={run}"
+    stored = None
     if before:
         batch = cut_lineage(batch)
-        touched = touched_partitions(batch, parts)
-        stored = read_partitioned(spark, root)
-        stored = stored.where(partition_filter(parts, touched)).join(
-            batch.select(*key).distinct(), key, "left_anti")
+        stored = read_partitioned(spark, root, parts=parts, only=touched_partitions(batch, parts))
+    if stored is not None:
+        stored = stored.join(batch.select(*key).distinct(), key, "left_anti")
         rows = cut_lineage(batch.unionByName(stored.select(*batch.columns)))
     else:
         rows = batch  # nothing stored to carry over: write the batch as it comes
     (rows.write.mode("errorifexists").option("compression", compression)
      .partitionBy(*parts).parquet(data))
     fresh = {d: f"{data}/{d}" for d in _written_partitions(spark, data, len(parts))}
-    kept = {f.rsplit("/run=", 1)[1].split("/", 1)[1]: f for f in before}
+    kept = {_relative(f): f for f in before}
     kept.update(fresh)
     listing = spark.createDataFrame([(f,) for f in sorted(kept.values())], "value string")
     listing.coalesce(1).write.mode("errorifexists").text(f"{root}/{MANIFEST}/run={run}")

@@ -15,7 +15,7 @@ from tickvault.operators.indicators import tick_indicators
 from tickvault.operators.quality import SOURCE_NOT_NULL
 from tickvault.session import broadcast_if_small, cut_lineage, use_utc
 from tickvault.sources.lake import (
-    merge_partitions, partition_filter, read_partitioned, read_version, touched_partitions, write_version)
+    merge_partitions, read_partitioned, read_version, touched_partitions, write_version)
 
 SILVER_SCHEMA = (
     "snapshot_id string, asset_id string, symbol string, name string, rank int, supply double, "
@@ -58,14 +58,14 @@ def merge_staged(batch: DataFrame, state_path: str) -> DataFrame:
         "event_date", F.to_date("event_time"))
     picked = cut_lineage(picked)
     rows = picked
-    dates = partition_filter(STATE_PARTS, touched_partitions(picked, STATE_PARTS))
-    stored = read_partitioned(spark, state_path)
+    days = touched_partitions(picked, STATE_PARTS)
+    stored = read_partitioned(spark, state_path, parts=STATE_PARTS, only=days)
     if stored is not None:
-        stored = stored.where(dates).join(picked.select("price_sk"), "price_sk", "left_semi")
+        stored = stored.join(picked.select("price_sk"), "price_sk", "left_semi")
         rows = staging.pick_staged(picked.drop("event_date").unionByName(stored.select(*picked.drop("event_date").columns)))
         rows = rows.withColumn("event_date", F.to_date("event_time"))
     merge_partitions(rows, state_path, STATE_PARTS, key=["price_sk"])
-    touched = read_partitioned(spark, state_path).where(dates).join(
+    touched = read_partitioned(spark, state_path, parts=STATE_PARTS, only=days).join(
         picked.select("event_date", "price_sk"), ["event_date", "price_sk"], "left_semi")
     return touched
 
