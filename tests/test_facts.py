@@ -106,3 +106,14 @@ def test_build_counts_and_rerun(spark, sf001, scratch):
     assert _same(before, expected)
     warehouse.warehouse_build(silver, hist, fact_path, f"{scratch}/out", now, strict=False, silver_root=sf001)
     assert _same(warehouse.read_fact(spark, fact_path), before)
+
+
+def test_drift_report_finds_changed_and_missing_rows(spark):
+    silver = _grid(spark, 60)
+    fresh = _materialise(spark, facts.intraday_fact_full(staging.staged_prices(silver), _history(spark)))
+    keys = [r.fact_sk for r in fresh.orderBy("event_time").select("fact_sk").limit(3).collect()]
+    stored = fresh.where(F.col("fact_sk") != keys[0]).withColumn(
+        "rsi_24h", F.when(F.col("fact_sk") == keys[1], F.lit(1.0)).otherwise(F.col("rsi_24h"))).withColumn(
+        "ma_24h_usd", F.col("ma_24h_usd") * (1 + 1e-12))
+    out = {r.fact_sk: (r.status, r.columns) for r in facts.fact_drift_report(stored, fresh).collect()}
+    assert out == {keys[0]: ("only_fresh", None), keys[1]: ("differs", ["rsi_24h"])}

@@ -138,6 +138,36 @@ def recent_facts(
     return fresh.where(F.col("event_time") > F.lit(boundary))
 
 
+def fact_drift_report(stored: DataFrame, fresh: DataFrame, rtol: float = 1e-9) -> DataFrame:
+    """Rows where a stored intraday fact differs from a fresh build of the same ticks.
+
+    ``status`` is ``only_stored``, ``only_fresh`` or ``differs``; ``columns`` names the fact
+    columns that differ (doubles within a relative ``rtol`` count as equal, nulls equal nulls).
+    Shows, for example, rows an incremental run left with truncated windows.
+    """
+    cols = [c for c in FACT_COLUMNS if c != "fact_sk"]
+    a = sync_fact_schema(stored).select("fact_sk", *[F.col(c).alias(f"s_{c}") for c in cols],
+                                        F.lit(True).alias("_in_s"))
+    b = fresh.select("fact_sk", *[F.col(c).alias(f"f_{c}") for c in cols], F.lit(True).alias("_in_f"))
+    both = a.join(b, "fact_sk", "full")
+    types = dict(FACT_SCHEMA)
+
+    def differs(c: str) -> F.Column:
+        x, y = F.col(f"s_{c}"), F.col(f"f_{c}")
+        if types[c] == "double":
+            close = (F.abs(x - y) <= F.lit(rtol) * F.greatest(F.abs(x), F.abs(y))) | (F.isnan(x) & F.isnan(y))
+            return ~(x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
+        return ~x.eqNullSafe(y)
+
+    changed = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in cols]), lambda v: v.isNotNull())
+    status = (F.when(F.col("_in_f").isNull(), "only_stored")
+              .when(F.col("_in_s").isNull(), "only_fresh").otherwise("differs"))
+    out = both.select("fact_sk", F.coalesce("s_event_time", "f_event_time").alias("event_time"),
+                      status.alias("status"),
+                      F.when(F.col("_in_s") & F.col("_in_f"), changed).alias("columns"))
+    return out.where((F.col("status") != "differs") | (F.size("columns") > 0))
+
+
 def late_ticks_missed(staged: DataFrame, facts: DataFrame,
                       lookback_us: int = config.LOOKBACK_US) -> DataFrame:
     """Staged ticks at or before the fact's look-back boundary that the fact does not hold."""

@@ -180,6 +180,11 @@ def intraday_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
     return facts.intraday_fact_incremental(target, silver, _history(spark, root), hwm=hwm)
 
 
+def fact_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stored intraday facts that differ from a fresh full build over the same ticks."""
+    return facts.fact_drift_report(_facts(spark, root), intraday_fact_full(spark, root))
+
+
 def late_ticks_missed(spark: SparkSession, root: str) -> DataFrame:
     """Staged ticks at or before the fact's look-back boundary that the fact will never hold."""
     return facts.late_ticks_missed(_staged(spark, root), _facts(spark, root))
