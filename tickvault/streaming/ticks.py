@@ -59,6 +59,8 @@ def merge_staged(batch: DataFrame, state_path: str) -> DataFrame:
     picked = cut_lineage(picked)
     rows = picked
     days = touched_partitions(picked, STATE_PARTS)
+    if not days:  # no stageable rows in this batch
+        return picked
     stored = read_partitioned(spark, state_path, parts=STATE_PARTS, only=days)
     if stored is not None:
         stored = stored.join(picked.select("price_sk"), "price_sk", "left_semi")
