@@ -111,11 +111,11 @@ def update_latest(touched: DataFrame, state_path: str, latest_path: str) -> Data
     owner = touched.select("price_sk", F.col("asset_id").alias("_owner"))
     still = affected_old.join(owner, "price_sk", "left").where(
         F.col("_owner").isNull() | (F.col("_owner") == F.col("asset_id"))).drop("_owner")
-    lost = [r.asset_id for r in affected_old.join(still.select("asset_id"), "asset_id", "left_anti")
-            .select("asset_id").collect()]
+    lost = affected_old.join(still.select("asset_id"), "asset_id", "left_anti").select("asset_id")
     candidates = winners.unionByName(still)
-    if lost:  # rare: an asset's latest key now belongs to another spelling; read its rows again
-        rescan = read_partitioned(spark, state_path).where(F.col("asset_id").isin(lost)).select(
+    if not lost.isEmpty():  # rare: an asset's latest key now belongs to another spelling; read its rows again
+        rescan = read_partitioned(spark, state_path).join(
+            broadcast_if_small(lost), "asset_id", "left_semi").select(
             "asset_id", "price_sk", "price_usd", "volume_usd_24h", "event_time")
         candidates = candidates.unionByName(rescan)
     fresh = _newest_per_asset(candidates)
