@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.contamination import find_contamination
+from tickvault.llm.fingerprints import as_text, likeness, order_minhash, with_next
 from tickvault.llm.jaccard import near_duplicates
+from tickvault.llm.main_text import extract_main_text
 from tickvault.llm.passages import remove_repeated_passages
 from tickvault.llm.token_files import read_token_files, write_token_files
+from tickvault.llm.url_templates import judge_urls
 from tickvault.session import new_workspace
 from tickvault.sources.tables import read_table
 
+#: Domains and language sections that are always or never taken.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Parts of host names that mark unwanted sites.
+BAD_HOST_WORDS = ["ads", "adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx"]
+
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once passages of 50 words that an earlier document has are gone."""
@@ -41,3 +49,28 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_table(spark, root, "documents"), folder, definition, end_id=1)
     return read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order-sensitive fingerprints of each document and of an edited copy whose last third comes from the next one."""
+    rows = with_next(read_table(spark, root, "documents"), {"signatures": order_minhash})
+    n, text = F.char_length("text"), F.col("text")
+    third = F.floor(n / 3).cast("int")
+    edited = rows.withColumn("edited", F.concat(F.left(text, n - third), F.left(F.col("next.text"), third)))
+    edited = edited.withColumn("edited_signatures", order_minhash(F.col("edited")))
+    return edited.select(
+        "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("signatures")).alias("fingerprint"), as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
+        likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        likeness(F.col("signatures"), F.col("next.signatures")).alias("near_next"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text, one block per line."""
+    pages = extract_main_text(read_table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which page URLs may enter the corpus: by domain and language rules, else by learned path templates."""
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES, BAD_HOST_WORDS)
