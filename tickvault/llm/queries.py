@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.contamination import find_contamination
 from tickvault.llm.fingerprints import as_text, likeness, order_minhash, with_next
+from tickvault.llm.folds import held_out
 from tickvault.llm.jaccard import near_duplicates
+from tickvault.llm.language import identify_languages
 from tickvault.llm.main_text import extract_main_text
+from tickvault.llm.mixing import copies, mix_to_targets
 from tickvault.llm.passages import remove_repeated_passages
+from tickvault.llm.quality import score_quality
 from tickvault.llm.token_files import read_token_files, write_token_files
 from tickvault.llm.url_templates import judge_urls
 from tickvault.session import new_workspace
@@ -20,6 +24,8 @@ from tickvault.sources.tables import read_table
 
 #: Domains and language sections that are always or never taken.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Shares of all words that the corpus should have per language.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 #: Parts of host names that mark unwanted sites.
 BAD_HOST_WORDS = ["ads", "adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx"]
 
@@ -74,3 +80,33 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which page URLs may enter the corpus: by domain and language rules, else by learned path templates."""
     return judge_urls(read_table(spark, root, "pages"), URL_RULES, BAD_HOST_WORDS)
+
+
+def _labels(spark: SparkSession, root: str, column: str) -> DataFrame:
+    """(doc_id, label) of the rows that models may learn from."""
+    return read_table(spark, root, "labels").select("doc_id", F.col(column).alias("label")).where(~held_out(F.col("doc_id")))
+
+
+def _languages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "documents").select("doc_id", F.col("lang").alias("label")).where(~held_out(F.col("doc_id")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, learned from labelled documents."""
+    docs = read_table(spark, root, "documents")
+    scored = score_quality(docs, docs, _labels(spark, root, "quality"))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from documents whose language is known."""
+    docs = read_table(spark, root, "documents")
+    found = identify_languages(docs, docs, _languages(spark, root))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that languages reach their target shares of all words."""
+    docs = read_table(spark, root, "documents")
+    mixed = mix_to_targets(docs.select("doc_id", "text"), docs, _languages(spark, root), LANGUAGE_SHARES)
+    return mixed.select("doc_id", "n_words", "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
