@@ -1,7 +1,7 @@
 """Word and n-gram hashes of whole Arrow text columns, computed on raw UTF-8 bytes with numpy.
 
 Polynomial prefix sums (wrapping 64-bit arithmetic) give the hash of any word, and of any run of
-words, without a Python loop over words. Texts are taken in slices of a few megabytes, cut between
+words, without a Python loop over words. Texts are taken in slices of about a megabyte, cut between
 rows, so memory follows the slice or the longest single text, never the batch.
 """
 
@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93  # odd, so powers can be inverted
 
 
@@ -99,6 +99,12 @@ def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[i
         row = stop
 
 
+def text_slices(column: pa.Array) -> Iterator[pa.Array]:
+    """The column cut between rows into parts of about a slice, for steps that keep much per text."""
+    for row, stop in row_slices(text_bytes(column)[1]):
+        yield column.slice(row, stop - row)
+
+
 def words(column: pa.Array, word_bytes: np.ndarray, fold: np.ndarray = KEEP_CASE) -> Iterator[Words]:
     """Maximal runs of ``word_bytes`` in every row; ``fold`` maps bytes before hashing."""
     if not len(column):

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.llm import seen_twice
 from tickvault.llm.components import components
-from tickvault.llm.hashing import FOLD_CASE, NOT_SPACE, WORD_BASE, mix, run_hashes, words
+from tickvault.llm.hashing import FOLD_CASE, NOT_SPACE, WORD_BASE, mix, run_hashes, text_slices, words
 from tickvault.llm.prefix_tree import PrefixTree
 from tickvault.llm.rows import keyed_text, stored
 
 SHINGLE = 5
 PERCENT = 80
-LEVELS = (2, 16, 1024)
-GROUP_SHINGLES = 1_000_000  # shingles that one join task holds
+LEVELS = (2, 16, 256)
+GROUP_SHINGLES = 2_000_000  # shingles that one join task holds
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -49,60 +52,105 @@ def _sizes(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch
                                          ["doc_id", "n_shingles", "set_id"])
 
 
-def _known(keys: np.ndarray, percent: int) -> np.ndarray:
-    """The share of all shingles that are counted: somewhat more than a prefix holds."""
-    return keys % np.uint64(max(1, 100 // (2 * (100 - percent)))) == 0
+def _counted(keys: np.ndarray) -> np.ndarray:
+    """Half of all shingles are counted: enough to fill the prefix of even a short text."""
+    return keys & np.uint64(1) == 0
 
 
-def _sketch(batches: Iterable[pa.RecordBatch], n: int, percent: int, log_size: int) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterable[pa.RecordBatch], n: int, log_size: int, log_copies: int, copies) -> Iterator[pa.RecordBatch]:
+    """Shingle counts over distinct sets; exact copies would make a rare shingle look common."""
     for batch in batches:
-        sets = [keys[_known(keys, percent)] for _, keys in shingle_sets(batch.column("text"), n)]
-        if sets:
-            cell, count = np.unique(seen_twice.cells(np.concatenate(sets), log_size), return_counts=True)
+        once = ~seen_twice.maybe_repeated(batch.column("key").to_numpy().view(np.uint64), copies.value, log_copies)
+        for texts in text_slices(batch.column("text").filter(pa.array(once))):
+            every = np.concatenate([keys[_counted(keys)] for _, keys in shingle_sets(texts, n)])
+            cell, count = np.unique(seen_twice.cells(every, log_size, 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(count)], ["cell", "n"])
 
 
 def _prefixes(batches: Iterable[pa.RecordBatch], n: int, percent: int, log_size: int, bits) -> Iterator[pa.RecordBatch]:
     """The shingles of each set's prefix in order of rarity, without those that no other set has."""
-    for batch in batches:
-        names, tokens = [], []
-        for _, keys in shingle_sets(batch.column("text"), n):
-            if not len(keys):
-                continue
-            known = _known(keys, percent)
-            rank = np.where(known, 0, len(LEVELS) + 1)
-            for level in range(len(LEVELS)):
-                rank[known] += seen_twice.maybe_repeated(keys[known], bits.value, log_size, level)
+    for texts in chain.from_iterable(text_slices(batch.column("text")) for batch in batches):
+        sets = [keys for _, keys in shingle_sets(texts, n) if len(keys)]
+        if not sets:
+            continue
+        every = np.concatenate(sets)
+        counted = _counted(every)
+        rank = np.where(counted, 0, len(LEVELS) + 1).astype(np.uint64)
+        for level in range(len(LEVELS)):
+            rank[counted] += seen_twice.maybe_repeated(every[counted], bits.value, log_size, level, 1)
+        order, edges = rank << np.uint64(61) | every >> np.uint64(3), np.cumsum([0, *map(len, sets)])
+        picked, names = [], []
+        for keys, first, end in zip(sets, edges[:-1].tolist(), edges[1:].tolist()):
             length = len(keys) - -(-percent * len(keys) // 100) + 1
-            prefix = np.lexsort((keys, rank))[:length]
+            prefix = first + np.argpartition(order[first:end], length - 1)[:length]
             prefix = prefix[rank[prefix] > 0]
+            picked.append(prefix)
             names.append(np.full(len(prefix), set_id(keys)))
-            tokens.append(keys[prefix].view(np.int64))
-        if names:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.array(np.concatenate(tokens))], ["set_id", "token"])
+        tokens = order[np.concatenate(picked)].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.array(tokens)], ["set_id", "token"])
 
 
 def _members(batches: Iterable[pa.RecordBatch], n: int, log_size: int, bits) -> Iterator[pa.RecordBatch]:
     """Whole sets of the documents that may have been picked for the join."""
     for batch in batches:
-        wanted = seen_twice.maybe_repeated(batch.column("picked").to_numpy().view(np.uint64), bits.value, log_size)
+        wanted = seen_twice.maybe_repeated(batch.column("key").to_numpy().view(np.uint64), bits.value, log_size)
         column = batch.column("text").filter(pa.array(wanted))
         for row, keys in shingle_sets(column, n):
             if len(keys):
                 yield pa.RecordBatch.from_arrays([pa.array([set_id(keys)]), pa.array([keys.tobytes()], pa.binary())], ["set_id", "shingles"])
 
 
+def candidate_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A group number per set; sets that may link are in one group.
+
+    Within one task every shingle's frequency is known exactly, so prefixes in order of rarity are at
+    their best: sets that only share common phrases part here.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, token, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((token, count[token], owner))
+    place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = order[place < np.repeat(sizes + 1 + -percent * sizes // 100, sizes)]
+    order = order[count[token[order]] > 1]
+    owner, token = owner[order], token[order]
+    group, before = np.arange(len(sets)), None
+    while before is None or (group != before).any():
+        before, least = group.copy(), np.full(len(count), len(sets))
+        np.minimum.at(least, token, group[owner])
+        np.minimum.at(group, owner, least[token])
+        group = group[group]
+    return group
+
+
 def _join(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links inside one group as a forest: each set with the first set of its class."""
     sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    tree = PrefixTree(percent)
-    for i in order:
-        tree.add(sets[i])
-    names = group["set_id"].to_numpy()[order]
-    roots = np.array([tree.find(i) for i in range(len(order))], np.int64)
-    linked = roots != np.arange(len(order))
-    return pd.DataFrame({"a": names[linked], "b": names[roots[linked]]})
+    names, near = group["set_id"].to_numpy(), candidate_groups(sets, percent)
+    order = np.lexsort(([len(s) for s in sets], near))
+    a, b = [], []
+    for own in np.split(order, np.flatnonzero(np.diff(near[order])) + 1):
+        tree = PrefixTree(percent)
+        for i in own if len(own) > 1 else ():
+            tree.add(sets[i])
+        for i in range(len(tree.parent)):
+            if tree.find(i) != i:
+                a.append(names[own[i]])
+                b.append(names[own[tree.find(i)]])
+    return pd.DataFrame({"a": np.array(a, np.int64), "b": np.array(b, np.int64)})
+
+
+def _cells_of(batches: Iterable[pa.RecordBatch], log_size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cell = seen_twice.cells(batch.column("key").to_numpy().view(np.uint64), log_size).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.ones(len(cell), np.int64))], ["cell", "n"])
+
+
+def _flag(docs: DataFrame) -> tuple[int, Broadcast]:
+    """Bits, of bounded size, that are set for every key in ``docs`` and for few others."""
+    log_size = seen_twice.log_cells(docs.count())
+    found = docs.select(F.xxhash64("doc_id").alias("key")).mapInArrow(lambda b: _cells_of(b, log_size), "cell long, n long")
+    return log_size, docs.sparkSession.sparkContext.broadcast(seen_twice.repeated_bits(found, log_size, (1,)))
 
 
 def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -115,8 +163,8 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, k
 
     Equal sets are joined first, by name. Each distinct set is filed under the rarest shingles of its
     prefix; linked sets share one, so classes never cross the groups that shared shingles connect. A
-    radix tree per group finds the links. A group too large for one task is dealt into blocks, and every
-    pair of blocks joined, so memory is bounded and no link is lost. Frequencies come from a
+    radix tree per group and range of sizes finds the links. Where that is too much for one task, it is
+    dealt into blocks, and every pair of blocks joined, so memory is bounded and no link is lost. Frequencies come from a
     sketch of fixed size: they only order the shingles, and no result depends on them.
 
     Null, empty and blank texts have no shingles and stay alone. A row with a null key gets a null class.
@@ -128,29 +176,36 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, k
     schema = T.StructType([kind, T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
     sizes = stored(rows.mapInArrow(lambda b: _sizes(b, n), schema), "shingle-sets")
 
-    log_size = seen_twice.log_cells(size // 30, 4)
-    counted = rows.select("text").mapInArrow(lambda b: _sketch(b, n, percent, log_size), "cell long, n long")
-    bits = spark.sparkContext.broadcast(seen_twice.repeated_bits(counted, log_size, LEVELS))
+    distinct = sizes.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("docs"))
+    copied = distinct.where("docs > 1").select("set_id", F.col("doc_id").alias("first"))
+    log_copies, copies = _flag(sizes.join(copied, "set_id").where("doc_id > first"))
+    log_size = seen_twice.log_cells(size // 12, 2)
+    counted = (rows.select("text", F.xxhash64("doc_id").alias("key"))
+               .mapInArrow(lambda b: _sketch(b, n, log_size, log_copies, copies), "cell long, n long"))
+    bits = spark.sparkContext.broadcast(seen_twice.repeated_bits(counted, log_size, LEVELS, 1))
     prefixes = stored(rows.select("text").mapInArrow(lambda b: _prefixes(b, n, percent, log_size, bits), "set_id long, token long").distinct(), "prefixes")
     bits.unpersist()
     leaders = prefixes.groupBy("token").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last")
     groups = components(prefixes.join(leaders, "token").select(F.col("set_id").alias("a"), "b"))
 
-    distinct = sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
     picked = stored(distinct.join(groups.withColumnRenamed("node", "set_id"), "set_id")
-                    .select("set_id", "n_shingles", F.col("component").alias("group"), F.xxhash64("doc_id").alias("picked")), "picked")
-    blocks = picked.groupBy("group").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"))
-    dealt = picked.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
-
-    log_picked = seen_twice.log_cells(picked.count())
-    flags = picked.select("picked").mapInArrow(lambda b: _flags(b, log_picked), "cell long, n long")
-    flagged = spark.sparkContext.broadcast(seen_twice.repeated_bits(flags, log_picked, (1,)))
-    members = (rows.select("text", F.xxhash64("doc_id").alias("picked"))
-               .mapInArrow(lambda b: _members(b, n, log_picked, flagged), "set_id long, shingles binary"))
+                    .select("set_id", "doc_id", "n_shingles", F.col("component").alias("group")), "picked")
+    # sets link only if their sizes are within a factor, so a zone holds two neighbouring bands of sizes
+    band = F.floor(F.log("n_shingles") / math.log(100 / (percent - 1)))
+    zoned = picked.withColumn("band", band).withColumn("zone", F.explode(F.array(F.col("band") - 1, F.col("band"))))
+    blocks = zoned.groupBy("group", "zone").agg(
+        F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"), F.min("band").alias("band"), F.count("*").alias("sets")
+    ).where("band = zone and sets > 1").drop("band", "sets")
+    dealt = zoned.drop("doc_id").join(blocks, ["group", "zone"]).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+
+    log_picked, flags = _flag(picked)
+    members = (rows.select("text", F.xxhash64("doc_id").alias("key"))
+               .mapInArrow(lambda b: _members(b, n, log_picked, flags), "set_id long, shingles binary"))
     tasks = (dealt.join(members, "set_id")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "shingles"))
-    links = tasks.groupBy("group", "i", "j").applyInPandas(lambda g: _join(g, percent), "a long, b long")
+             .select("group", "zone", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "shingles"))
+    links = tasks.groupBy("group", "zone", "i", "j").applyInPandas(lambda g: _join(g, percent), "a long, b long")
     classes = components(links).withColumnRenamed("node", "set_id")
 
     named = sizes.join(classes, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -159,8 +214,3 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, k
     return (named.join(first, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
-
-def _flags(batches: Iterable[pa.RecordBatch], log_size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cell = seen_twice.cells(batch.column("picked").to_numpy().view(np.uint64), log_size).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.ones(len(cell), np.int64))], ["cell", "n"])

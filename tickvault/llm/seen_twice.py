@@ -21,15 +21,15 @@ def log_cells(n_keys: int, per_key: int = 16) -> int:
     return min(MAX_LOG_CELLS, max(16, int(n_keys * per_key).bit_length()))
 
 
-def cells(keys: np.ndarray, log_size: int) -> np.ndarray:
-    """The cell of each key in each sketch row, shape (ROWS, n); row r covers its own range of numbers."""
+def cells(keys: np.ndarray, log_size: int, rows: int = ROWS) -> np.ndarray:
+    """The cell of each key in each sketch row, shape (rows, n); row r covers its own range of numbers."""
     mask, shift = np.uint64((1 << log_size) - 1), np.uint64(log_size)
-    return np.stack([((keys >> np.uint64(r * 32)) & mask) + (np.uint64(r) << shift) for r in range(ROWS)]).astype(np.int64)
+    return np.stack([((keys >> np.uint64(r * 32)) & mask) + (np.uint64(r) << shift) for r in range(rows)]).astype(np.int64)
 
 
-def repeated_bits(counted: DataFrame, log_size: int, levels: tuple[int, ...] = (2,)) -> np.ndarray:
+def repeated_bits(counted: DataFrame, log_size: int, levels: tuple[int, ...] = (2,), rows: int = ROWS) -> np.ndarray:
     """Per level, the bits of the cells whose counts add up to it, from rows (cell bigint, n bigint)."""
-    width = ROWS << log_size
+    width = rows << log_size
     reached = F.filter(F.array(*[F.struct(F.lit(n).alias("least"), F.lit(k * width + 1).alias("base")) for k, n in enumerate(levels)]),
                        lambda x: x.least <= F.col("n"))  # Spark numbers bitmap positions from 1
     full = (counted.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= levels[0])
@@ -43,9 +43,9 @@ def repeated_bits(counted: DataFrame, log_size: int, levels: tuple[int, ...] = (
     return out
 
 
-def maybe_repeated(keys: np.ndarray, bits: np.ndarray, log_size: int, level: int = 0) -> np.ndarray:
+def maybe_repeated(keys: np.ndarray, bits: np.ndarray, log_size: int, level: int = 0, rows: int = ROWS) -> np.ndarray:
     """True for every key whose estimate, the smallest of its cells, reached the level's count."""
     out = np.ones(len(keys), bool)
-    for at in cells(keys, log_size) + level * (ROWS << log_size):
+    for at in cells(keys, log_size, rows) + level * (rows << log_size):
         out &= (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
     return out
