@@ -36,6 +36,3 @@ CALENDAR_HORIZON_DAYS = 365
 
 PRICE_TYPE = "decimal(18,8)"
 VOLUME_TYPE = "decimal(24,8)"
-
-DIMENSION_BROADCAST_ROWS = 2_000_000
-"""A dimension side is broadcast only when a count shows it holds at most this many rows."""

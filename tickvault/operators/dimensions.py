@@ -17,7 +17,6 @@ from tickvault import config
 from tickvault.functions import asc_key, calendar_attributes, desc_time_key
 from tickvault.functions.keys import version_key
 from tickvault.operators.staging import valid_ticks
-from tickvault.session import broadcast_if_small
 
 TRACKED = ["symbol", "name", "explorer"]
 HISTORY_COLUMNS = ["version_id", "asset_id", "symbol", "name", "explorer", "updated_at",
@@ -59,7 +58,7 @@ def asset_metadata_changes(latest: DataFrame, history: DataFrame) -> DataFrame:
     ov = open_versions(history).select(
         "asset_id", F.col("version_id").alias("open_version_id"),
         *[F.col(c).alias(f"_open_{c}") for c in TRACKED])
-    joined = latest.join(broadcast_if_small(ov), "asset_id", "left")
+    joined = latest.join(ov, "asset_id", "left")
     changed = F.lit(False)
     for c in TRACKED:
         changed = changed | _differs(c, f"_open_{c}")
@@ -78,7 +77,7 @@ def asset_history_step(history: DataFrame, latest: DataFrame, now: dt.datetime)
     now_col = F.lit(now).cast("timestamp")
     to_close = changes.where(F.col("status") == "changed").select(
         F.col("open_version_id").alias("version_id"), F.lit(True).alias("_close"))
-    kept = history.select(*HISTORY_COLUMNS).join(broadcast_if_small(to_close), "version_id", "left")
+    kept = history.select(*HISTORY_COLUMNS).join(to_close, "version_id", "left")
     kept = kept.select(
         *[c for c in HISTORY_COLUMNS if c != "valid_to"],
         F.when(F.col("_close"), now_col).otherwise(F.col("valid_to")).alias("valid_to"),
@@ -118,7 +117,7 @@ def asset_history_replay(history: DataFrame, silver: DataFrame) -> DataFrame:
 
     ov = open_versions(history).select("asset_id", F.col("version_id").alias("_ov_id"),
                                        *[F.col(c).alias(f"_ov_{c}") for c in TRACKED])
-    seq = seq.join(broadcast_if_small(ov), "asset_id", "left")
+    seq = seq.join(ov, "asset_id", "left")
     vs_prev = F.lit(False)
     vs_open = F.lit(False)
     for c in TRACKED:
@@ -135,7 +134,7 @@ def asset_history_replay(history: DataFrame, silver: DataFrame) -> DataFrame:
     first_open = opened.groupBy("asset_id").agg(F.min("valid_from").alias("_first_open"))
     closes = ov.select("asset_id", "_ov_id").join(first_open, "asset_id").select(
         F.col("_ov_id").alias("version_id"), "_first_open")
-    kept = history.select(*HISTORY_COLUMNS).join(broadcast_if_small(closes), "version_id", "left")
+    kept = history.select(*HISTORY_COLUMNS).join(closes, "version_id", "left")
     kept = kept.select(
         *[c for c in HISTORY_COLUMNS if c != "valid_to"],
         F.coalesce(F.col("_first_open"), F.col("valid_to")).alias("valid_to"),

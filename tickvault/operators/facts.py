@@ -17,7 +17,6 @@ from tickvault.functions import date_key, day_of_week_text, desc_time_key, asc_k
 from tickvault.operators.dimensions import open_versions
 from tickvault.operators.indicators import tick_indicators
 from tickvault.operators.staging import pick_staged, finish_staged, keyed_ticks
-from tickvault.session import broadcast_if_small
 
 FACT_SCHEMA: list[tuple[str, str]] = [
     ("fact_sk", "string"),
@@ -48,7 +47,7 @@ def current_version_ids(history: DataFrame) -> DataFrame:
 
 def intraday_fact_full(staged: DataFrame, history: DataFrame, **window_kw) -> DataFrame:
     """Every staged tick of an asset with an open version, with indicators, labels and time features."""
-    dim = broadcast_if_small(current_version_ids(history))
+    dim = current_version_ids(history)
     with_sk = staged.join(dim, "asset_id", "inner")
     ind = tick_indicators(with_sk, **window_kw)
     return ind.select(
@@ -201,7 +200,7 @@ def latest_price_fact(staged: DataFrame, history: DataFrame, now: dt.datetime) -
     opened = history.where(F.col("valid_to").isNull()).select(
         "asset_id", F.col("version_id").alias("asset_sk"))
     latest = latest_ticks(staged)
-    return latest.join(broadcast_if_small(opened), "asset_id", "inner").select(
+    return latest.join(opened, "asset_id", "inner").select(
         "asset_sk", "asset_id", date_key("event_time").alias("date_key"), "price_usd", "event_time",
         F.lit(now).cast("timestamp").alias("processed_at"))
 

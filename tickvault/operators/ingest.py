@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions import normalize_epoch
-from tickvault.session import broadcast_if_small
 
 TEXT_FIELDS = {"asset_id": "id", "symbol": "symbol", "name": "name", "explorer": "explorer"}
 NUMBER_FIELDS = {
@@ -89,7 +88,7 @@ def first_copies(raw: DataFrame) -> DataFrame:
 
 def with_repeats(parsed: DataFrame, raw: DataFrame) -> DataFrame:
     """Add ``repeat_of``: the first copy's object name for every later copy, else null."""
-    firsts = broadcast_if_small(first_copies(raw))
+    firsts = first_copies(raw)
     joined = parsed.join(firsts, "_hash", "left")
     return joined.withColumn(
         "repeat_of", F.when(F.col("_first") != F.col("object_name"), F.col("_first"))).drop("_first")
@@ -129,8 +128,12 @@ def performance_rank(change: str = "change_percent_24h", snapshot: str = "snapsh
 
 
 def _number(text: Column) -> Column:
-    """A field read by its text: numeric text (or a bare number) as double, 'NaN' as NaN, else null."""
-    return text.try_cast("double")
+    """A field read by its text: numeric text (or a bare number) as double, 'NaN' as NaN, else null.
+
+    The pattern keeps out what a cast alone would take for a number, such as ``1d`` and ``2f``.
+    """
+    numeric = text.rlike(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*$")
+    return F.when(numeric, text.try_cast("double"))
 
 
 def silver_rows(checked: DataFrame, now: dt.datetime) -> DataFrame:

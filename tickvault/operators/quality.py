@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.session import broadcast_if_small
 
 SOURCE_NOT_NULL = ["asset_id", "symbol", "price_usd"]
 LATEST_NOT_NULL = ["asset_id", "date_key", "price_usd", "processed_at"]
@@ -59,7 +58,7 @@ def orphan_count(child: DataFrame, col: str, parent: DataFrame, parent_col: str)
     """Rows of ``child`` whose non-null ``col`` has no match in ``parent``; a null key never fails."""
     keys = parent.select(F.col(parent_col).alias("_key")).distinct()
     c = child.where(F.col(col).isNotNull()).select(F.col(col).alias("_key"))
-    return c.join(broadcast_if_small(keys), "_key", "left_anti").agg(F.count(F.lit(1)).alias("failures"))
+    return c.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("failures"))
 
 
 def quality_report(silver: DataFrame, latest: DataFrame, calendar: DataFrame, history: DataFrame,

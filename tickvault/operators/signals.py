@@ -9,7 +9,6 @@ from tickvault import config
 from tickvault.functions import classify_signal, floor_div
 from tickvault.operators.facts import latest_ticks
 from tickvault.operators.indicators import tick_indicators
-from tickvault.session import broadcast_if_small
 
 METRICS = {"rsi": "rsi_24h", "z": "z_score_24h", "price": "price_usd", "ma": "ma_24h_usd"}
 
@@ -27,7 +26,7 @@ def current_signals_from_ticks(staged: DataFrame, **window_kw) -> DataFrame:
     """
     newest = latest_ticks(staged).select("asset_id", F.col("event_time").alias("_newest"))
     reach = F.expr(f"INTERVAL {config.HISTORY_NEEDED_US} MICROSECONDS")
-    recent = staged.join(broadcast_if_small(newest), "asset_id").where(
+    recent = staged.join(newest, "asset_id").where(
         F.col("event_time") >= F.col("_newest") - reach)
     ind = tick_indicators(recent, **window_kw).where(F.col("event_time") == F.col("_newest"))
     out = ind.select("asset_id", "event_time", F.col("price_usd").cast("double").alias("price"),
@@ -54,7 +53,7 @@ def signal_transitions(facts: DataFrame, history: DataFrame,
     summary row per asset and chunk. So no window ever holds a whole busy asset.
     """
     rows = signal_history(facts).join(
-        broadcast_if_small(history.select(F.col("version_id").alias("asset_sk"), "asset_id")), "asset_sk")
+        history.select(F.col("version_id").alias("asset_sk"), "asset_id"), "asset_sk")
     rows = rows.withColumn("_c", floor_div(F.unix_micros("event_time"), chunk_us))
     order = [F.col("event_time"), F.col("fact_sk")]
     in_chunk = Window.partitionBy("asset_id", "_c").orderBy(*order)
@@ -63,7 +62,7 @@ def signal_transitions(facts: DataFrame, history: DataFrame,
     last = rows.groupBy("asset_id", "_c").agg(F.max(F.struct("event_time", "fact_sk", "signal")).alias("_l"))
     per_asset = Window.partitionBy("asset_id").orderBy("_c")
     carry = last.select("asset_id", "_c", F.lag(F.col("_l.signal")).over(per_asset).alias("_carry"))
-    joined = rows.join(broadcast_if_small(carry), ["asset_id", "_c"])
+    joined = rows.join(carry, ["asset_id", "_c"])
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     out = joined.select("asset_id", "event_time", "fact_sk", prev.alias("previous_signal"), "signal")
     return out.where(~F.col("previous_signal").eqNullSafe(F.col("signal")))
@@ -71,7 +70,7 @@ def signal_transitions(facts: DataFrame, history: DataFrame,
 
 def _facts_with_dimension(facts: DataFrame, history: DataFrame, by: list[str]) -> DataFrame:
     versions = history.select(F.col("version_id").alias("asset_sk"), *by)
-    return facts.join(broadcast_if_small(versions), "asset_sk", "inner")
+    return facts.join(versions, "asset_sk", "inner")
 
 
 def market_status(facts: DataFrame, history: DataFrame, by: list[str]) -> DataFrame:

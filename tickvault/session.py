@@ -1,4 +1,4 @@
-"""Session helpers: UTC time, a scratch location under the cluster's checkpoint folder, size checks."""
+"""Session helpers: UTC time, a scratch location under the cluster's checkpoint folder."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tickvault import config
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -52,13 +49,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder so later stages survive lost executors."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = config.DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after a count proves it small; otherwise leave it to a shuffle join.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large side stays cheap. When the
-    side is too big the join shuffles, and adaptive execution splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tickvault.session import cut_lineage
 
-MAX_TOUCHED_PARTITIONS = 100_000
 DATA = "_data"
 MANIFEST = "_manifest"
 
@@ -88,21 +87,17 @@ def read_version(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 def touched_partitions(batch: DataFrame, parts: list[str]) -> list[tuple]:
     """The partition values a batch writes to: a partition list, small next to the rows."""
-    values = batch.select(*parts).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"a batch touching over {MAX_TOUCHED_PARTITIONS} partitions should be a rebuild")
-    return [tuple(r) for r in values]
+    return [tuple(r) for r in batch.select(*parts).distinct().collect()]
 
 
 def partition_filter(parts: list[str], values: list[tuple]) -> Column:
-    """A literal predicate selecting exactly ``values`` of ``parts``; static, so scans prune folders."""
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for p, x in zip(parts, v):
-            one = one & (F.col(p).isNull() if x is None else (F.col(p) == F.lit(x)))
-        cond = cond | one
-    return cond
+    """A predicate selecting exactly ``values`` of ``parts``: one set look-up, however many there are.
+
+    It needs partition columns only, so scans prune folders with it.
+    """
+    null = "\x00"
+    folder = F.concat_ws("/", *[F.coalesce(F.col(p).cast("string"), F.lit(null)) for p in parts])
+    return folder.isin(["/".join(null if x is None else str(x) for x in v) for v in values])
 
 
 def current_partitions(spark: SparkSession, root: str) -> list[str]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault.operators.ingest import SILVER_COLUMNS
 from tickvault.sources.lake import append_rows, merge_partitions, read_partitioned
-from tickvault.sources.tables import silver_partition_since
 
 PARTS = ["year", "month", "day"]
 
@@ -35,11 +35,11 @@ def read_silver_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_silver(spark: SparkSession, path: str, since: dt.datetime | None = None) -> DataFrame:
-    """The partitioned silver history as one table, pruned to partitions from the day before
+    """The partitioned silver history as one table, from the ticks stamped at or after
     ``since`` when given (partition discovery turns the folders into ``year, month, day``)."""
     df = read_silver_table(spark, path)
     if since is not None:
-        df = df.where(silver_partition_since(since))
+        df = df.where(F.col("event_time") >= F.lit(since))
     return df.select(*SILVER_COLUMNS)
 
 

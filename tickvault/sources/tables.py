@@ -26,21 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
-    """The silver tick table, optionally pruned to storage partitions on or after ``since``'s date.
+    """The silver tick table, optionally only the ticks stamped at or after ``since``.
 
-    The storage partition is the payload's own UTC date, which is the event date of every
-    correctly stamped row, so a day of margin keeps every row newer than ``since`` while the
-    ``year, month, day`` predicate prunes files and row groups.
+    The predicate is on the event time itself, because a tick may be stored under another day's
+    folder; files and row groups whose statistics lie before ``since`` are skipped all the same.
     """
     df = read_table(spark, root, SILVER)
     if since is not None:
-        df = df.where(silver_partition_since(since))
+        df = df.where(F.col("event_time") >= F.lit(since))
     return df
-
-
-def silver_partition_since(since: dt.datetime) -> "F.Column":
-    """Predicate on silver's ``year, month, day`` keeping partitions from the day before ``since``."""
-    d = (since - dt.timedelta(days=1)).date()
-    y, m, dd = d.year, d.month, d.day
-    return (F.col("year") > y) | ((F.col("year") == y) & (
-        (F.col("month") > m) | ((F.col("month") == m) & (F.col("day") >= dd))))

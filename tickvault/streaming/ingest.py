@@ -45,17 +45,15 @@ def ingest_batch(batch: DataFrame, now: dt.datetime, silver_path: str, quarantin
                  seen_path: str) -> None:
     """Ingest one batch of documents not seen before; ``processed_at`` is ``now``."""
     spark = batch.sparkSession
-    # identical documents share their timestamp, so seen hashes are kept by the folder date
-    # of the document and only the dates in this batch are read back
+    # a repeat may be filed under any date, so seen hashes are kept by their first two digits
     hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
-        "_day", F.coalesce(F.date_format(ingest.folder_date(F.col("object_name")), "yyyy-MM-dd"),
-                           F.lit("none"))))
+        "_part", F.substring("_hash", 1, 2)))
     if path_exists(spark, seen_path):
-        days = touched_partitions(hashed, ["_day"])
-        seen = spark.read.parquet(seen_path).where(partition_filter(["_day"], days))
-        hashed = cut_lineage(hashed.join(seen.select("_hash", "_day"), ["_hash", "_day"], "left_anti"))
-    rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_day"), now)
+        here = touched_partitions(hashed, ["_part"])
+        seen = spark.read.schema("_hash string, _part string").parquet(seen_path).where(partition_filter(["_part"], here))
+        hashed = cut_lineage(hashed.join(seen.select("_hash"), "_hash", "left_anti"))
+    rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_part"), now)
     silver_store.write_silver(rows, silver_path)
     silver_store.write_quarantine(bad.withColumn("quarantined_at", F.lit(now).cast("timestamp")),
                                   quarantine_path)
-    hashed.select("_hash", "_day").distinct().write.mode("append").partitionBy("_day").parquet(seen_path)
+    hashed.select("_hash", "_part").distinct().write.mode("append").partitionBy("_part").parquet(seen_path)

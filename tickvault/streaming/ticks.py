@@ -13,7 +13,7 @@ from tickvault.functions import classify_signal
 from tickvault.operators import staging
 from tickvault.operators.indicators import tick_indicators
 from tickvault.operators.quality import SOURCE_NOT_NULL
-from tickvault.session import broadcast_if_small, cut_lineage, use_utc
+from tickvault.session import cut_lineage, use_utc
 from tickvault.sources.lake import (
     merge_partitions, read_partitioned, read_version, touched_partitions, write_version)
 
@@ -99,28 +99,30 @@ def _newest_per_asset(df: DataFrame) -> DataFrame:
 def update_latest(touched: DataFrame, state_path: str, latest_path: str) -> DataFrame:
     """Update each affected asset's newest staged row from the touched key winners.
 
-    An asset's stored latest row stays a candidate unless its key now belongs to another id (ids
-    differing only in case share keys); only then are that asset's staged rows read again.
+    An asset's stored latest row stays a candidate unless the batch decided its key anew. If the key
+    now belongs to another id (ids differing only in case share keys), that asset's staged rows are
+    read again; an asset without any left disappears.
     Returns the new rows of the affected assets.
     """
     spark = touched.sparkSession
     winners = touched.select("asset_id", "price_sk", "price_usd", "volume_usd_24h", "event_time")
     stored = read_version(spark, latest_path) or spark.createDataFrame([], LATEST_SCHEMA)
     lowers = winners.select(F.lower("asset_id").alias("_l")).distinct()
-    affected_old = stored.join(broadcast_if_small(lowers), F.lower(stored.asset_id) == F.col("_l"), "left_semi")
+    affected_old = stored.join(lowers, F.lower(stored.asset_id) == F.col("_l"), "left_semi")
     owner = touched.select("price_sk", F.col("asset_id").alias("_owner"))
-    still = affected_old.join(owner, "price_sk", "left").where(
-        F.col("_owner").isNull() | (F.col("_owner") == F.col("asset_id"))).drop("_owner")
-    lost = affected_old.join(still.select("asset_id"), "asset_id", "left_anti").select("asset_id")
+    owned = affected_old.join(owner, "price_sk", "left")
+    still = owned.where(F.col("_owner").isNull()).drop("_owner")
+    lost = owned.where(F.col("_owner") != F.col("asset_id")).select("asset_id")
     candidates = winners.unionByName(still)
     if not lost.isEmpty():  # rare: an asset's latest key now belongs to another spelling; read its rows again
         rescan = read_partitioned(spark, state_path).join(
-            broadcast_if_small(lost), "asset_id", "left_semi").select(
+            lost, "asset_id", "left_semi").select(
             "asset_id", "price_sk", "price_usd", "volume_usd_24h", "event_time")
         candidates = candidates.unionByName(rescan)
     fresh = _newest_per_asset(candidates)
     fresh = cut_lineage(fresh)
-    keep = stored.join(fresh.select("asset_id"), "asset_id", "left_anti")
+    changed = affected_old.select("asset_id").unionByName(fresh.select("asset_id"))
+    keep = stored.join(changed, "asset_id", "left_anti")
     write_version(keep.unionByName(fresh), latest_path)
     return fresh
 
@@ -154,7 +156,7 @@ def signals_for(state: DataFrame, newest: DataFrame) -> DataFrame:
         return state.sparkSession.createDataFrame(
             [], "asset_id string, event_time timestamp, price double, ma double, z double, rsi double, signal string")
     recent = state.where(F.col("event_date") >= F.lit(lo.date() - dt.timedelta(days=2)))
-    recent = staging.finish_staged(recent).join(broadcast_if_small(nw), "asset_id").where(
+    recent = staging.finish_staged(recent).join(nw, "asset_id").where(
         F.col("event_time") >= F.col("_newest") - reach)
     ind = tick_indicators(recent).where(F.col("event_time") == F.col("_newest"))
     out = ind.select("asset_id", "event_time", F.col("price_usd").cast("double").alias("price"),
@@ -181,11 +183,13 @@ def run_current_signals(spark: SparkSession, source: str, state_path: str, lates
             latest.select("asset_id", "event_time"), "asset_id").where(
             F.col("_t") >= F.col("event_time") - F.lit(reach)).select("asset_id").distinct()
         lowers = touched.select(F.lower("asset_id").alias("_l")).distinct()
-        variants = latest.join(broadcast_if_small(lowers), F.lower(latest.asset_id) == F.col("_l"), "left_semi")
+        variants = latest.join(lowers, F.lower(latest.asset_id) == F.col("_l"), "left_semi")
         affected = latest.join(hit.unionByName(variants.select("asset_id")).distinct(), "asset_id", "left_semi")
         fresh = cut_lineage(signals_for(read_partitioned(spark, state_path), affected.select("asset_id", "event_time")))
         stored = read_version(spark, signals_path)
-        table = fresh if stored is None else stored.join(fresh.select("asset_id"), "asset_id", "left_anti").unionByName(fresh)
+        if stored is not None:  # without the assets that have just changed, or that have no tick left
+            stored = stored.join(latest, "asset_id", "left_semi").join(fresh.select("asset_id"), "asset_id", "left_anti")
+        table = fresh if stored is None else stored.unionByName(fresh)
         write_version(table, signals_path)
 
     return _run(silver_stream(spark, source, max_files), handle, checkpoint, "current_signals")
