@@ -73,3 +73,9 @@ def test_replay_stages_before_it_joins(spark):
     silver = _silver(spark, [("btc", 1.0, T0), ("btc", 2.0, T0 + HOUR), ("BTC", 3.0, T0 + HOUR + dt.timedelta(milliseconds=9))], T0 + 2 * HOUR)
     got = intraday_incremental_replay(silver, history).collect()
     assert [float(r.price_usd) for r in got] == [1.0]  # the second key belongs to BTC, which has no open version
+
+
+def test_versions_follow_the_order_of_writing(spark, scratch):
+    for n in (2, 1):
+        lake.write_version(spark.range(n), f"{scratch}/t")
+    assert lake.read_version(spark, f"{scratch}/t").count() == 1

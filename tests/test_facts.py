@@ -71,9 +71,9 @@ def test_late_tick_at_boundary_never_enters(spark):
     assert times == {b + dt.timedelta(microseconds=1)}
 
 
-def test_incremental_reads_only_needed_partitions(spark, sf001):
+def test_incremental_skips_old_row_groups(spark, sf001):
     plan = Q.intraday_fact_incremental(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "year" in plan and "PushedFilters" in plan
+    assert "GreaterThanOrEqual(event_time" in plan
 
 
 def test_strict_build_stops_before_writing(spark, sf001, scratch):

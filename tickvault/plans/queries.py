@@ -148,7 +148,7 @@ def open_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free calendar from the first tick's date to a year past the last."""
-    return dimensions.date_dimension(_staged(spark, root))
+    return dimensions.date_dimension(staging.valid_ticks(_silver(spark, root)))
 
 
 # --- facts ---------------------------------------------------------------------------------

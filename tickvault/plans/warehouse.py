@@ -108,7 +108,7 @@ def warehouse_build(
         raise SourceTestFailure(", ".join(f"{r.column_name}: {r.failures}" for r in failed))
 
     def rebuild(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(lake.write_version(df, f"{root}/{name}", run_time=now))
+        return spark.read.parquet(lake.write_version(df, f"{root}/{name}"))
 
     staged = rebuild(staging.staged_prices(silver), "staged_prices")
     latest_meta = dimensions.latest_asset_metadata(silver)
@@ -129,7 +129,8 @@ def warehouse_build(
     merge_fact(fresh, fact_path)
 
     report = lake.with_run_time(quality.quality_report(silver, latest, calendar, new_history, now), now)
-    lake.append_rows(report, f"{root}/quality_report")
+    report = report.withColumn("run_date", F.date_format("run_time", "yyyy-MM-dd"))
+    lake.merge_partitions(report, f"{root}/quality_report", ["run_date"], key=["run_time"])  # a rerun replaces its rows
 
     counts = [
         ("staged_prices", staged),
@@ -138,7 +139,7 @@ def warehouse_build(
         ("date_dimension", calendar),
         ("latest_price_fact", latest),
         ("intraday_fact_incremental", read_fact(spark, fact_path)),
-        ("quality_report", spark.read.parquet(f"{root}/quality_report").where(
+        ("quality_report", lake.read_partitioned(spark, f"{root}/quality_report").where(
             F.col("run_time") == F.lit(now).cast("timestamp"))),
     ]
     out = None

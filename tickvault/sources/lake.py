@@ -39,10 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def new_run_id(run_time: dt.datetime | None = None) -> str:
-    """A sortable id for one write: the run time to the microsecond plus a random suffix."""
-    t = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    return f"{t.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
+def new_run_id() -> str:
+    """A sortable id for one write: its own UTC time to the microsecond plus a random suffix.
+
+    The time is that of the write, not of the data, so a batch of older data written later is the newer version.
+    """
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
 
 
 def committed_runs(spark: SparkSession, root: str) -> list[str]:
@@ -65,10 +67,9 @@ def latest_version_path(spark: SparkSession, root: str, name: str | None = None)
     return runs[-1] if runs else None
 
 
-def write_version(df: DataFrame, root: str, parts: list[str] | None = None,
-                  run_time: dt.datetime | None = None, compression: str = "zstd") -> str:
+def write_version(df: DataFrame, root: str, parts: list[str] | None = None, compression: str = "zstd") -> str:
     """Write a complete new version of a rebuilt table under ``root``; returns its folder."""
-    path = f"{root.rstrip('/')}/run={new_run_id(run_time)}"
+    path = f"{root.rstrip('/')}/run={new_run_id()}"
     w = df.write.mode("errorifexists").option("compression", compression)
     if parts:
         w = w.partitionBy(*parts)
@@ -165,7 +166,8 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
         rows = cut_lineage(batch.unionByName(stored.select(*batch.columns)))
     else:
         rows = batch  # nothing stored to carry over: write the batch as it comes
-    (rows.write.mode("errorifexists").option("compression", compression)
+    # a partition's rows meet in a few tasks, large partitions in more, so files stay few
+    (rows.hint("rebalance", *[F.col(p) for p in parts]).write.mode("errorifexists").option("compression", compression)
      .partitionBy(*parts).parquet(data))
     fresh = {d: f"{data}/{d}" for d in _written_partitions(spark, data, len(parts))}
     kept = {_relative(f): f for f in before}
@@ -189,10 +191,6 @@ def _written_partitions(spark: SparkSession, data: str, depth: int) -> list[str]
     return [rel for rel, _ in level]
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
     return df.withColumn("run_time", F.lit(run_time).cast("timestamp"))
 

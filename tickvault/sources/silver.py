@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators.ingest import SILVER_COLUMNS
-from tickvault.sources.lake import append_rows, merge_partitions, read_partitioned
+from tickvault.sources.lake import merge_partitions, read_partitioned
 
 PARTS = ["year", "month", "day"]
 
@@ -44,4 +44,6 @@ def scan_silver(spark: SparkSession, path: str, since: dt.datetime | None = None
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    append_rows(rows, path)
+    """Keep unreadable documents by name and arrival day; writing one again replaces its row."""
+    day = F.coalesce(F.date_format("received_at", "yyyy-MM-dd"), F.lit("none"))
+    merge_partitions(rows.withColumn("received_date", day), path, ["received_date"], key=["object_name"])
