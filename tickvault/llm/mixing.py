@@ -75,15 +75,15 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, keep_all: bool) -> Column:
     if not present.sum():
         return F.lit(1.0)
     total = (present[shares > 0] / shares[shares > 0]).max() if keep_all else present.sum()
-    inverse, history, least = np.linalg.pinv(overlap, rcond=1e-9), [], float(keep_all)
+    inverse, history, least, before = np.linalg.pinv(overlap, rcond=1e-9), [], float(keep_all), np.inf
     for _ in range(ROUNDS):
         rate = _rate(history, least)
         now = soft.withColumn("rate", rate).agg(*[F.sum(F.col("rate") * F.col("n_words") * x) for x in p]).first()
         missing = shares * total - np.array(now, float)
-        step = inverse @ -missing
-        if np.abs(missing).max() <= CLOSE * total or history and np.abs(step).max() < 1e-6:
-            break
-        history.append(step)
+        if np.abs(missing).max() <= CLOSE * total or np.abs(missing - before).max() <= CLOSE * total:
+            break  # met, or as near as rates above their bound can come
+        history.append(inverse @ -missing)
+        before = missing
     return _rate(history, least)
 
 
