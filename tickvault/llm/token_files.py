@@ -128,7 +128,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     rows = keyed_text(docs, key, text).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_KEY)))
     shards = (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
               .mapInArrow(lambda b: _write(b, folder, definition, end_id, dtype), "part long, shard string, n_tokens long")
-              .orderBy("part").collect())  # one row per shard
+              .collect())  # one row per shard; sorted here, as a sort in Spark would sample its input by encoding all texts twice
+    shards.sort(key=lambda s: s.part)
     bases = accumulate((s.n_tokens for s in shards), initial=0)
     manifest = [(s.part, s.shard, base, dtype) for s, base in zip(shards, bases)]
     spark.createDataFrame(manifest, MANIFEST).write.parquet(f"{folder}/manifest")
