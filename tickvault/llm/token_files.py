@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -26,7 +25,7 @@ from tickvault.llm.rows import keyed_text
 
 MANIFEST = "part long, shard string, base long, dtype string"
 NULL_KEY = -(1 << 63)
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -53,25 +52,26 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.codes: dict[str, int] = {}
-        self.ids, self.ends = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, new: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32))
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, ``end_id`` after each, and the number of ids per text."""
         if len(self.codes) > CACHED_WORDS:
             self.forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(split), object))
-        new = [w for w in distinct if w not in self.codes]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            first = len(self.codes)
-            self.codes.update(zip(new, range(first, first + len(new))))
-            base = self.ends[-1][-1]
-            self.ends.append(base + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
-            self.ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            self.ids, self.ends = [np.concatenate(self.ids)], [np.concatenate(self.ends)]
-        ids, ends = np.append(self.ids[0], np.uint32(end_id)), self.ends[0]
-        at = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))[codes]
+        words = list(chain.from_iterable(split))
+        at = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            self._learn(list(dict.fromkeys(words[i] for i in unknown)))
+            at[unknown] = [self.codes[words[i]] for i in unknown]
+        ids, ends = np.append(self.ids, np.uint32(end_id)), self.ends
         last = np.cumsum([len(s) for s in split])
         begin, n = np.insert(ends[at], last, len(ids) - 1), np.insert(ends[at + 1] - ends[at], last, 1)
         total = np.cumsum(n)
