@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
+from tickvault.llm import token_files
 from tickvault.llm.fingerprints import likeness, order_minhash, with_next
 from tickvault.llm.main_text import extract_main_text, main_text
 from tickvault.llm.token_files import read_token_files, write_token_files
@@ -71,6 +72,15 @@ def test_token_files_round_trip(spark, documents, no_documents, scratch):
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 3)
+    encoder = token_files.WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    for texts in ["One two, one"], ["", "two\nthree  four five"], ["one"], ["Zwölf ΣΑΣ", "", "five one"]:
+        plain = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+        ids, sizes = encoder.encode(texts, end_id=1)
+        assert ids.tolist() == sum(plain, []) and sizes.tolist() == [len(p) for p in plain]
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     base = prose(1, 400).split()
     texts = {"same": base, "edited": [*base[:200], "new", *base[201:]], "reversed": base[::-1], "other": prose(2, 400).split(), "twice": base + base}
