@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.conftest import prose
-from tickvault.llm import contamination
+from tickvault.llm import contamination, seen_twice
 from tickvault.llm.components import components
 from tickvault.llm.contamination import find_contamination
 from tickvault.llm.jaccard import near_duplicates
@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, documents, n, percent):
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(s) for k, s in sets.items()}
 
 
+def test_near_duplicates_meet_among_many_copies(spark, monkeypatch):
+    """With far more exact copies than the filters have room for, pairs that share rare shingles still link."""
+    monkeypatch.setattr(seen_twice, "MAX_LOG_CELLS", 6)
+    rows = [(i, prose(40, 60)) for i in range(600)]
+    for i in range(1000, 1020, 2):
+        words = prose(i, 200).split()
+        rows += [(i, " ".join(words)), (i + 1, " ".join([*words[:-1], "changed"]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < 600 else k - k % 2 for k, _ in rows}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}

@@ -57,10 +57,14 @@ def _counted(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64(1) == 0
 
 
-def _sketch(batches: Iterable[pa.RecordBatch], n: int, log_size: int, log_copies: int, copies) -> Iterator[pa.RecordBatch]:
-    """Shingle counts over distinct sets; exact copies would make a rare shingle look common."""
+def _sketch(batches: Iterable[pa.RecordBatch], n: int, log_size: int, log_firsts: int, firsts) -> Iterator[pa.RecordBatch]:
+    """Shingle counts over distinct sets; exact copies would make a rare shingle look common.
+
+    The flags name the one document of each set that must be counted. A wrong flag counts a copy once more, but
+    no set is ever left out, so a count below two is certain.
+    """
     for batch in batches:
-        once = ~seen_twice.maybe_repeated(batch.column("key").to_numpy().view(np.uint64), copies.value, log_copies)
+        once = seen_twice.maybe_repeated(batch.column("key").to_numpy().view(np.uint64), firsts.value, log_firsts)
         for texts in text_slices(batch.column("text").filter(pa.array(once))):
             every = np.concatenate([keys[_counted(keys)] for _, keys in shingle_sets(texts, n)])
             cell, count = np.unique(seen_twice.cells(every, log_size, 1), return_counts=True)
@@ -165,7 +169,8 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, k
     prefix; linked sets share one, so classes never cross the groups that shared shingles connect. A
     radix tree per group and range of sizes finds the links. Where that is too much for one task, it is
     dealt into blocks, and every pair of blocks joined, so memory is bounded and no link is lost. Frequencies come from a
-    sketch of fixed size: they only order the shingles, and no result depends on them.
+    sketch of fixed size that may count too much but never too little: they order the shingles and drop only those that no
+    other set has, so no result depends on the sketch's errors.
 
     Null, empty and blank texts have no shingles and stay alone. A row with a null key gets a null class.
     """
@@ -177,12 +182,11 @@ def near_duplicates(docs: DataFrame, n: int = SHINGLE, percent: int = PERCENT, k
     sizes = stored(rows.mapInArrow(lambda b: _sizes(b, n), schema), "shingle-sets")
 
     distinct = sizes.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("docs"))
-    copied = distinct.where("docs > 1").select("set_id", F.col("doc_id").alias("first"))
-    log_copies, copies = _flag(sizes.join(copied, "set_id").where("doc_id > first"))
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
+    log_firsts, firsts = _flag(distinct)
     log_size = seen_twice.log_cells(size // 12, 2)
     counted = (rows.select("text", F.xxhash64("doc_id").alias("key"))
-               .mapInArrow(lambda b: _sketch(b, n, log_size, log_copies, copies), "cell long, n long"))
+               .mapInArrow(lambda b: _sketch(b, n, log_size, log_firsts, firsts), "cell long, n long"))
     bits = spark.sparkContext.broadcast(seen_twice.repeated_bits(counted, log_size, LEVELS, 1))
     prefixes = stored(rows.select("text").mapInArrow(lambda b: _prefixes(b, n, percent, log_size, bits), "set_id long, token long").distinct(), "prefixes")
     bits.unpersist()
