@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -100,6 +103,20 @@ def test_mixing_meets_shares(labelled, keep_all):
     assert keep_all or r.d0 + r.d1 == pytest.approx(r.n, rel=0.002)
 
 
+def test_mixing_meets_shares_of_tokens(labelled):
+    """The two word stocks differ in tokens per word, so shares of words would miss."""
+    from tokenizers import Tokenizer
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    labels, tokenizer = labelled.select("doc_id", F.col("lang").alias("label")), Tokenizer.from_str(definition)
+    rows = mix_to_targets(labelled, labelled, labels, {"xx": 1.0, "yy": 1.0}, tokenizer_json=definition).collect()
+    sizes = [len(tokenizer.encode(r.text, add_special_tokens=False).ids) + 1 for r in rows]
+    assert [r.n_tokens for r in rows] == sizes
+    total = sum(r.rate * n * np.array(r.posterior) for r, n in zip(rows, sizes))
+    assert total[0] / total.sum() == pytest.approx(0.5, abs=0.002)
+    by_word = sum(r.rate * r.n_words * np.array(r.posterior) for r in rows)
+    assert abs(by_word[0] / by_word.sum() - 0.5) > 0.01
+
+
 def test_copies_average_to_the_rate(spark):
     n = spark.range(20000).select(copies(F.lit(1.3), F.col("id")).alias("n"))
     assert n.agg(F.avg("n")).first()[0] == pytest.approx(1.3, abs=0.02)

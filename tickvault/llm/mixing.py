@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.adam import Adam
 from tickvault.llm.folds import labelled_sample
-from tickvault.llm.hashing import FOLD_CASE, NOT_SPACE, words
+from tickvault.llm.hashing import FOLD_CASE, NOT_SPACE, text_slices, words
 from tickvault.llm.rows import keyed_text, stored
+from tickvault.llm.token_files import WordTokenizer
 
 BUCKETS = 2048
 SAMPLE = 3000  # labelled documents that the domain model is fitted on, at most
@@ -60,16 +61,16 @@ def _rate(history: list[np.ndarray], least: float) -> Column:
 
 
 def fit_rates(soft: DataFrame, shares: np.ndarray, keep_all: bool) -> Column:
-    """Rates over (n_words, posterior) whose expected words per domain are in proportion to ``shares``.
+    """Rates over (n_tokens, posterior) whose expected tokens per domain are in proportion to ``shares``.
 
-    Projected gradient on least squares: every round adds up the domains' expected words in one
+    Projected gradient on least squares: every round adds up the domains' expected tokens in one
     distributed pass and turns what is missing into one step. Steps are a few numbers that each task
     replays from the start, so no rate is ever stored or collected. Residuals are weighted by the inverse
     of the domains' overlap, which makes the full step safe and rounds few.
     """
     k = len(shares)
     p = [F.col("posterior")[d] for d in range(k)]
-    sums = soft.agg(*[F.sum(F.col("n_words") * p[a] * p[b]) for a in range(k) for b in range(k)]).first()
+    sums = soft.agg(*[F.sum(F.col("n_tokens") * p[a] * p[b]) for a in range(k) for b in range(k)]).first()
     overlap = np.array([x or 0.0 for x in sums]).reshape(k, k)
     present = overlap.sum(1)
     if not present.sum():
@@ -78,7 +79,7 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, keep_all: bool) -> Column:
     inverse, history, least, before = np.linalg.pinv(overlap, rcond=1e-9), [], float(keep_all), np.inf
     for _ in range(ROUNDS):
         rate = _rate(history, least)
-        now = soft.withColumn("rate", rate).agg(*[F.sum(F.col("rate") * F.col("n_words") * x) for x in p]).first()
+        now = soft.withColumn("rate", rate).agg(*[F.sum(F.col("rate") * F.col("n_tokens") * x) for x in p]).first()
         missing = shares * total - np.array(now, float)
         if np.abs(missing).max() <= CLOSE * total or np.abs(missing - before).max() <= CLOSE * total:
             break  # met, or as near as rates above their bound can come
@@ -88,30 +89,36 @@ def fit_rates(soft: DataFrame, shares: np.ndarray, keep_all: bool) -> Column:
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, labels: DataFrame, shares: dict[str, float], keep_all: bool = False,
-                   sample: int = SAMPLE, text: str = "text") -> DataFrame:
-    """The documents with (n_words, posterior, rate): how often to take each so that domains meet their shares.
+                   sample: int = SAMPLE, text: str = "text", tokenizer_json: str | None = None) -> DataFrame:
+    """The documents with (n_words, n_tokens, posterior, rate): how often to take each so that domains meet their shares.
 
     A classifier fitted on at most ``sample`` rows of ``labels`` (doc_id, label) gives every document a
-    probability per domain, in the order of the labels' names. Rates are at least 0 and keep the number of words as it is; with
+    probability per domain, in the order of the labels' names. Rates are at least 0 and keep the number of tokens as it is; with
     ``keep_all`` they are at least 1, and the total grows instead. Shares are scaled to one over the
     domains that have labels; others can't be met and are left out, and a domain without a share has 0.
 
-    Null and empty texts have no words and so no part in the totals. Columns of these names are replaced.
+    ``tokenizer_json`` is the definition of the tokenizer that the token files use, and ``n_tokens`` what a text takes up there,
+    its closing id included: languages differ in tokens per word. Without a definition, words count as tokens. Columns of these names are replaced.
     """
     found = labelled_sample(keyed_text(labelled), labels, sample)
     names, weights = fit_domains(found.column("text").combine_chunks(), found.column("label").to_pylist())
     model = docs.sparkSession.sparkContext.broadcast(weights)
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.arrow_udf("struct<n_words: bigint, posterior: array<double>>")
+    @F.arrow_udf("struct<n_words: bigint, n_tokens: bigint, posterior: array<double>>")
     def judge(texts: pa.Array) -> pa.Array:
         parts = [(n, posteriors(x, model.value)) for x, n in word_shares(texts)] or [(np.zeros(0, int), np.zeros((0, len(names))))]
         flat = np.concatenate([p for _, p in parts]).astype(np.float64)
         edges = pa.array(np.arange(len(flat) + 1) * flat.shape[1], pa.int32())
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([n for n, _ in parts]).astype(np.int64)),
-                                           pa.ListArray.from_arrays(edges, pa.array(flat.ravel()))], ["n_words", "posterior"])
+        n_words = n_tokens = np.concatenate([n for n, _ in parts]).astype(np.int64)
+        if definition.value and len(texts):
+            tokenizer = WordTokenizer.shared(definition.value)
+            n_tokens = np.concatenate([tokenizer.count(part.to_pylist()) for part in text_slices(texts.fill_null(""))])
+        return pa.StructArray.from_arrays([pa.array(n_words), pa.array(n_tokens), pa.ListArray.from_arrays(edges, pa.array(flat.ravel()))],
+                                          ["n_words", "n_tokens", "posterior"])
 
     soft = docs.withColumn("judged", judge(F.col(f"`{text}`").cast("string"))).withColumns(
-        {"n_words": F.col("judged.n_words"), "posterior": F.col("judged.posterior")}).drop("judged")
+        {name: F.col(f"judged.{name}") for name in ("n_words", "n_tokens", "posterior")}).drop("judged")
     wanted = np.array([shares.get(n, 0.0) for n in names])
     if not wanted.sum():
         return soft.withColumn("rate", F.lit(1.0))

@@ -24,7 +24,7 @@ from tickvault.sources.tables import read_table
 
 #: Domains and language sections that are always or never taken.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-#: Shares of all words that the corpus should have per language.
+#: Shares of all tokens that the corpus should have per language.
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 #: Parts of host names that mark unwanted sites.
 BAD_HOST_WORDS = ["ads", "adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx"]
@@ -106,7 +106,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
-    """How often to take each document so that languages reach their target shares of all words."""
+    """How often to take each document so that languages reach their target shares of all tokens."""
     docs = read_table(spark, root, "documents")
-    mixed = mix_to_targets(docs.select("doc_id", "text"), docs, _languages(spark, root), LANGUAGE_SHARES)
-    return mixed.select("doc_id", "n_words", "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+    mixed = mix_to_targets(docs.select("doc_id", "text"), docs, _languages(spark, root), LANGUAGE_SHARES,
+                           tokenizer_json=Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    return mixed.select("doc_id", "n_words", "n_tokens", "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))

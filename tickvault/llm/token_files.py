@@ -60,8 +60,8 @@ class WordTokenizer:
         self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found))))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32))
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, ``end_id`` after each, and the number of ids per text."""
+    def _look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The code of every word, and the number of words up to the end of each text."""
         if len(self.codes) > CACHED_WORDS:
             self.forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
@@ -71,8 +71,17 @@ class WordTokenizer:
         if len(unknown):
             self._learn(list(dict.fromkeys(words[i] for i in unknown)))
             at[unknown] = [self.codes[words[i]] for i in unknown]
+        return at, np.cumsum([len(s) for s in split])
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of ids per text that ``encode`` gives, the closing one included."""
+        at, last = self._look_up(texts)
+        return np.diff(np.cumsum(self.ends[at + 1] - self.ends[at])[last - 1], prepend=0) + 1
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, ``end_id`` after each, and the number of ids per text."""
+        at, last = self._look_up(texts)
         ids, ends = np.append(self.ids, np.uint32(end_id)), self.ends
-        last = np.cumsum([len(s) for s in split])
         begin, n = np.insert(ends[at], last, len(ids) - 1), np.insert(ends[at + 1] - ends[at], last, 1)
         total = np.cumsum(n)
         per_text = np.diff(np.insert(total[last + np.arange(len(last))], 0, 0))
