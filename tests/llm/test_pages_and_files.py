@@ -27,6 +27,14 @@ def test_article_without_furniture():
     assert main_text(PAGE) == "On bread\nFlour, water & salt; it rises, then bakes. 1 < 2 < 3.\nIt keeps for three days.\nflour\nwater"
 
 
+@pytest.mark.parametrize("html", [
+    "<div class=post><h1>On bread</h1><div class=entry><p>{0}</p><p>{1}</p></div></div>",
+    "<div id=s0><h2>On bread</h2></div><div id=s1><p>{0}</p></div><div id=s2><p>{1}</p></div>"])
+def test_all_content_of_pages_without_an_article_element(html):
+    long = "Flour, water and salt; it rises, then bakes. It keeps for days, if wrapped.", "Rye, too, needs time. Let it rest, overnight."
+    assert main_text(html.format(*long)) == "\n".join(["On bread", *long])
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<!--", "<script>x", "<nav>a</nav>", "</p></div>"])
 def test_pages_without_an_article(html):
     assert main_text(html) == ""

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -114,8 +115,9 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
     """The page's article, one line per block; empty if there is none.
 
     Paths whose best smoothed score reaches ``threshold`` times the page's deviation from zero are
-    content. So are all other paths below the element that directly holds the most content text,
-    unless they are furniture or mostly links: lists, tables and headings of the article.
+    content. So are all other paths below the article or main element that holds the most content text,
+    unless they are furniture or mostly links: lists, tables and headings of the article. Without such an
+    element, the innermost one around all content takes its place, so titles and sections stay together.
     """
     page = list(blocks(html or ""))
     score = path_scores(page) if page else np.zeros(0)
@@ -132,7 +134,7 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
             held[b.path[:-1]] += len(b.text)
     home = max(held, key=held.get)
     marked = next((i + 1 for i, step in enumerate(home) if step.split(".")[0] in ("article", "main")), None)
-    home = home[:marked] if marked else home
+    home = home[:marked] if marked else commonprefix(list(held))
     return "\n".join(b.text for b in page if not b.aside and b.path[:len(home)] == home and (b.path in content or b.linked < 0.5))
 
 
