@@ -35,6 +35,21 @@ def test_all_content_of_pages_without_an_article_element(html):
     assert main_text(html.format(*long)) == "\n".join(["On bread", *long])
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("wrapper", ["<div class='site has-sidebar'>{}</div>", "<div class='page header-fixed'><div id=nav-open>{}</div></div>", "<form>{}</form>"])
+def test_wrappers_named_like_furniture_hold_the_article(wrapper, tag):
+    text = "Flour, water and salt; it rises, then bakes. It keeps for days, if wrapped."
+    inside = f"<nav>Home, news.</nav><{tag}><h1>On bread</h1><p>{text}</p></{tag}><div class=sidebar>Read this, too.</div>"
+    assert main_text(f"<body>{wrapper.format(inside)}<footer>Us, here.</footer></body>") == f"On bread\n{text}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_long_comments_stay_out(tag):
+    comments = "".join(f"<article class=comment-body><p>{'I will try it, soon. ' * 9}</p></article>" for _ in range(9))
+    page = f"<{tag}><p>Flour, water and salt; it rises, then bakes. It keeps for days, if it is wrapped well, in cloth. {'Rye, too. ' * 12}</p></{tag}>"
+    assert "try it" not in main_text(f"<body>{page}<section class=comments>{comments}</section></body>")
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<!--", "<script>x", "<nav>a</nav>", "</p></div>"])
 def test_pages_without_an_article(html):
     assert main_text(html) == ""

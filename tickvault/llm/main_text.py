@@ -30,23 +30,31 @@ FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|legal|"
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|recommend\w*|related|replies|respond|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Share of a page's unlinked text outside furniture; with less, a wrapper of the page was taken for furniture.
+LEAST_FREE = 0.1
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：¿¡]")
 
 
 @dataclass
 class Block:
-    """One run of text between block elements: its tag path, text, and the share of it inside links."""
+    """One run of text between block elements: its tag path, text, and the share of it inside links.
+
+    Elements are named by where they start in the page: those around the block that look like page
+    furniture, each with its tag, and the innermost article or main element.
+    """
 
     path: tuple[str, ...]
     text: str
     linked: float
-    aside: bool
+    furniture: tuple[tuple[int, str], ...]
+    article: int | None
+    aside: bool = False
 
 
 def blocks(html: str) -> Iterator[Block]:
     """Blocks of a page in order. Unclosed and stray tags are taken as browsers do, more or less."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path step, inside page furniture
+    stack: list[tuple[str, str, tuple[tuple[int, str], ...], int | None]] = []  # tag, path step, furniture and article around
     pieces: list[tuple[str, bool]] = []
     raw = ""
 
@@ -54,8 +62,8 @@ def blocks(html: str) -> Iterator[Block]:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
             links = sum(len(t.strip()) for t, in_link in pieces if in_link)
-            steps = tuple(step for tag, step, _ in stack if tag not in INLINE)
-            yield Block(steps, text, min(1.0, links / len(text)), bool(stack) and stack[-1][2])
+            steps = tuple(step for tag, step, *_ in stack if tag not in INLINE)
+            yield Block(steps, text, min(1.0, links / len(text)), *(stack[-1][2:] if stack else ((), None)))
         pieces.clear()
 
     for token in TOKEN.finditer(html):
@@ -67,7 +75,7 @@ def blocks(html: str) -> Iterator[Block]:
             raw = ""
         if not tag:
             if not token[0].startswith(("<!", "<?")):
-                pieces.append((unescape(token[0]), any(t == "a" for t, _, _ in stack)))
+                pieces.append((unescape(token[0]), any(t == "a" for t, *_ in stack)))
             continue
         if tag == "br":
             pieces.append((" ", False))
@@ -79,20 +87,55 @@ def blocks(html: str) -> Iterator[Block]:
                 del stack[at:]
         elif tag not in VOID:
             if tag not in INLINE:  # a new block ends an open paragraph and the line's elements with it
-                at = next((i for i, (t, _, _) in enumerate(stack) if t in ("p", *HEADINGS)), None)
+                at = next((i for i, (t, *_) in enumerate(stack) if t in ("p", *HEADINGS)), None)
                 del stack[len(stack) if at is None else at:]
                 if tag in ("li", "tr", "td", "th", "dd", "dt", "option") and stack and stack[-1][0] == tag:
                     stack.pop()
             names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-            aside = bool(stack) and stack[-1][2] or tag in ASIDE or bool(names and tag not in ("html", "body", "article", "main") and FURNITURE.search(names))
-            if tag in HEADINGS and stack and stack[-1][0] == "header" and any(t in ("article", "main") for t, _, _ in stack):
-                aside = False  # an article's own title
-            stack.append((tag, f"{tag}.{names}" if names else tag, aside))
+            named = bool(names and FURNITURE.search(names))
+            furniture, article = stack[-1][2:] if stack else ((), None)
+            if tag in HEADINGS and stack and stack[-1][0] == "header" and any(t in ("article", "main") for t, *_ in stack):
+                furniture = furniture[:-1]  # an article's own title
+            elif tag in ASIDE or named and tag not in ("html", "body", "article", "main"):
+                furniture += (token.start(), tag),
+            if tag in ("article", "main"):
+                article = None if named else token.start()  # a reader's comment may be an article element too
+            stack.append((tag, f"{tag}.{names}" if names else tag, furniture, article))
             if tag in RAW:
                 raw = tag
     yield from flush()
 
 
+def set_furniture_aside(page: list[Block]) -> None:
+    """Mark the blocks inside page furniture, but not for the sake of elements that wrap the page's content.
+
+    What looks like furniture is a wrapper if it holds the article or main element with the most text, and that
+    is more than all text outside furniture. On pages without such an element it is one if it holds most
+    of the unlinked text and hardly any is left outside furniture.
+    """
+    sizes = [len(b.text) * (1 - b.linked) for b in page]
+    free, articles, held = 0.0, defaultdict(float), defaultdict(float)
+    for b, size in zip(page, sizes):
+        free += 0 if b.furniture else size
+        if b.article is not None:
+            articles[b.article] += size
+        for element in b.furniture:
+            held[element] += size
+    wrappers = set()
+    if articles:
+        largest = max(articles, key=articles.get)
+        if articles[largest] > free:
+            wrappers = {e for b in page if b.article == largest for e in b.furniture if e[0] < largest}
+    else:
+        for element in sorted(e for e, size in held.items() if 2 * size > sum(sizes) and (e[1] == "form" or e[1] not in ASIDE)):
+            if free >= LEAST_FREE * sum(sizes):
+                break
+            wrappers.add(element)  # from the outermost inwards
+            free = sum(size for b, size in zip(page, sizes) if wrappers.issuperset(b.furniture))
+    for b in page:
+        b.aside = not wrappers.issuperset(b.furniture)
+
+
 def path_scores(page: list[Block]) -> np.ndarray:
     """Each block's content score: its tag path's text and punctuation per node, fused and smoothed.
 
@@ -120,6 +163,7 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
     element, the innermost one around all content takes its place, so titles and sections stay together.
     """
     page = list(blocks(html or ""))
+    set_furniture_aside(page)
     score = path_scores(page) if page else np.zeros(0)
     if not score.any():
         return ""
