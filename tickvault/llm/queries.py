@@ -26,8 +26,8 @@ from tickvault.sources.tables import read_table
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 #: Shares of all tokens that the corpus should have per language.
 LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
-#: Parts of host names that mark unwanted sites.
-BAD_HOST_WORDS = ["ads", "adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx"]
+#: Words that mark unwanted sites, in host names or as a good part of a page's text.
+BAD_WORDS = ["ads", "adult", "bets", "casino", "escort", "gambling", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "xxx"]
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,7 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which page URLs may enter the corpus: by domain and language rules, else by learned path templates."""
-    return judge_urls(read_table(spark, root, "pages"), URL_RULES, BAD_HOST_WORDS)
+    return judge_urls(read_table(spark, root, "pages"), URL_RULES, BAD_WORDS, html="html")
 
 
 def _labels(spark: SparkSession, root: str, column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickvault.llm.main_text import extract_main_text
 from tickvault.llm.rows import stored
 
 DEPTH = 4
@@ -14,6 +15,7 @@ MANY_CHILDREN = 20
 SIMILAR = 1.64  # standard errors within which a branch counts as like its siblings
 PRIOR_WEIGHT = 1.0
 IMPURE = 0.5
+BAD_SHARE = 0.02  # of a page's words; single listed words stand in good texts too
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -80,17 +82,31 @@ def learn_templates(urls: DataFrame) -> DataFrame:
     return tree.join(pure, ["host", "template"]).select("host", "shape", "template", "impurity")
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], bad_words: list[str], url: str = "url", key: str = "page_id") -> DataFrame:
+def _speaks_of(text: Column, listed: list[str]) -> Column:
+    """Whether listed words make up at least ``BAD_SHARE`` of the text's words."""
+    words = F.filter(F.split(F.lower(text), r"(?U)\W+"), lambda w: w != "")
+    hits = F.size(F.filter(words, lambda w: w.isin(listed)))
+    return (hits > 0) & (hits >= BAD_SHARE * F.size(words))
+
+
+def judge_urls(pages: DataFrame, rules: dict[str, str], bad_words: list[str], url: str = "url", key: str = "page_id",
+               html: str | None = None) -> DataFrame:
     """A verdict for every URL: (key, host, path, rule, template, verdict).
 
     The longest fitting rule decides. Where none fits, the URL's template does: it is blocked if more
     than half of it, after smoothing, is labelled bad. URLs are labelled bad if their host name has one
-    of ``bad_words`` between dots and hyphens; URLs without a host have no label and are allowed.
+    of ``bad_words`` between dots and hyphens or, where ``html`` names the pages' column, if the page's main text
+    is full of them. So a bad section of a good host is found, and its pages are blocked whatever each one says.
+    URLs without a host have no label and are allowed.
     Null and malformed URLs have an empty host and path.
     """
     link = F.col(f"`{url}`").cast("string")
-    rows = pages.select(F.col(f"`{key}`").alias("key"), url_host(link).alias("host"), url_path(link).alias("path"))
+    names = [F.col(f"`{key}`").alias("key"), url_host(link).alias("host"), url_path(link).alias("path")]
+    rows = pages.select(*names, *([F.col(f"`{html}`").alias("html")] if html else []))
     hit = reduce(lambda a, b: a | b, [F.array_contains(F.split("host", "[.-]"), w) for w in bad_words], F.lit(False))
+    if html:
+        rows = extract_main_text(rows)
+        hit = hit | _speaks_of(F.col("text"), bad_words)
     rows = rows.withColumns({"shape": _shape(F.col("path")), "bad": F.when(F.col("host") != "", hit)})
     learned = learn_templates(rows)
     rule = matching_rule(F.col("host"), F.col("path"), rules)
