@@ -77,11 +77,12 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.limit(0), {}, []).count() == 0
 
 
-def test_bad_section_of_a_good_host(spark):
-    """Made-up pages: one section of a host is mostly about betting, the other only mentions it."""
+@pytest.mark.parametrize("above", ["", "a/b/c/d/e/"])
+def test_bad_section_of_a_good_host(spark, above):
+    """Made-up pages: one section of a host, near its top or deep down, is mostly about betting, the other only mentions it."""
     good = "<p>We walked to the old harbour, saw the boats, and had soup. " * 5 + "A casino stood there once.</p>"
     bad = "<p>Casino, poker, slots: play now, win more, every day.</p>"
-    rows = [(i, f"http://town.net/{'play' if i % 2 else 'walks'}/{i}", bad if i % 2 and i != 7 else good) for i in range(40)]
+    rows = [(i, f"http://town.net/{above}{'play' if i % 2 else 'walks'}/{i}", bad if i % 2 and i != 7 else good) for i in range(40)]
     rows += [(100 + i, f"http://lucky.net/{i}", bad) for i in range(9)]
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     found = {r.page_id: r.verdict for r in judge_urls(pages, {}, ["casino", "poker", "slots"], html="html").collect()}

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickvault.llm.main_text import extract_main_text
 from tickvault.llm.rows import stored
 
-DEPTH = 4
 MANY_CHILDREN = 20
 SIMILAR = 1.64  # standard errors within which a branch counts as like its siblings
 PRIOR_WEIGHT = 1.0
@@ -40,11 +39,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _shape(path: Column) -> Column:
-    """The first segments with digits and long codes as wildcards; deeper ones count as one more wildcard."""
-    parts = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""),
-                        lambda s: F.when(F.length(s) > 40, F.lit("*")).otherwise(F.regexp_replace(s, r"[0-9a-fA-F-]{16,}|\d+", "*")))
-    deep = F.when(F.size(parts) > DEPTH, F.array(F.lit("**"))).otherwise(F.array().cast("array<string>"))
-    return F.concat(F.slice(parts, 1, DEPTH), deep)
+    """The path's segments with digits and long codes as wildcards."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""),
+                       lambda s: F.when(F.length(s) > 40, F.lit("*")).otherwise(F.regexp_replace(s, r"[0-9a-fA-F-]{16,}|\d+", "*")))
 
 
 def learn_templates(urls: DataFrame) -> DataFrame:
@@ -52,18 +49,27 @@ def learn_templates(urls: DataFrame) -> DataFrame:
 
     The tree of a host is grown from the top over counted shapes. At every level a segment becomes a
     wildcard if its parent has many rarely seen children, or if its share of bad URLs can't be told
-    from that of the whole branch, so alike branches merge. A template's impurity is its share of bad
-    URLs among labelled ones, smoothed towards that of all URLs.
+    from that of the whole branch, so alike branches merge. A branch of one shape, or whose URLs are all alike, would
+    only get wildcards further down and takes them at once; the others grow until no path has a further
+    segment. A template's impurity is its share of bad URLs among labelled ones, smoothed towards that of all URLs.
     """
     def rate(bad: str, known: str) -> Column:
         return F.coalesce(F.try_divide(F.col(bad), F.col(known)), F.lit(0.0))
 
     shapes = stored(urls.groupBy("host", "shape").agg(
         F.count("*").alias("n"), F.count("bad").alias("known"), F.sum(F.col("bad").cast("long")).alias("bad")).na.fill(0), "url-shapes")
-    tree = shapes.withColumn("template", F.lit(""))
+    growing, grown, level = shapes.withColumn("template", F.lit("")), [], 0
     sums = [F.sum(c).alias(c) for c in ("n", "known", "bad")]
-    for level in range(DEPTH + 1):
-        tree = tree.withColumn("step", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
+    while True:
+        settled = growing.groupBy("host", "template").agg(
+            ((F.count("*") == 1) | (F.sum("bad") == 0) | (F.sum("bad") == F.sum("n")) | (F.max(F.size("shape")) <= level)).alias("settled"))
+        growing = stored(growing.join(settled, ["host", "template"]), "url-branches")
+        rest = F.repeat(F.lit("/*"), F.greatest(F.lit(0), F.size("shape") - level))
+        grown.append(growing.where("settled").withColumn("template", F.concat("template", rest)).drop("settled"))
+        growing = growing.where("not settled").drop("settled")
+        if growing.isEmpty():
+            break
+        tree = growing.withColumn("step", F.coalesce(F.get("shape", F.lit(level)), F.lit("")))
         children = tree.groupBy("host", "template", "step").agg(*sums)
         branch = children.groupBy("host", "template").agg(
             F.count("*").alias("children"), *[F.sum(c).alias(f"all_{c}") for c in ("n", "known", "bad")])
@@ -75,7 +81,8 @@ def learn_templates(urls: DataFrame) -> DataFrame:
         steps = children.join(branch, ["host", "template"]).select("host", "template", "step", label.alias("label"))
         tree = (tree.join(steps, ["host", "template", "step"])
                 .withColumn("template", F.concat("template", "label")).drop("step", "label"))
-        tree = stored(tree, "url-tree")
+        growing, level = stored(tree, "url-tree"), level + 1
+    tree = reduce(DataFrame.unionByName, grown)
     prior = tree.agg(*sums).select(rate("bad", "known")).first()[0]
     pure = tree.groupBy("host", "template").agg(*sums).select(
         "host", "template", ((F.col("bad") + PRIOR_WEIGHT * prior) / (F.col("known") + PRIOR_WEIGHT)).alias("impurity"))
