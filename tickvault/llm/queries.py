@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm.contamination import find_contamination
+from tickvault.llm.copies import exact_copies
 from tickvault.llm.fingerprints import as_text, likeness, order_minhash, with_next
 from tickvault.llm.folds import held_out
 from tickvault.llm.jaccard import near_duplicates
@@ -17,10 +18,12 @@ from tickvault.llm.main_text import extract_main_text
 from tickvault.llm.mixing import copies, mix_to_targets
 from tickvault.llm.passages import remove_repeated_passages
 from tickvault.llm.quality import score_quality
+from tickvault.llm.runs import collapse_runs, longest_repetition
 from tickvault.llm.token_files import read_token_files, write_token_files
 from tickvault.llm.url_templates import judge_urls
+from tickvault.llm.whitening import whiten
 from tickvault.session import new_workspace
-from tickvault.sources.tables import read_table
+from tickvault.sources.tables import read_table, table_path
 
 #: Domains and language sections that are always or never taken.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -111,3 +114,28 @@ def mixing_rates(spark: SparkSession, root: str) -> DataFrame:
     mixed = mix_to_targets(docs.select("doc_id", "text"), docs, _languages(spark, root), LANGUAGE_SHARES,
                            tokenizer_json=Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
     return mixed.select("doc_id", "n_words", "n_tokens", "posterior", "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many stretches of each document repeat themselves back to back, the one with most repetitions, and what is left without them."""
+    rows = collapse_runs(docs).withColumn("most", longest_repetition(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def exact_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, the one of all with the same text, whatever the case of A to Z, that stays."""
+    found = exact_copies(spark, table_path(root, "documents"), new_workspace(spark, "copies"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The coordinates of each embedding along the eight leading principal components, scaled to unit variance."""
+    found = whiten(read_table(spark, root, "embeddings"))
+    rows = found.select("*", F.posexplode("whitened").alias("place", "value"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                       F.get("explained", F.col("place")).alias("explained"), "identity_error")
