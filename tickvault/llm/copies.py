@@ -17,6 +17,7 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "400",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # reserves megabytes for each partition's small log
 }
 MAP_BITS, MOST_MAPS = 32_768, 4096  # bits of one bitmap; all of them take 16 MB at most
 
