@@ -93,12 +93,12 @@ def _different(texts: DataFrame, hits: DataFrame, digest: Callable[[Column], Col
     A bitmap of the places of the hits, 16 MB at most, spares nearly all other texts the shuffle. Each task
     sends the least and the greatest text per digest, so a large group of copies travels as two texts a task.
     """
-    spot = F.pmod(F.xxhash64("place"), F.lit(1 << 62))
     maps = min(MOST_MAPS, math.ceil(hits.count() * 16 / MAP_BITS) or 1)
-    spots = hits.select((spot % maps).alias("map"), (F.floor(spot / maps) % MAP_BITS).alias("bit"))
-    bitmaps = spots.groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    read = texts.withColumn("map", spot % maps).join(F.broadcast(bitmaps), "map")
-    read = read.where(_one_bit(F.col("bits"), F.floor(spot / maps) % MAP_BITS) == 1).select(same_text(F.col("text")).alias("text"))
+    spot = F.pmod(F.xxhash64("place"), F.lit(maps * MAP_BITS))
+    which, bit = F.floor(spot / MAP_BITS).alias("map"), (spot % MAP_BITS).alias("bit")
+    bitmaps = hits.select(which, bit).groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    read = texts.select("text", which, bit).join(F.broadcast(bitmaps), "map").where(_one_bit(F.col("bits"), F.col("bit")) == 1)
+    read = read.select(same_text(F.col("text")).alias("text"))
     ends = read.groupBy(digest(F.col("text")).alias("digest")).agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
     return ends.where("least <> greatest").select("digest")
 
@@ -119,7 +119,7 @@ def exact_copies(spark: SparkSession, source: str, state: str, key: str = "doc_i
     rows = spark.read.parquet(f"{state}/rows")
     changes = spark.read.schema(_class_schema(rows)).parquet(f"{state}/classes")
     classes = changes.groupBy("digest").agg(F.max("keep").alias("keep"), F.max("size").alias("size"))  # both only grow
-    found = stored(rows.join(classes, "digest"), "copies")
+    found = stored(rows.join(stored(classes, "text-classes"), "digest"), "copies")  # stored, so that the join can split a large group
     texts = spark.read.parquet(source).select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), _place())
     mixed = stored(_different(texts, found.where("size > 1").select("place"), digest), "shared-digests")
     if not mixed.isEmpty():
