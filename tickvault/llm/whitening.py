@@ -34,10 +34,12 @@ def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[int, tuple[int, np.ndarray]] = {}
     for batch in batches:
         for size in pc.unique(pc.list_value_length(batch.column(0)).drop_null()).to_pylist():
+            if not size:
+                continue
             _, units = _vectors(batch.column(0), size)
             n, total = found.get(size, (0, np.zeros(size, np.int64)))
             found[size] = n + len(units), total + units.sum(axis=0)
-    found = {size: x for size, x in found.items() if size and x[0]}
+    found = {size: x for size, x in found.items() if x[0]}
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(found), pa.int32()), pa.array([n for n, _ in found.values()], pa.int64()),
          pa.array([x.tolist() for _, x in found.values()], pa.list_(pa.int64()))], ["size", "n", "total"])
@@ -99,7 +101,7 @@ def _spread(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     """Products of whitened entries and of a constant one, so that the sums come along."""
     out = np.zeros((size + 1, size + 1))
     for batch in batches:
-        white = batch.column(0).flatten().to_numpy().reshape(-1, size)
+        white = batch.column(0).flatten().to_numpy().reshape(len(batch.column(0)), size)
         white = np.hstack([white, np.ones((len(white), 1))])
         out += white.T @ white
     yield _one(out)
