@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 from pathlib import Path
+from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,25 @@ def test_long_comments_stay_out(tag):
     assert "try it" not in main_text(f"<body>{page}<section class=comments>{comments}</section></body>")
 
 
+@pytest.mark.parametrize("raw", ["<script>for(i=0;i<n;i++)f(i)</script>", "<script>a = '<!--'</script>", "<style>a<b{}</style>", "<SCRIPT>if (a<b) c(\"'\")</Script >"])
+def test_raw_content_ends_at_its_own_end_tag(raw):
+    text = "Flour, water and salt; it rises, then bakes. It keeps for days, if wrapped."
+    assert main_text(f"<title>1 < 2</title><article><p>{text}</p>{raw}<p>{text}</p></article>") == f"{text}\n{text}"
+
+
+def test_text_named_like_furniture_and_cells_with_links_stay():
+    text = "Flour, water and salt; it rises, then bakes. It keeps for days, if wrapped."
+    named = "<p id='share-price'>It costs 9, today.</p><p class=legal>By law, it is bread.</p><table><tr><td><a href=x>Rye</a></td><td>5</td></tr></table>"
+    assert main_text(f"<article><p>{text}</p>{named}</article>") == f"{text}\nIt costs 9, today.\nBy law, it is bread.\nRye\n5"
+
+
+@pytest.mark.parametrize("piece", ["<div>x, y.", "<nav>x", "<p>x</q>", "<b>x", "<div class=menu>x, y.", "<form>x, y."])
+def test_very_many_unclosed_tags(piece):
+    began = process_time()
+    main_text(piece * 100_000)
+    assert process_time() - began < 20
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<!--", "<script>x", "<nav>a</nav>", "</p></div>"])
 def test_pages_without_an_article(html):
     assert main_text(html) == ""

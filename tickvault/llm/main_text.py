@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 from html import unescape
-from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,104 +36,167 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？；：¿¡]")
 
 
+#: Their names say what the text is about, not what part of the page it is.
+TEXT = HEADINGS | {"p", "pre", "blockquote", "td", "th", "dt", "dd"}
+
+
 @dataclass
 class Block:
-    """One run of text between block elements: its tag path, text, and the share of it inside links.
+    """One run of text between block elements, and the share of it inside links.
 
-    Elements are named by where they start in the page: those around the block that look like page
-    furniture, each with its tag, and the innermost article or main element.
+    ``path`` and ``furniture`` are nodes of the page's trees: its tag path, and the innermost element around
+    it that looks like page furniture (0: none). ``article`` is the innermost article or main element, by where it starts.
     """
 
-    path: tuple[str, ...]
+    path: int
     text: str
     linked: float
-    furniture: tuple[tuple[int, str], ...]
+    furniture: int
     article: int | None
     aside: bool = False
 
 
-def blocks(html: str) -> Iterator[Block]:
-    """Blocks of a page in order. Unclosed and stray tags are taken as browsers do, more or less."""
-    stack: list[tuple[str, str, tuple[tuple[int, str], ...], int | None]] = []  # tag, path step, furniture and article around
+@dataclass
+class Page:
+    """The blocks of a page in order. Both trees name each node's parent, which always comes before it."""
+
+    blocks: list[Block]
+    parents: list[int]  # of tag paths; equal paths are one node
+    tags: list[str]  # the last tag of each path
+    around: list[int]  # of elements that look like furniture
+    elements: list[tuple[int, str]]  # where each of them starts, and its tag
+
+
+class Open(NamedTuple):
+    """An open element and what holds for all text inside it."""
+
+    tag: str
+    path: int
+    furniture: int
+    article: int | None
+    link: bool
+    paragraph: int | None  # place of the outermost open paragraph or heading
+
+
+def parse(html: str) -> Page:
+    """Read a page in one pass. Unclosed and stray tags are taken as browsers do, more or less.
+
+    Script, style and other raw content ends at its own end tag only, whatever stands in it.
+    """
+    page = Page([], [0], [""], [0], [(0, "")])
+    steps: dict[tuple[int, str], int] = {}
+    stack, opened = [Open("", 0, 0, None, False, None)], Counter()
     pieces: list[tuple[str, bool]] = []
-    raw = ""
 
-    def flush() -> Iterator[Block]:
+    def flush() -> None:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
             links = sum(len(t.strip()) for t, in_link in pieces if in_link)
-            steps = tuple(step for tag, step, *_ in stack if tag not in INLINE)
-            yield Block(steps, text, min(1.0, links / len(text)), *(stack[-1][2:] if stack else ((), None)))
+            page.blocks.append(Block(stack[-1].path, text, min(1.0, links / len(text)), stack[-1].furniture, stack[-1].article))
         pieces.clear()
 
-    for token in TOKEN.finditer(html):
+    def close(first: int) -> None:
+        opened.subtract(x.tag for x in stack[first:])
+        del stack[first:]
+
+    at = 0
+    while token := TOKEN.match(html, at):
+        at = token.end()
         closing, tag, attributes = token.groups()
         tag = (tag or "").lower()
-        if raw:
-            if not (closing and tag == raw):
-                continue
-            raw = ""
         if not tag:
             if not token[0].startswith(("<!", "<?")):
-                pieces.append((unescape(token[0]), any(t == "a" for t, *_ in stack)))
+                pieces.append((unescape(token[0]), stack[-1].link))
             continue
         if tag == "br":
             pieces.append((" ", False))
         if tag not in INLINE:
-            yield from flush()
+            flush()
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag not in VOID:
             if tag not in INLINE:  # a new block ends an open paragraph and the line's elements with it
-                at = next((i for i, (t, *_) in enumerate(stack) if t in ("p", *HEADINGS)), None)
-                del stack[len(stack) if at is None else at:]
-                if tag in ("li", "tr", "td", "th", "dd", "dt", "option") and stack and stack[-1][0] == tag:
-                    stack.pop()
+                if stack[-1].paragraph is not None:
+                    close(stack[-1].paragraph)
+                if tag in ("li", "tr", "td", "th", "dd", "dt", "option") and stack[-1].tag == tag:
+                    close(len(stack) - 1)
+            outer = stack[-1]
             names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-            named = bool(names and FURNITURE.search(names))
-            furniture, article = stack[-1][2:] if stack else ((), None)
-            if tag in HEADINGS and stack and stack[-1][0] == "header" and any(t in ("article", "main") for t, *_ in stack):
-                furniture = furniture[:-1]  # an article's own title
+            named = bool(names and tag not in TEXT and FURNITURE.search(names))
+            furniture, article, path = outer.furniture, outer.article, outer.path
+            if tag in HEADINGS and outer.tag == "header" and (opened["article"] > 0 or opened["main"] > 0):
+                furniture = page.around[furniture]  # an article's own title
             elif tag in ASIDE or named and tag not in ("html", "body", "article", "main"):
-                furniture += (token.start(), tag),
+                page.around.append(furniture)
+                page.elements.append((token.start(), tag))
+                furniture = len(page.around) - 1
             if tag in ("article", "main"):
                 article = None if named else token.start()  # a reader's comment may be an article element too
-            stack.append((tag, f"{tag}.{names}" if names else tag, furniture, article))
+            if tag not in INLINE:
+                path = steps.setdefault((path, f"{tag}.{names}" if names else tag), len(page.parents))
+                if path == len(page.parents):
+                    page.parents.append(outer.path)
+                    page.tags.append(tag)
+            starts = len(stack) if outer.paragraph is None and (tag == "p" or tag in HEADINGS) else outer.paragraph
+            stack.append(Open(tag, path, furniture, article, outer.link or tag == "a", starts))
+            opened[tag] += 1
             if tag in RAW:
-                raw = tag
-    yield from flush()
+                end = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)", re.I).search(html, at)
+                at = end.start() if end else len(html)
+    flush()
+    return page
+
 
+def _below(parents: list[int], chosen: Container[int]) -> list[bool]:
+    """Which nodes of a tree are chosen or lie below a chosen one."""
+    inside = [0 in chosen]
+    for node in range(1, len(parents)):
+        inside.append(node in chosen or inside[parents[node]])
+    return inside
 
-def set_furniture_aside(page: list[Block]) -> None:
+
+def _sums(parents: list[int], own: Mapping[int, float]) -> list[float]:
+    """What each node of a tree and all below it hold."""
+    held = [own.get(node, 0) for node in range(len(parents))]
+    for node in range(len(parents) - 1, 0, -1):
+        held[parents[node]] += held[node]
+    return held
+
+
+def set_furniture_aside(page: Page) -> None:
     """Mark the blocks inside page furniture, but not for the sake of elements that wrap the page's content.
 
     What looks like furniture is a wrapper if it holds the article or main element with the most text, and that
     is more than all text outside furniture. On pages without such an element it is one if it holds most
     of the unlinked text and hardly any is left outside furniture.
     """
-    sizes = [len(b.text) * (1 - b.linked) for b in page]
-    free, articles, held = 0.0, defaultdict(float), defaultdict(float)
-    for b, size in zip(page, sizes):
-        free += 0 if b.furniture else size
+    sizes = [len(b.text) * (1 - b.linked) for b in page.blocks]
+    articles, own = defaultdict(float), defaultdict(float)
+    for b, size in zip(page.blocks, sizes):
+        own[b.furniture] += size
         if b.article is not None:
             articles[b.article] += size
-        for element in b.furniture:
-            held[element] += size
-    wrappers = set()
+    free, wrappers = own[0], set()
     if articles:
         largest = max(articles, key=articles.get)
         if articles[largest] > free:
-            wrappers = {e for b in page if b.article == largest for e in b.furniture if e[0] < largest}
+            node = next(b.furniture for b in page.blocks if b.article == largest)
+            while node:  # all that is open around the article
+                if page.elements[node][0] < largest:
+                    wrappers.add(node)
+                node = page.around[node]
     else:
-        for element in sorted(e for e, size in held.items() if 2 * size > sum(sizes) and (e[1] == "form" or e[1] not in ASIDE)):
-            if free >= LEAST_FREE * sum(sizes):
-                break
-            wrappers.add(element)  # from the outermost inwards
-            free = sum(size for b, size in zip(page, sizes) if wrappers.issuperset(b.furniture))
-    for b in page:
-        b.aside = not wrappers.issuperset(b.furniture)
+        held, total = _sums(page.around, own), sum(sizes)
+        for node, (_, tag) in enumerate(page.elements):
+            if node and 2 * held[node] > total and (tag == "form" or tag not in ASIDE):
+                if free >= LEAST_FREE * total:
+                    break
+                wrappers.add(node)  # from the outermost inwards
+                free += own[node] if page.around[node] in wrappers or not page.around[node] else 0
+    aside = _below(page.around, set(range(1, len(page.around))) - wrappers)
+    for b in page.blocks:
+        b.aside = aside[b.furniture]
 
 
 def path_scores(page: list[Block]) -> np.ndarray:
@@ -162,24 +225,31 @@ def main_text(html: str | None, threshold: float = 0.25) -> str:
     unless they are furniture or mostly links: lists, tables and headings of the article. Without such an
     element, the innermost one around all content takes its place, so titles and sections stay together.
     """
-    page = list(blocks(html or ""))
-    set_furniture_aside(page)
+    tree = parse(html or "")
+    set_furniture_aside(tree)
+    page = tree.blocks
     score = path_scores(page) if page else np.zeros(0)
     if not score.any():
         return ""
-    best: dict[tuple[str, ...], float] = defaultdict(float)
+    best: dict[int, float] = defaultdict(float)
     for b, s in zip(page, score):
         best[b.path] = max(best[b.path], s)
     least = threshold * float(np.sqrt(np.mean(np.square(score[score > 0]))))
     content = {path for path, s in best.items() if s >= least}
-    held: dict[tuple[str, ...], int] = defaultdict(int)
+    held: dict[int, int] = defaultdict(int)
     for b in page:
         if b.path in content and not b.aside:
-            held[b.path[:-1]] += len(b.text)
-    home = max(held, key=held.get)
-    marked = next((i + 1 for i, step in enumerate(home) if step.split(".")[0] in ("article", "main")), None)
-    home = home[:marked] if marked else commonprefix(list(held))
-    return "\n".join(b.text for b in page if not b.aside and b.path[:len(home)] == home and (b.path in content or b.linked < 0.5))
+            held[tree.parents[b.path]] += len(b.text)
+    home, node = 0, max(held, key=held.get)
+    while node:
+        home = node if tree.tags[node] in ("article", "main") else home  # the outermost one, if they are nested
+        node = tree.parents[node]
+    if not home:
+        everything = _sums(tree.parents, held)
+        home = max(node for node, n in enumerate(everything) if n == everything[0])
+    inside = _below(tree.parents, {home})
+    return "\n".join(b.text for b in page if not b.aside and inside[b.path] and (
+        b.path in content or b.linked < 0.5 or tree.tags[b.path] in ("td", "th")))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
