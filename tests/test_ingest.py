@@ -7,6 +7,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault.operators import ingest
 from tickvault.plans import warehouse
@@ -170,12 +171,22 @@ def test_landing_is_idempotent_and_rejects_unusable_documents(spark, odd, scratc
     assert spark.read.text(zone).count() == n_text
     one = landed.where("year IS NOT NULL").first()
     assert len(one.month) == 2 and len(one.day) == 2
-    texts = {r.value for r in spark.read.text(zone).collect()}
+    texts = {r.payload for r in raw_zone.read_raw_zone(spark, zone).collect()}
     originals = {r.payload.replace("\r\n", " ").replace("\n", " ").replace("\r", " ")
                  for r in raw.join(landed.select("object_name"), "object_name").collect()}
     assert {re.sub(" +", " ", t) for t in texts} == {re.sub(" +", " ", t) for t in originals}
 
 
+def test_landing_goes_on_after_a_stop_halfway(spark, odd, scratch):
+    raw = spark.read.parquet(f"{odd}/raw_payloads.parquet")
+    landed, _ = warehouse.land_payloads(raw.where(F.crc32("object_name") % 2 == 0), f"{scratch}/raw")
+    part = landed.count()
+    again, _ = warehouse.land_payloads(raw, f"{scratch}/raw")
+    assert 0 < part < again.count() == again.select("object_name").distinct().count()
+    back = raw_zone.read_raw_zone(spark, f"{scratch}/raw").join(raw.select("object_name", F.col("received_at").alias("r")), "object_name")
+    assert back.where("received_at <=> r").count() == again.count()
+
+
 def test_rerunning_ingest_replaces_rows(spark, odd, scratch):
     raw = spark.read.parquet(f"{odd}/raw_payloads.parquet")
     now = dt.datetime(2026, 2, 1)

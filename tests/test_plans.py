@@ -49,7 +49,7 @@ def test_multiline_documents_and_publishing(spark, scratch):
     for i, d in enumerate(docs):
         with open(f"{scratch}/docs/d{i}.json", "w") as fh:
             fh.write(json.dumps(d, indent=2))
-    got = raw.scan_raw(spark, f"{scratch}/docs", multiline=True)
+    got = raw.scan_documents(spark, f"{scratch}/docs")
     assert got.count() == 2
     from tickvault.operators import ingest
     checked = ingest.validate_raw_payloads(got).collect()

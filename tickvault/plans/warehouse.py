@@ -66,14 +66,9 @@ def store_fact(spark: SparkSession, source_path: str, path: str) -> None:
 def stored_high_water_mark(spark: SparkSession, path: str) -> dt.datetime | None:
     """Newest ``event_time`` of the stored fact, read from its newest ``date_key`` partition only
     (the key is the event's date, so the newest tick lives there)."""
-    folders = lake.current_partitions(spark, path)
-    if not folders:
-        return None
-    newest = max(folders, key=lambda f: f.rsplit("date_key=", 1)[1])
-    schema = ", ".join(f"{n} {t}" for n, t in facts.FACT_SCHEMA)
-    part = spark.read.option("basePath", f"{path.rstrip('/')}/{lake.DATA}").schema(
-        schema + ", run string").parquet(newest)
-    return facts.high_water_mark(part)
+    fact = read_fact(spark, path)
+    newest = fact.agg(F.max("date_key")).first()[0]
+    return None if newest is None else facts.high_water_mark(fact.where(F.col("date_key") == newest))
 
 
 def merge_fact(fresh: DataFrame, path: str) -> None:
@@ -108,7 +103,7 @@ def warehouse_build(
         raise SourceTestFailure(", ".join(f"{r.column_name}: {r.failures}" for r in failed))
 
     def rebuild(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(lake.write_version(df, f"{root}/{name}"))
+        return lake.rebuilt(df, f"{root}/{name}")
 
     staged = rebuild(staging.staged_prices(silver), "staged_prices")
     latest_meta = dimensions.latest_asset_metadata(silver)

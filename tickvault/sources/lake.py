@@ -1,17 +1,9 @@
-"""Tables on plain Parquet that are only ever added to, never overwritten in place.
+"""The warehouse's own tables: Spark's partitioned Parquet, one folder per full build.
 
-Every write goes into a new ``run=<id>`` folder and is published by what it leaves behind:
-
-* A *rebuilt* table (``write_version``) is a complete copy per run; readers take the newest run
-  folder that Spark committed (``_SUCCESS``).
-* A *partitioned* table updated by key (``merge_partitions``) writes only the partitions a batch
-  touches into a new data folder, then a new manifest listing, for every partition, the folder
-  that now holds it. Readers read the newest committed manifest, so a run becomes visible at
-  once when its manifest lands, and untouched partitions are never copied.
-
-Older versions stay where they are; retention is left to whoever operates the lake. The rows
-to write are materialised in the checkpoint folder first, so a table can be updated from
-itself. One writer per table at a time is assumed; every update is idempotent on rerun.
+A full build writes a new ``run=<id>`` folder and leaves the older ones alone; readers take the newest one
+that Spark committed. An update by key goes into the newest folder: Spark replaces the partitions that the
+batch touches (dynamic partition overwrite) and no other. One writer per table at a time is assumed. What
+is written has been materialised before, and an update that was cut short can be repeated.
 """
 
 from __future__ import annotations
@@ -19,18 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.session import cut_lineage
 
-DATA = "_data"
-MANIFEST = "_manifest"
-
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
@@ -47,43 +36,48 @@ def new_run_id() -> str:
     return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
 
 
-def committed_runs(spark: SparkSession, root: str) -> list[str]:
-    """``run=`` folders under ``root`` that a Spark job committed, oldest first."""
+def latest_version_path(spark: SparkSession, root: str, name: str | None = None) -> str | None:
+    """Folder of the newest committed build of a table, or None."""
+    root = f"{root.rstrip('/')}/{name}" if name else root.rstrip("/")
     if not path_exists(spark, root):
-        return []
+        return None
     jpath, fs = _fs(spark, root)
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("run=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(f"{root.rstrip('/')}/{name}")
-    return sorted(out)
-
-
-def latest_version_path(spark: SparkSession, root: str, name: str | None = None) -> str | None:
-    """Folder of the newest committed version of a rebuilt table, or None."""
-    runs = committed_runs(spark, f"{root.rstrip('/')}/{name}" if name else root)
-    return runs[-1] if runs else None
+    runs = sorted((s.getPath().getName() for s in fs.listStatus(jpath) if s.getPath().getName().startswith("run=")), reverse=True)
+    return next((f"{root}/{run}" for run in runs if path_exists(spark, f"{root}/{run}/_SUCCESS")), None)
 
 
 def write_version(df: DataFrame, root: str, parts: list[str] | None = None, compression: str = "zstd") -> str:
-    """Write a complete new version of a rebuilt table under ``root``; returns its folder."""
+    """Write a complete new build of a table under ``root``; returns its folder."""
     path = f"{root.rstrip('/')}/run={new_run_id()}"
-    w = df.write.mode("errorifexists").option("compression", compression)
-    if parts:
-        w = w.partitionBy(*parts)
-    w.parquet(path)
+    _writer(df, parts, compression).mode("errorifexists").parquet(path)
     return path
 
 
+def _writer(df: DataFrame, parts: list[str] | None, compression: str):
+    """Rows of a partition meet in a few tasks, those of a large one in more, so files stay few."""
+    if not parts:
+        return df.write.option("compression", compression)
+    return df.hint("rebalance", *[F.col(p) for p in parts]).write.option("compression", compression).partitionBy(*parts)
+
+
 def read_version(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version of a rebuilt table, or None."""
+    """The newest committed build of a table, or None."""
     path = latest_version_path(spark, root)
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:  # built from no rows, so without a file to take the schema from
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def rebuilt(df: DataFrame, root: str, parts: list[str] | None = None) -> DataFrame:
+    """A table written anew and read back, with the columns and types it was written with."""
+    path = write_version(df, root, parts)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def touched_partitions(batch: DataFrame, parts: list[str]) -> list[tuple]:
@@ -101,94 +95,32 @@ def partition_filter(parts: list[str], values: list[tuple]) -> Column:
     return folder.isin(["/".join(null if x is None else str(x) for x in v) for v in values])
 
 
-def current_partitions(spark: SparkSession, root: str) -> list[str]:
-    """Folders holding the partitions of a merged table, from its newest committed manifest."""
-    runs = committed_runs(spark, f"{root.rstrip('/')}/{MANIFEST}")
-    if not runs:
-        return []
-    return [r.value for r in spark.read.text(runs[-1]).collect()]
-
-
-def partition_dir(spark: SparkSession, parts: list[str], values: tuple) -> str:
-    """The relative folder (``a=1/b=x``) Spark writes for partition ``values``, escaped alike."""
-    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-
-    def text(x):
-        return "__HIVE_DEFAULT_PARTITION__" if x is None else utils.escapePathName(str(x))
-    return "/".join(f"{utils.escapePathName(p)}={text(x)}" for p, x in zip(parts, values))
-
-
-def _relative(folder: str) -> str:
-    return folder.rsplit("/run=", 1)[1].split("/", 1)[1]
-
-
 def read_partitioned(spark: SparkSession, root: str, schema: str | None = None,
                      parts: list[str] | None = None, only: list[tuple] | None = None) -> DataFrame | None:
-    """A merged table as one DataFrame, partition columns recovered from the folder names, or
-    None before its first write (or when none of ``only`` exists).
-
-    With ``parts`` and ``only`` (partition values), just those partitions' folders are listed and
-    read, so a run touching a few days never lists the whole history.
-    """
-    folders = current_partitions(spark, root)
-    if only is not None and parts:
-        wanted = {partition_dir(spark, parts, v) for v in only}
-        folders = [f for f in folders if _relative(f) in wanted]
-    if not folders:
-        return None
-    reader = spark.read.option("basePath", f"{root.rstrip('/')}/{DATA}")
-    if schema:
-        reader = reader.schema(schema + ", run string")
-    return reader.parquet(*folders).drop("run")
+    """A partitioned table, or only those of its partitions whose values are listed; None before its first write."""
+    df = read_version(spark, root, schema)
+    return df if df is None or only is None else df.where(partition_filter(parts, only))
 
 
 def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[str],
                      replace_all: bool = False, compression: str = "zstd") -> None:
-    """Upsert ``batch`` into the merged table at ``root``, partitioned by ``parts``.
+    """Upsert ``batch`` into the table at ``root``, partitioned by ``parts``.
 
-    In each partition the batch touches, stored rows whose ``key`` appears in the batch are
-    replaced and the others kept; the new contents of just those partitions go to a new data
-    folder, and a new manifest points every partition at its current folder. With
-    ``replace_all`` the table becomes exactly ``batch``. A rerun with the same batch leaves the
-    table's contents as they were.
+    In each partition the batch touches, stored rows whose ``key`` appears in the batch are replaced and the
+    others kept; no other partition is written. Stored rows take the batch's columns: one that they lack is null,
+    one that the batch lacks goes. With ``replace_all`` the table is built anew from the batch. A rerun with
+    the same batch leaves the table's contents as they were.
     """
     spark = batch.sparkSession
-    root = root.rstrip("/")
-    before = [] if replace_all else current_partitions(spark, root)
-    run = new_run_id()
-    data = f"{root}/{DATA}/run={run}"
-    stored = None
-    if before:
-        batch = cut_lineage(batch)
-        stored = read_partitioned(spark, root, parts=parts, only=touched_partitions(batch, parts))
-    if stored is not None:
-        stored = stored.join(batch.select(*key).distinct(), key, "left_anti")
-        rows = cut_lineage(batch.unionByName(stored.select(*batch.columns)))
-    else:
-        rows = batch  # nothing stored to carry over: write the batch as it comes
-    # a partition's rows meet in a few tasks, large partitions in more, so files stay few
-    (rows.hint("rebalance", *[F.col(p) for p in parts]).write.mode("errorifexists").option("compression", compression)
-     .partitionBy(*parts).parquet(data))
-    fresh = {d: f"{data}/{d}" for d in _written_partitions(spark, data, len(parts))}
-    kept = {_relative(f): f for f in before}
-    kept.update(fresh)
-    listing = spark.createDataFrame([(f,) for f in sorted(kept.values())], "value string")
-    listing.coalesce(1).write.mode("errorifexists").text(f"{root}/{MANIFEST}/run={run}")
-
-
-def _written_partitions(spark: SparkSession, data: str, depth: int) -> list[str]:
-    """Relative partition folders (``a=1/b=2``) a committed write left under ``data``."""
-    jpath, fs = _fs(spark, data)
-    level = [("", jpath)]
-    for _ in range(depth):
-        nxt = []
-        for rel, p in level:
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
-                    nxt.append((f"{rel}/{name}" if rel else name, st.getPath()))
-        level = nxt
-    return [rel for rel, _ in level]
+    current = None if replace_all else latest_version_path(spark, root)
+    if current is None:
+        write_version(batch, root, parts, compression)
+        return
+    batch = cut_lineage(batch)
+    stored = spark.read.schema(batch.schema).parquet(current).where(partition_filter(parts, touched_partitions(batch, parts)))
+    kept = stored.join(batch.select(*key).distinct(), key, "left_anti").select(*batch.columns)
+    rows = cut_lineage(batch.unionByName(kept))  # nothing may still be read from the folders about to be replaced
+    _writer(rows, parts, compression).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
 
 
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
@@ -204,6 +136,6 @@ def publish(df: DataFrame, name: str, kind: str = "view", path: str | None = Non
         return df
     if kind != "table" or path is None:
         raise ValueError("kind is 'view', or 'table' with a path")
-    written = df.sparkSession.read.parquet(write_version(df, path, parts))
+    written = rebuilt(df, path, parts)
     written.createOrReplaceTempView(name)
     return written

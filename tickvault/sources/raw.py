@@ -1,12 +1,13 @@
-"""The raw zone: landed payloads kept unchanged as text under ``year=/month=/day=`` folders.
+"""The raw zone: landed documents kept as text under ``year=/month=/day=`` folders of their own UTC date.
 
-The folder is the payload's own UTC date. A small manifest of landed object names sits beside
-the text, so landing the same rows again writes nothing.
+A record holds the object's name, its arrival in microseconds and the document, with tabs between them. Name
+and text thus land in one write, and the zone itself tells what has landed: landing rows again, or once more
+after a stop halfway, adds only what is missing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions import partition_texts
@@ -14,8 +15,8 @@ from tickvault.operators.ingest import parse_payloads
 from tickvault.session import cut_lineage
 from tickvault.sources.lake import partition_filter, path_exists, touched_partitions
 
-MANIFEST = "_landed"
-MANIFEST_SCHEMA = "object_name string, event_time timestamp, year string, month string, day string"
+PARTS = ["year", "month", "day"]
+RECORDS = "value string, year string, month string, day string"
 
 
 def landing_plan(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,7 +24,7 @@ def landing_plan(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_payloads(raw)
     y, m, d = partition_texts("event_time")
     landed = parsed.where(F.col("event_time").isNotNull()).select(
-        "object_name", "payload", "event_time", y.alias("year"), m.alias("month"), d.alias("day"))
+        "object_name", "payload", "received_at", y.alias("year"), m.alias("month"), d.alias("day"))
     rejected = parsed.where(F.col("event_time").isNull()).select("object_name")
     return landed, rejected
 
@@ -31,51 +32,40 @@ def landing_plan(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_raw(raw: DataFrame, zone: str) -> DataFrame:
     """Land ``raw`` rows into the raw zone at ``zone``; returns the rejected object names.
 
-    Line breaks become spaces so each document stays one text record. Only object names not yet
-    in the manifest are written, text first and manifest second.
+    Line breaks become spaces so that each document stays one record. Only the days being landed are read to
+    see which objects are there already.
     """
     spark = raw.sparkSession
     landed, rejected = landing_plan(raw)
-    manifest_path = f"{zone.rstrip('/')}/{MANIFEST}"
-    parts = ["year", "month", "day"]
-    landed = cut_lineage(landed)
-    if path_exists(spark, manifest_path):
-        # only the manifest folders of the days being landed are read
-        days = touched_partitions(landed, parts)
-        seen = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(partition_filter(parts, days))
-        landed = cut_lineage(landed.join(seen.select("object_name"), "object_name", "left_anti"))
-    (landed.select(F.regexp_replace("payload", r"[\r\n]+", " ").alias("value"), *parts)
-     .write.mode("append").partitionBy(*parts).text(zone))
-    landed.drop("payload").write.mode("append").partitionBy(*parts).parquet(manifest_path)
+    if path_exists(spark, zone):
+        landed = cut_lineage(landed)
+        there = read_raw_zone(spark, zone).where(partition_filter(PARTS, touched_partitions(landed, PARTS)))
+        landed = landed.join(there.select("object_name"), "object_name", "left_anti")
+    record = F.concat_ws("\t", "object_name", F.coalesce(F.unix_micros("received_at").cast("string"), F.lit("")),
+                         F.regexp_replace("payload", r"[\r\n]+", " "))
+    (landed.select(record.alias("value"), *PARTS).hint("rebalance", *[F.col(p) for p in PARTS])
+     .write.mode("append").partitionBy(*PARTS).text(zone))
     return rejected
 
 
-def landed_rows(spark, zone: str) -> DataFrame:
-    """What the raw zone holds, by object name: ``object_name, event_time, year, month, day``."""
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{zone.rstrip('/')}/{MANIFEST}")
+def read_raw_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """The landed documents: ``object_name, payload, received_at`` and their ``year, month, day`` folder as text."""
+    fields = F.split("value", "\t", 3)
+    return spark.read.schema(RECORDS).text(zone).select(
+        fields[0].alias("object_name"), fields[2].alias("payload"),
+        F.timestamp_micros(fields[1].try_cast("long")).alias("received_at"), *PARTS)
 
 
-def scan_raw_zone(spark, zone: str) -> DataFrame:
-    """The landed documents as text with their ``year, month, day`` folders."""
-    return spark.read.text(zone)
+def landed_rows(spark: SparkSession, zone: str) -> DataFrame:
+    """What the raw zone holds, by object name: ``object_name, event_time, year, month, day``."""
+    return parse_payloads(read_raw_zone(spark, zone)).select("object_name", "event_time", *PARTS)
 
 
-def scan_raw(spark, path: str, multiline: bool = False) -> DataFrame:
-    """Snapshot documents stored as files under ``path`` as ``object_name, payload, received_at``.
+def scan_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot documents stored one per file, line breaks included, as ``object_name, payload, received_at``.
 
-    ``multiline=True`` reads one document per file (pretty-printed landings), named by the file;
-    otherwise each line is a document (the raw zone's one-record-per-document text), named by
-    its file and the hash of its text, so repeated lines collapse to one name. ``received_at``
-    is the file's modification time.
+    The file names the object, and its modification time counts as its arrival.
     """
-    if multiline:
-        docs = spark.read.text(path, wholetext=True)
-    else:
-        docs = spark.read.text(path)
-    docs = docs.select(
-        F.col("value").alias("payload"),
-        F.col("_metadata.file_path").alias("_file"),
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("object_name"), F.col("value").alias("payload"),
         F.col("_metadata.file_modification_time").alias("received_at"))
-    name = F.col("_file") if multiline else F.concat_ws("#", "_file", F.sha2("payload", 256))
-    out = docs.select(name.alias("object_name"), "payload", "received_at")
-    return out if multiline else out.dropDuplicates(["object_name"])
