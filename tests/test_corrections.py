@@ -79,3 +79,14 @@ def test_versions_follow_the_order_of_writing(spark, scratch):
     for n in (2, 1):
         lake.write_version(spark.range(n), f"{scratch}/t")
     assert lake.read_version(spark, f"{scratch}/t").count() == 1
+
+
+def test_replay_boundary_follows_written_ticks_only(spark):
+    history = spark.createDataFrame([("v1", "btc", "b", "b", None, T0, T0 - 99 * HOUR, None)],
+                                    "version_id string, asset_id string, symbol string, name string, explorer string, "
+                                    "updated_at timestamp, valid_from timestamp, valid_to timestamp")
+    newest = T0 + 60 * HOUR  # this key goes to a spelling without an open version, so the fact's newest tick stays at T0
+    silver = _silver(spark, [("btc", 1.0, T0), ("btc", 2.0, newest), ("BTC", 3.0, newest + dt.timedelta(milliseconds=9))], newest + HOUR)
+    late = _silver(spark, [("btc", 4.0, T0 - 24 * HOUR)], newest + 3 * HOUR)
+    got = intraday_incremental_replay(silver.unionByName(late), history).collect()
+    assert sorted(float(r.price_usd) for r in got) == [1.0, 4.0]

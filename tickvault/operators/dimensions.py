@@ -29,12 +29,17 @@ def _metadata_order() -> list[Column]:
             + asc_key("symbol") + asc_key("name") + asc_key("explorer"))
 
 
+def latest_metadata_rows(silver: DataFrame) -> DataFrame:
+    """The silver row that each asset's newest metadata comes from: all that later runs need of older ones."""
+    keys = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(_metadata_order())])
+    kept = ["event_time", "processed_at", *TRACKED]
+    best = valid_ticks(silver).groupBy("asset_id").agg(F.min(F.struct(keys.alias("_o"), *kept)).alias("_b"))
+    return best.select("asset_id", *[f"_b.{c}" for c in kept])
+
+
 def latest_asset_metadata(silver: DataFrame) -> DataFrame:
     """Newest ``symbol, name, explorer`` of every asset id in silver, ``updated_at`` its processing time."""
-    keys = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(_metadata_order())])
-    best = valid_ticks(silver).groupBy("asset_id").agg(
-        F.min(F.struct(keys.alias("_o"), *TRACKED, F.col("processed_at").alias("updated_at"))).alias("_b"))
-    return best.select("asset_id", "_b.symbol", "_b.name", "_b.explorer", "_b.updated_at")
+    return latest_metadata_rows(silver).select("asset_id", *TRACKED, F.col("processed_at").alias("updated_at"))
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -46,6 +51,18 @@ def open_versions(history: DataFrame) -> DataFrame:
                        "_b.updated_at", "_b.valid_from")
 
 
+def version_at(rows: DataFrame, history: DataFrame, at: str, key: str) -> DataFrame:
+    """``rows`` with ``asset_sk``, the version that was open at the time in column ``at``; rows without one go.
+
+    Of several, the one with the newest ``valid_from`` counts, then the greatest id. ``key`` names each row.
+    """
+    bounds = history.select("asset_id", "version_id", "valid_from", "valid_to")
+    open_then = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(at)))
+    best = rows.select(key, "asset_id", at).join(bounds, "asset_id").where(open_then).groupBy(key).agg(
+        F.max(F.struct("valid_from", "version_id")).alias("_v"))
+    return rows.join(best.select(key, F.col("_v.version_id").alias("asset_sk")), key)
+
+
 def _differs(a: str, b: str) -> Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
@@ -89,7 +106,7 @@ def asset_history_step(history: DataFrame, latest: DataFrame, now: dt.datetime)
     return kept.unionByName(opened)
 
 
-def asset_history_replay(history: DataFrame, silver: DataFrame) -> DataFrame:
+def asset_history_replay(history: DataFrame, silver: DataFrame, visible: Column | None = None) -> DataFrame:
     """The history hourly steps would have produced over the whole silver table, in one plan.
 
     Runs fall on every whole UTC hour from the first after the oldest processing time to the first
@@ -98,10 +115,12 @@ def asset_history_replay(history: DataFrame, silver: DataFrame) -> DataFrame:
     version opens at a run exactly when that newest metadata differs from the previous run's (or,
     at an asset's first run, from its open version), and each version closes when the next opens.
     All windows run over one row per asset and run, which stays small and spreads over assets.
+    ``visible`` names another run (epoch seconds) from which each row takes part.
     """
     hour = 3600
-    visible = valid_ticks(silver).withColumn(
-        "_run", F.timestamp_seconds((F.floor(F.unix_seconds("processed_at") / hour) + 1) * hour))
+    if visible is None:
+        visible = (F.floor(F.unix_seconds("processed_at") / hour) + 1) * hour
+    visible = valid_ticks(silver).withColumn("_run", F.timestamp_seconds(visible))
     keys = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(_metadata_order())])
     per_run = visible.groupBy("asset_id", "_run").agg(
         F.min(F.struct(keys.alias("_o"), *TRACKED, F.col("processed_at").alias("updated_at"))).alias("_b"))

@@ -136,14 +136,16 @@ def _number(text: Column) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
-def silver_rows(checked: DataFrame, now: dt.datetime) -> DataFrame:
-    """Silver rows of the valid, first copies among ``checked`` documents; ``processed_at`` = ``now``.
+def silver_rows(checked: DataFrame, now: dt.datetime | Column) -> DataFrame:
+    """Silver rows of the valid, first copies among ``checked`` documents; ``processed_at`` = ``now``,
+    a time or a column of the documents.
 
     One row per element of ``data``; an empty array gives none.
     """
     keep = checked.where(F.col("valid") & F.col("repeat_of").isNull())
     elements = keep.select(
         F.col("object_name").alias("snapshot_id"), "event_time",
+        (now if isinstance(now, Column) else F.lit(now)).cast("timestamp").alias("processed_at"),
         F.explode(F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")).alias("_e"))
 
     def field(name: str) -> Column:
@@ -154,7 +156,7 @@ def silver_rows(checked: DataFrame, now: dt.datetime) -> DataFrame:
     cols += [field("rank").try_cast("int").alias("rank")]
     cols += [_number(field(src)).alias(dst) for dst, src in NUMBER_FIELDS.items()]
     cols += [field("explorer").alias("explorer"), F.col("event_time"),
-             F.lit(now).cast("timestamp").alias("processed_at")]
+             F.col("processed_at")]
     rows = elements.select(*cols)
     sid = F.col("snapshot_id")
     return rows.select(
@@ -166,7 +168,7 @@ def silver_rows(checked: DataFrame, now: dt.datetime) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
-def ingest_snapshots(raw: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
+def ingest_snapshots(raw: DataFrame, now: dt.datetime | Column) -> tuple[DataFrame, DataFrame]:
     """``(silver, quarantine)`` for a batch of landed documents.
 
     Repeated documents are ingested once (their first copy); invalid ones go to quarantine with

@@ -46,8 +46,8 @@ def stage_order() -> list[Column]:
     )
 
 
-def keyed_ticks(silver: DataFrame) -> DataFrame:
-    """Valid silver rows with their tick key and the sort struct that ranks rows of one key."""
+def keyed_ticks(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid silver rows with their tick key and the sort struct that ranks rows of one key (plus ``keep``)."""
     return valid_ticks(silver).select(
         tick_key("asset_id", "event_time").alias("price_sk"),
         F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(stage_order())]).alias("_order"),
@@ -56,6 +56,7 @@ def keyed_ticks(silver: DataFrame) -> DataFrame:
         "volume_usd_24h",
         "event_time",
         "processed_at",
+        *keep,
     )
 
 

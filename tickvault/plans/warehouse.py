@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickvault import config
 from tickvault.operators import dimensions, facts, ingest, quality, staging
+from tickvault.session import cut_lineage
 from tickvault.sources import lake, raw as raw_zone, silver as silver_store, tables
 
 
@@ -76,6 +77,21 @@ def merge_fact(fresh: DataFrame, path: str) -> None:
     lake.merge_partitions(fresh.select(*facts.FACT_COLUMNS), path, ["date_key"], key=["fact_sk"])
 
 
+def rebuild_small_marts(staged: DataFrame, history: DataFrame, root: str, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The asset dimension, the calendar and the latest prices, each written anew under ``root``."""
+    return (lake.rebuilt(dimensions.asset_dimension(history), f"{root}/asset_dimension"),
+            lake.rebuilt(dimensions.date_dimension(staged), f"{root}/date_dimension"),
+            lake.rebuilt(facts.latest_price_fact(staged, history, now), f"{root}/latest_price_fact"))
+
+
+def report_quality(silver: DataFrame, latest: DataFrame, calendar: DataFrame, history: DataFrame, root: str, now: dt.datetime) -> DataFrame:
+    """The data tests of the run at ``now``, kept in the report table; a rerun replaces its rows."""
+    report = lake.with_run_time(quality.quality_report(silver, latest, calendar, history, now), now)
+    report = cut_lineage(report.withColumn("run_date", F.date_format("run_time", "yyyy-MM-dd")))
+    lake.merge_partitions(report, f"{root}/quality_report", ["run_date"], key=["run_time"])
+    return report
+
+
 def warehouse_build(
     silver: DataFrame,
     history: DataFrame,
@@ -108,9 +124,7 @@ def warehouse_build(
     staged = rebuild(staging.staged_prices(silver), "staged_prices")
     latest_meta = dimensions.latest_asset_metadata(silver)
     new_history = rebuild(dimensions.asset_history_step(history, latest_meta, now), "asset_history")
-    dimension = rebuild(dimensions.asset_dimension(new_history), "asset_dimension")
-    calendar = rebuild(dimensions.date_dimension(staged), "date_dimension")
-    latest = rebuild(facts.latest_price_fact(staged, new_history, now), "latest_price_fact")
+    dimension, calendar, latest = rebuild_small_marts(staged, new_history, root, now)
 
     hwm = stored_high_water_mark(spark, fact_path)
     source = silver
@@ -123,9 +137,7 @@ def warehouse_build(
     fresh = facts.recent_facts(source, new_history, hwm)
     merge_fact(fresh, fact_path)
 
-    report = lake.with_run_time(quality.quality_report(silver, latest, calendar, new_history, now), now)
-    report = report.withColumn("run_date", F.date_format("run_time", "yyyy-MM-dd"))
-    lake.merge_partitions(report, f"{root}/quality_report", ["run_date"], key=["run_time"])  # a rerun replaces its rows
+    report = report_quality(silver, latest, calendar, new_history, root, now)
 
     counts = [
         ("staged_prices", staged),
@@ -134,8 +146,7 @@ def warehouse_build(
         ("date_dimension", calendar),
         ("latest_price_fact", latest),
         ("intraday_fact_incremental", read_fact(spark, fact_path)),
-        ("quality_report", lake.read_partitioned(spark, f"{root}/quality_report").where(
-            F.col("run_time") == F.lit(now).cast("timestamp"))),
+        ("quality_report", report),
     ]
     out = None
     for name, df in counts:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,9 +41,9 @@ def run_ingest(spark: SparkSession, source: str, silver_path: str, quarantine_pa
     return q
 
 
-def ingest_batch(batch: DataFrame, now: dt.datetime, silver_path: str, quarantine_path: str,
+def ingest_batch(batch: DataFrame, now: dt.datetime | Column, silver_path: str, quarantine_path: str,
                  seen_path: str) -> None:
-    """Ingest one batch of documents not seen before; ``processed_at`` is ``now``."""
+    """Ingest one batch of documents not seen before; ``processed_at`` is ``now``, a time or a column of the batch."""
     spark = batch.sparkSession
     # a repeat may be filed under any date, so seen hashes are kept by their first two digits
     hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
@@ -54,6 +54,5 @@ def ingest_batch(batch: DataFrame, now: dt.datetime, silver_path: str, quarantin
         hashed = cut_lineage(hashed.join(seen.select("_hash"), "_hash", "left_anti"))
     rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_part"), now)
     silver_store.write_silver(rows, silver_path)
-    silver_store.write_quarantine(bad.withColumn("quarantined_at", F.lit(now).cast("timestamp")),
-                                  quarantine_path)
+    silver_store.write_quarantine(bad.withColumn("quarantined_at", F.current_timestamp()), quarantine_path)
     hashed.select("_hash", "_part").distinct().write.mode("append").partitionBy("_part").parquet(seen_path)
