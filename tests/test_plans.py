@@ -1,11 +1,13 @@
 """Plan checks: no Python in the hot paths, every window partitioned, scans pruned."""
 
 import json
+import re
 
 import pytest
 
 from tickvault.plans import queries as Q
-from tickvault.sources import lake, raw
+from tickvault.operators import staging
+from tickvault.sources import lake, raw, tables
 
 
 def _plan(df) -> str:
@@ -13,9 +15,9 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", [
-    "staged_prices", "rolling_price_stats_24h", "rsi_24h", "forward_labels", "intraday_fact_full",
-    "current_signals_from_ticks", "market_status_by_asset", "latest_price_fact", "asset_history_replay",
-    "validate_raw_payloads", "quality_report", "signal_transitions",
+    "rolling_price_stats_24h", "rsi_24h", "forward_labels",
+    "current_signals_from_ticks", "market_status_by_asset", "asset_history_as_of", "asset_history_replay",
+    "signal_transitions",
 ])
 def test_no_python_and_no_unpartitioned_window(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
@@ -31,8 +33,15 @@ def test_indicator_windows_partition_by_asset_and_chunk(spark, sf001):
     assert "hashpartitioning(asset_id" in plan and "_chunk" in plan
 
 
+def test_no_frame_slides(spark, sf001):
+    """Frames that begin with the series cost the same for each row, however dense the series is."""
+    plan = _plan(Q.rolling_price_stats_24h(spark, sf001)) + _plan(Q.rsi_24h(spark, sf001)) + _plan(Q.forward_labels(spark, sf001))
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", plan)
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
-    df = Q.staged_prices(spark, sf001)
+    df = staging.staged_prices(tables.read_silver(spark, sf001))
     text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert schemas == ["ReadSchema: struct<asset_id:string,price_usd:double,volume_usd_24h:double,"

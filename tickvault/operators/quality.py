@@ -61,32 +61,31 @@ def orphan_count(child: DataFrame, col: str, parent: DataFrame, parent_col: str)
     return c.join(keys, "_key", "left_anti").agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _tests(df: DataFrame, check: str, table: str) -> DataFrame:
+    return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "column_name", "failures",
+                     _status(F.col("failures")).alias("status"))
+
+
+def latest_price_tests(latest: DataFrame, calendar: DataFrame, history: DataFrame) -> DataFrame:
+    """Four not-null rules and two relationships of the latest-price fact, one row each."""
+    def orphans(column: str, parent: DataFrame) -> DataFrame:
+        found = orphan_count(latest, column, parent, column).withColumn("column_name", F.lit(column))
+        return _tests(found, "relationships", "latest_price_fact")
+    return _tests(null_counts(latest, LATEST_NOT_NULL), "not_null", "latest_price_fact").unionByName(
+        orphans("asset_id", history)).unionByName(orphans("date_key", calendar))
+
+
 def quality_report(silver: DataFrame, latest: DataFrame, calendar: DataFrame, history: DataFrame,
                    now: dt.datetime) -> DataFrame:
     """Ten rows ``check_name, table_name, column_name, failures, status``: three source and four
     latest-price not-null rules, two relationships of the latest-price fact and source freshness."""
-    def tagged(df: DataFrame, check: str, table: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-                         "column_name", "failures")
-
-    parts = [
-        tagged(null_counts(silver, SOURCE_NOT_NULL), "not_null", "source"),
-        tagged(null_counts(latest, LATEST_NOT_NULL), "not_null", "latest_price_fact"),
-        tagged(orphan_count(latest, "asset_id", history, "asset_id")
-               .withColumn("column_name", F.lit("asset_id")), "relationships", "latest_price_fact"),
-        tagged(orphan_count(latest, "date_key", calendar, "date_key")
-               .withColumn("column_name", F.lit("date_key")), "relationships", "latest_price_fact"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.select("*", _status(F.col("failures")).alias("status"))
     fresh = source_freshness(silver, now).select(
         F.lit("freshness").alias("check_name"), F.lit("source").alias("table_name"),
         F.lit("processed_at").alias("column_name"),
         F.when(F.col("status") == "pass", 0).otherwise(1).cast("long").alias("failures"),
         "status")
-    return out.unionByName(fresh)
+    return _tests(null_counts(silver, SOURCE_NOT_NULL), "not_null", "source").unionByName(
+        latest_price_tests(latest, calendar, history)).unionByName(fresh)
 
 
 def silver_partition_mismatch(silver: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 ``asset_history``, ``intraday_facts``, ``raw_payloads``). Jobs that take a run time use the first
 whole UTC hour after the newest processing (or arrival) time in their input, so a rerun over the
 same tables reproduces the same result. Jobs that write tables write into a fresh folder under
-the session's checkpoint root and return what they read back.
+the session's checkpoint root, or into ``out`` where that is given, and return what they read back.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import approx, dimensions, facts, ingest, quality, signals, staging
-from tickvault.operators import indicators
-from tickvault.sources import tables
+from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, quality, repair, replay, signals, staging
+from tickvault.plans import warehouse
+from tickvault.session import new_workspace
+from tickvault.sources import lake, tables
+from tickvault.sources.silver import write_quarantine
 from tickvault.sources.tables import FACTS, HISTORY, RAW
 
 
@@ -54,9 +56,14 @@ def silver_run_time(spark: SparkSession, root: str) -> dt.datetime:
 
 # --- staging and its reports -------------------------------------------------------------
 
-def staged_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Clean silver ticks into one keyed row per asset and second, price and volume fixed to eight decimals."""
-    return _staged(spark, root)
+def staged_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean silver ticks into one keyed row per asset and second, price and volume fixed to eight decimals.
+
+    The source not-null checks are reported in ``source_checks`` before the table is written."""
+    out = out or new_workspace(spark, "staged")
+    silver = _silver(spark, root)
+    lake.write_version(quality.source_null_checks(silver), f"{out}/source_checks")
+    return lake.rebuilt(staging.staged_prices(silver), f"{out}/staged_prices")
 
 
 def duplicate_tick_report(spark: SparkSession, root: str) -> DataFrame:
@@ -74,9 +81,9 @@ def source_null_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.source_null_checks(_silver(spark, root))
 
 
-def source_freshness(spark: SparkSession, root: str) -> DataFrame:
+def source_freshness(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Age of the newest processed silver row at the run time: pass, warn after 24 h, error after 48 h."""
-    return quality.source_freshness(_silver(spark, root), silver_run_time(spark, root))
+    return quality.source_freshness(_silver(spark, root), now or silver_run_time(spark, root))
 
 
 def silver_partition_mismatch(spark: SparkSession, root: str) -> DataFrame:
@@ -125,10 +132,11 @@ def asset_metadata_changes(spark: SparkSession, root: str) -> DataFrame:
         "asset_id", "status", "open_version_id")
 
 
-def asset_history_step(spark: SparkSession, root: str) -> DataFrame:
-    """One type-2 history step at the run time: close changed versions, open new ones."""
+def asset_history_step(spark: SparkSession, root: str, now: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """One type-2 history step at the run time: close changed versions, open new ones. The history is written anew."""
     latest = dimensions.latest_asset_metadata(_silver(spark, root))
-    return dimensions.asset_history_step(_history(spark, root), latest, silver_run_time(spark, root))
+    stepped = dimensions.asset_history_step(_history(spark, root), latest, now or silver_run_time(spark, root))
+    return lake.rebuilt(stepped, f"{out or new_workspace(spark, 'history')}/asset_history")
 
 
 def asset_history_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +144,11 @@ def asset_history_replay(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.asset_history_replay(_history(spark, root), _silver(spark, root))
 
 
+def asset_history_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged tick with the asset version that was valid at its event time, for point-in-time joins."""
+    return asof.asset_history_as_of(_staged(spark, root), asset_history_replay(spark, root))
+
+
 def asset_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Every asset version with its validity bounds and a current-version flag."""
     return dimensions.asset_dimension(_history(spark, root))
@@ -146,43 +159,58 @@ def open_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.open_version_conflicts(_history(spark, root))
 
 
-def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Gap-free calendar from the first tick's date to a year past the last."""
-    return dimensions.date_dimension(staging.valid_ticks(_silver(spark, root)))
+def date_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Gap-free calendar from the first tick's date to a year past the last, written anew."""
+    days = dimensions.date_dimension(staging.valid_ticks(_silver(spark, root)))
+    return lake.rebuilt(days, f"{out or new_workspace(spark, 'calendar')}/date_dimension")
 
 
 # --- facts ---------------------------------------------------------------------------------
 
-def latest_price_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Latest staged price of every asset on each of its open versions, however stale."""
-    return facts.latest_price_fact(_staged(spark, root), _history(spark, root),
-                                   silver_run_time(spark, root))
+def latest_price_fact(spark: SparkSession, root: str, now: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """Latest staged price of every asset on each of its open versions, however stale. The table is written anew, then tested."""
+    out, now, history = out or new_workspace(spark, "latest"), now or silver_run_time(spark, root), _history(spark, root)
+    latest = lake.rebuilt(facts.latest_price_fact(_staged(spark, root), history, now), f"{out}/latest_price_fact")
+    calendar = dimensions.date_dimension(staging.valid_ticks(_silver(spark, root)))
+    lake.write_version(quality.latest_price_tests(latest, calendar, history), f"{out}/latest_price_tests")
+    return latest
 
 
-def intraday_fact_full(spark: SparkSession, root: str) -> DataFrame:
-    """Full build of the intraday fact: every tick with indicators, labels and time features."""
-    return facts.intraday_fact_full(_staged(spark, root), _history(spark, root))
+def intraday_fact_full(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Full build of the intraday fact, written by date: every tick with indicators, labels and time features."""
+    fact = facts.intraday_fact_full(_staged(spark, root), _history(spark, root))
+    return lake.rebuilt(fact, f"{out or new_workspace(spark, 'fact')}/intraday_fact", ["date_key"])
 
 
-def fact_schema_sync(spark: SparkSession, root: str) -> DataFrame:
-    """The stored intraday fact aligned to the current fact schema."""
-    return facts.sync_fact_schema(_facts(spark, root))
+def fact_schema_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored intraday fact aligned to the current fact schema, every partition written anew."""
+    path = f"{out or new_workspace(spark, 'fact')}/intraday_fact"
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), path)
+    return warehouse.read_fact(spark, path)
 
 
-def intraday_fact_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """One hourly incremental run merged into the stored fact, reading only the silver it needs."""
-    target = _facts(spark, root)
-    hwm = facts.high_water_mark(target)
-    since = None
+def intraday_fact_incremental(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One hourly incremental run merged into a copy of the stored fact, reading only the silver it needs."""
+    path = f"{out or new_workspace(spark, 'fact')}/intraday_fact"
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), path)
+    hwm, since = warehouse.stored_high_water_mark(spark, path), None
     if hwm is not None:
         since = hwm - dt.timedelta(microseconds=config.LOOKBACK_US + config.WARMUP_US)
     silver = tables.read_silver(spark, root, since=since)
-    return facts.intraday_fact_incremental(target, silver, _history(spark, root), hwm=hwm)
+    warehouse.merge_fact(facts.recent_facts(silver, _history(spark, root), hwm), path)
+    return warehouse.read_fact(spark, path)
+
+
+def repair_late_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A copy of the stored fact with the ticks that the hourly runs missed, and all facts that those change."""
+    out = out or new_workspace(spark, "repair")
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), f"{out}/intraday_fact")
+    return warehouse.repair_fact(_silver(spark, root), _history(spark, root), f"{out}/intraday_fact", out)
 
 
 def fact_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored intraday facts that differ from a fresh full build over the same ticks."""
-    return facts.fact_drift_report(_facts(spark, root), intraday_fact_full(spark, root))
+    return facts.fact_drift_report(_facts(spark, root), facts.intraday_fact_full(_staged(spark, root), _history(spark, root)))
 
 
 def late_ticks_missed(spark: SparkSession, root: str) -> DataFrame:
@@ -224,15 +252,17 @@ def market_status_overall(spark: SparkSession, root: str) -> DataFrame:
 
 # --- quality -------------------------------------------------------------------------------
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The build's data tests: not-null, relationship and freshness rules, one row each."""
-    silver = _silver(spark, root)
-    staged = staging.staged_prices(silver)
-    history = _history(spark, root)
-    now = silver_run_time(spark, root)
-    latest = facts.latest_price_fact(staged, history, now)
-    calendar = dimensions.date_dimension(staged)
-    return quality.quality_report(silver, latest, calendar, history, now)
+def quality_report(spark: SparkSession, root: str, now: dt.datetime | None = None, out: str | None = None, strict: bool = False) -> DataFrame:
+    """The build's data tests: not-null, relationship and freshness rules, one row each, kept in a table by run.
+
+    With ``strict`` a failed source rule stops the job before it stages anything."""
+    out, now = out or new_workspace(spark, "quality"), now or silver_run_time(spark, root)
+    silver, history = _silver(spark, root), _history(spark, root)
+    if strict:
+        warehouse.require_sound_source(silver)
+    latest = lake.rebuilt(facts.latest_price_fact(staging.staged_prices(silver), history, now), f"{out}/latest_price_fact")
+    calendar = lake.rebuilt(dimensions.date_dimension(staging.valid_ticks(silver)), f"{out}/date_dimension")
+    return warehouse.report_quality(silver, latest, calendar, history, out, now).drop("run_time", "run_date")
 
 
 # --- approximate monitoring ----------------------------------------------------------------
@@ -253,15 +283,18 @@ def raw_run_time(spark: SparkSession, root: str) -> dt.datetime:
     return next_hour_after(_raw(spark, root), "received_at")
 
 
-def validate_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed document checked: parse, epoch, asset count, repeats, folder date."""
-    return ingest.validate_raw_payloads(_raw(spark, root))
+def validate_raw_payloads(spark: SparkSession, root: str, out: str | None = None, fail_fast: bool = False) -> DataFrame:
+    """Every landed document checked: parse, epoch, asset count, repeats, folder date. Unreadable ones go to quarantine."""
+    out = out or new_workspace(spark, "validation")
+    raw = _raw(spark, root)
+    checked = lake.rebuilt(ingest.validate_raw_payloads(raw, fail_fast), f"{out}/checked")
+    bad = checked.where("not valid").join(raw.select("object_name", "received_at"), "object_name").select("object_name", "received_at")
+    write_quarantine(bad.withColumn("quarantined_at", F.current_timestamp()), f"{out}/quarantine")
+    return checked
 
 
 def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Landed documents stored unchanged in a raw zone partitioned by their own date."""
-    from tickvault.plans import warehouse
-    from tickvault.session import new_workspace
     zone = new_workspace(spark, "raw") + "/raw"
     landed, _ = warehouse.land_payloads(_raw(spark, root), zone)
     return landed
@@ -269,8 +302,6 @@ def land_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Landed documents turned into the typed, ranked silver table, once per distinct document."""
-    from tickvault.plans import warehouse
-    from tickvault.session import new_workspace
     ws = new_workspace(spark, "silver")
     return warehouse.ingest_payloads(_raw(spark, root), raw_run_time(spark, root), f"{ws}/silver",
                                      f"{ws}/quarantine")
@@ -278,8 +309,6 @@ def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: silver from every landed document, then the whole intraday fact from it."""
-    from tickvault.plans import warehouse
-    from tickvault.session import new_workspace
     ws = new_workspace(spark, "rebuild")
     return warehouse.rebuild_facts(_raw(spark, root), _history(spark, root), raw_run_time(spark, root), ws)
 
@@ -287,8 +316,6 @@ def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """The hourly build at the first hour after the newest silver row, not stopping on source
     failures, against a copy of the stored fact (the stored one is never modified)."""
-    from tickvault.plans import warehouse
-    from tickvault.session import new_workspace
     ws = new_workspace(spark, "warehouse")
     fact_path = f"{ws}/intraday_fact"
     warehouse.store_fact(spark, tables.table_path(root, FACTS), fact_path)
@@ -299,12 +326,9 @@ def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
 
 def intraday_incremental_replay(spark: SparkSession, root: str) -> DataFrame:
     """The intraday fact as hourly incremental runs from an empty target would leave it."""
-    from tickvault.operators import replay
     return replay.intraday_incremental_replay(_silver(spark, root), _history(spark, root))
 
 
 def direction_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Six-hour direction model trained on older facts, scoring the newest fifth."""
-    from tickvault.operators import classifier
-    from tickvault.session import new_workspace
     return classifier.train_and_score(_facts(spark, root), model_dir=new_workspace(spark, "direction-model"))

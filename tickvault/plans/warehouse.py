@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import dimensions, facts, ingest, quality, staging
+from tickvault.operators import dimensions, facts, ingest, quality, repair, staging
 from tickvault.session import cut_lineage
 from tickvault.sources import lake, raw as raw_zone, silver as silver_store, tables
 
@@ -92,6 +92,20 @@ def report_quality(silver: DataFrame, latest: DataFrame, calendar: DataFrame, hi
     return report
 
 
+def require_sound_source(silver: DataFrame) -> None:
+    """Raise if any source not-null rule fails."""
+    failed = quality.source_null_checks(silver).where(F.col("failures") > 0).collect()
+    if failed:
+        raise SourceTestFailure(", ".join(f"{r.column_name}: {r.failures}" for r in failed))
+
+
+def repair_fact(silver: DataFrame, history: DataFrame, fact_path: str, root: str) -> DataFrame:
+    """Merge the ticks that the fact at ``fact_path`` has missed, and all facts that they change; returns the fact."""
+    staged = lake.rebuilt(staging.staged_prices(silver), f"{root}/staged_prices")
+    merge_fact(repair.repaired_facts(staged, read_fact(silver.sparkSession, fact_path), history), fact_path)
+    return read_fact(silver.sparkSession, fact_path)
+
+
 def warehouse_build(
     silver: DataFrame,
     history: DataFrame,
@@ -113,10 +127,8 @@ def warehouse_build(
     """
     spark = silver.sparkSession
     root = out_root.rstrip("/")
-    checks = quality.source_null_checks(silver)
-    failed = checks.where(F.col("failures") > 0).collect()
-    if strict and failed:
-        raise SourceTestFailure(", ".join(f"{r.column_name}: {r.failures}" for r in failed))
+    if strict:
+        require_sound_source(silver)
 
     def rebuild(df: DataFrame, name: str) -> DataFrame:
         return lake.rebuilt(df, f"{root}/{name}")
