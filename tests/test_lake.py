@@ -1,10 +1,14 @@
 """Tables on storage: updates by key touch their partitions only, and stored rows follow the batch's columns."""
 
+import datetime as dt
 import os
+import re
 
-from tickvault.operators.facts import FACT_COLUMNS
+from pyspark.sql import functions as F
+
+from tickvault.operators.facts import FACT_COLUMNS, sync_fact_schema
 from tickvault.plans import warehouse
-from tickvault.sources import lake
+from tickvault.sources import lake, silver, tables
 
 
 def rows(spark, *values, schema="k int, v string, d string"):
@@ -30,7 +34,6 @@ def test_a_fact_of_the_older_schema_takes_new_batches(spark, data_dir, scratch):
     old = spark.read.parquet(f"{data_dir}/sf0.001/intraday_facts.parquet")
     assert "volume_pct_change" not in old.columns and "price_diff" in old.columns
     lake.merge_partitions(old, f"{scratch}/fact", ["date_key"], ["fact_sk"])
-    from tickvault.operators.facts import sync_fact_schema
     one = sync_fact_schema(old.limit(1)).fillna({"volume_pct_change": 7.0})
     for _ in range(2):
         warehouse.merge_fact(one, f"{scratch}/fact")
@@ -39,6 +42,35 @@ def test_a_fact_of_the_older_schema_takes_new_batches(spark, data_dir, scratch):
     assert fact.where("volume_pct_change = 7").count() == 1
 
 
+def test_small_files_are_packed_once(spark, odd, scratch):
+    ticks = tables.read_silver(spark, odd)
+    ticks.repartition(9, "snapshot_id").write.partitionBy(*silver.PARTS).parquet(f"{scratch}/t/run=1")
+    before = files(f"{scratch}/t")
+    assert lake.compact_partitions(spark, f"{scratch}/t", silver.PARTS, rows_per_file=400) > 0
+    packed = files(f"{scratch}/t")
+    assert len(packed) < len(before) / 2
+    got = lake.read_version(spark, f"{scratch}/t").select(ticks.columns)
+    assert got.exceptAll(ticks).isEmpty() and ticks.exceptAll(got).isEmpty()
+    assert lake.compact_partitions(spark, f"{scratch}/t", silver.PARTS, rows_per_file=400) == 0 and files(f"{scratch}/t") == packed
+    assert lake.compact_partitions(spark, f"{scratch}/none", silver.PARTS) == 0
+
+
+def test_time_ranges_open_only_folders_that_can_hold_them(spark, odd, scratch):
+    ticks = tables.read_silver(spark, odd)
+    silver.store_silver(ticks, f"{scratch}/silver")
+    newest = ticks.agg(F.max("event_time")).first()[0]
+    got = silver.latest_silver(spark, f"{scratch}/silver").select(ticks.columns)
+    want = ticks.where((F.col("event_time") > newest - dt.timedelta(hours=72)) & (F.col("event_time") <= newest))
+    assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    old = silver.scan_silver(spark, f"{scratch}/silver", until=dt.datetime(1971, 1, 1))  # misread times lie under later dates
+    assert old.count() == ticks.where("event_time < '1971-01-01'").count() > 0
+    assert silver.latest_silver(spark, f"{scratch}/none").isEmpty()
+    first = min(files(f"{scratch}/silver"), key=lambda f: int(re.search(r"day=(\d+)", f)[1]))
+    with open(first, "wb") as broken:  # nobody opens it any more
+        broken.write(b"not a Parquet file")
+    assert silver.latest_silver(spark, f"{scratch}/silver").count() == want.count()
+
+
 def test_empty_tables(spark, scratch):
     lake.merge_partitions(rows(spark), f"{scratch}/t", ["d"], ["k"])
     assert lake.read_partitioned(spark, f"{scratch}/t") is None and lake.read_partitioned(spark, f"{scratch}/none") is None

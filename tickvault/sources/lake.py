@@ -123,6 +123,31 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
     _writer(rows, parts, compression).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
 
 
+def compact_partitions(spark: SparkSession, root: str, parts: list[str], rows_per_file: int = 5_000_000) -> int:
+    """Pack the files of each partition into as few as its rows need; returns how many partitions were written.
+
+    Partitions that have no more files than that stay untouched, so a second run writes nothing. Rows are counted
+    from the files' footers. Spark removes a partition's old files once its new ones are complete.
+    """
+    path = latest_version_path(spark, root)
+    if path is None:
+        return 0
+    table = spark.read.parquet(path)
+    counts = table.groupBy(*parts, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.groupBy(*parts).agg(F.count(F.lit(1)).alias("files"), F.ceil(F.sum("n") / rows_per_file).cast("int").alias("_need"))
+    loose = cut_lineage(counts.where("files > _need").drop("files"))
+    todo, files = loose.count(), loose.agg(F.sum("_need")).first()[0]
+    if not todo:
+        return 0
+    same = [table[p].eqNullSafe(loose[p]) for p in parts]
+    rows = table.where(partition_filter(parts, touched_partitions(loose, parts))).join(F.broadcast(loose), same)
+    rows = rows.select(*[table[c] for c in table.columns], F.pmod(F.xxhash64(*[table[c] for c in table.columns]), "_need").alias("_file"))
+    packed = cut_lineage(rows.repartition(files, *parts, "_file").drop("_file"))
+    (packed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*parts).parquet(path))
+    return todo
+
+
 def with_run_time(df: DataFrame, run_time: dt.datetime) -> DataFrame:
     return df.withColumn("run_time", F.lit(run_time).cast("timestamp"))
 

@@ -11,6 +11,7 @@ stopped before that row starts the stretch again, and every write before it repl
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,8 @@ def run_due(spark: SparkSession, root: str, history_seed: DataFrame, until: int)
 
     source = silver
     if last["newest"] is not None:
-        source = silver.where(F.unix_micros("event_time") > last["newest"] - config.LOOKBACK_US - config.WARMUP_US)
+        start = (last["newest"] - config.LOOKBACK_US - config.WARMUP_US) / 1e6
+        source = scan_silver(spark, f"{root}/silver", since=dt.datetime.fromtimestamp(math.floor(start)))
     written = replay.replay_runs(source, taken_at, first, final, last["newest"])
     written = cut_lineage(written.withColumn("_at", F.timestamp_seconds(F.lit(first) + F.col("_run") * HOUR_S)))
     warehouse.merge_fact(replay.as_facts(dimensions.version_at(written, history, "_at", "price_sk")), f"{root}/intraday_fact")
