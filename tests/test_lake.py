@@ -62,8 +62,8 @@ def test_time_ranges_open_only_folders_that_can_hold_them(spark, odd, scratch):
     got = silver.latest_silver(spark, f"{scratch}/silver").select(ticks.columns)
     want = ticks.where((F.col("event_time") > newest - dt.timedelta(hours=72)) & (F.col("event_time") <= newest))
     assert want.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-    old = silver.scan_silver(spark, f"{scratch}/silver", until=dt.datetime(1971, 1, 1))  # misread times lie under later dates
-    assert old.count() == ticks.where("event_time < '1971-01-01'").count() > 0
+    day = ticks.agg(F.min("event_time")).first()[0] + dt.timedelta(hours=24)
+    assert silver.scan_silver(spark, f"{scratch}/silver", until=day).count() == ticks.where(F.col("event_time") <= day).count() > 0
     assert silver.latest_silver(spark, f"{scratch}/none").isEmpty()
     first = min(files(f"{scratch}/silver"), key=lambda f: int(re.search(r"day=(\d+)", f)[1]))
     with open(first, "wb") as broken:  # nobody opens it any more

@@ -136,17 +136,18 @@ def _number(text: Column) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
-def silver_rows(checked: DataFrame, now: dt.datetime | Column) -> DataFrame:
+def silver_rows(checked: DataFrame, now: dt.datetime | Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Silver rows of the valid, first copies among ``checked`` documents; ``processed_at`` = ``now``,
     a time or a column of the documents.
 
-    One row per element of ``data``; an empty array gives none.
+    One row per element of ``data``; an empty array gives none. ``carry`` may name ``place``, the element's
+    number in its document.
     """
     keep = checked.where(F.col("valid") & F.col("repeat_of").isNull())
     elements = keep.select(
         F.col("object_name").alias("snapshot_id"), "event_time",
         (now if isinstance(now, Column) else F.lit(now)).cast("timestamp").alias("processed_at"),
-        F.explode(F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")).alias("_e"))
+        F.posexplode(F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")).alias("place", "_e"))
 
     def field(name: str) -> Column:
         return F.try_variant_get(F.col("_e"), f"$.{name}", "string")
@@ -156,7 +157,7 @@ def silver_rows(checked: DataFrame, now: dt.datetime | Column) -> DataFrame:
     cols += [field("rank").try_cast("int").alias("rank")]
     cols += [_number(field(src)).alias(dst) for dst, src in NUMBER_FIELDS.items()]
     cols += [field("explorer").alias("explorer"), F.col("event_time"),
-             F.col("processed_at")]
+             F.col("processed_at"), F.col("place")]
     rows = elements.select(*cols)
     sid = F.col("snapshot_id")
     return rows.select(
@@ -165,7 +166,7 @@ def silver_rows(checked: DataFrame, now: dt.datetime | Column) -> DataFrame:
         _folder_part(sid, 1).cast("int").alias("year"),
         _folder_part(sid, 2).cast("int").alias("month"),
         _folder_part(sid, 3).cast("int").alias("day"),
-    ).select(*SILVER_COLUMNS)
+    ).select(*SILVER_COLUMNS, *carry)
 
 
 def ingest_snapshots(raw: DataFrame, now: dt.datetime | Column) -> tuple[DataFrame, DataFrame]:

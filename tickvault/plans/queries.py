@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, quality, repair, replay, signals, staging
+from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, lineage, quality, repair, replay, signals, staging
 from tickvault.plans import warehouse
 from tickvault.session import new_workspace
 from tickvault.sources import lake, tables
@@ -307,6 +307,11 @@ def ingest_snapshots_to_silver(spark: SparkSession, root: str) -> DataFrame:
                                      f"{ws}/quarantine")
 
 
+def payload_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every asset entry of every landed document, with the fact it became or the reason it was dropped."""
+    return lineage.payload_lineage(_raw(spark, root), _history(spark, root), raw_run_time(spark, root))
+
+
 def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: silver from every landed document, then the whole intraday fact from it."""
     ws = new_workspace(spark, "rebuild")
