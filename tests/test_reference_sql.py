@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, run_sql
-from tickvault.operators import dimensions, facts, quality, signals
+from tickvault.operators import dimensions, facts, quality, signals, summaries
 from tickvault.plans import queries as Q
 
 CASES = [
@@ -19,6 +19,8 @@ CASES = [
     ("late_ticks_missed", facts.LATE_TICKS_MISSED_SQL, ["price_sk"]),
     ("latest_price_fact", facts.LATEST_PRICE_FACT_SQL, ["asset_sk", "asset_id"]),
     ("signal_history", signals.SIGNAL_HISTORY_SQL, ["fact_sk"]),
+    ("signal_backtest", summaries.SIGNAL_BACKTEST_SQL, ["signal"]),
+    ("daily_price_bars", summaries.DAILY_PRICE_BARS_SQL, ["asset_id", "day"]),
     ("signal_transitions", signals.SIGNAL_TRANSITIONS_SQL, ["asset_id", "fact_sk"]),
     ("market_status_by_asset", signals.MARKET_STATUS_BY_ASSET_SQL, ["asset_id"]),
     ("market_status_by_symbol", signals.MARKET_STATUS_BY_SYMBOL_SQL, ["symbol"]),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, lineage, quality, repair, replay, signals, staging
+from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, lineage, quality, repair, replay, signals, staging, summaries
 from tickvault.plans import warehouse
 from tickvault.session import new_workspace
 from tickvault.sources import lake, tables
@@ -230,6 +230,16 @@ def signal_history(spark: SparkSession, root: str) -> DataFrame:
     return signals.signal_history(_facts(spark, root))
 
 
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each trading signal scored by what prices did in the next 6 and 24 hours."""
+    return summaries.signal_backtest(_facts(spark, root))
+
+
+def daily_price_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low and close price per asset, with closing volume."""
+    return summaries.daily_price_bars(_staged(spark, root))
+
+
 def signal_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Per asset, the stored facts at which the trading signal changes."""
     return signals.signal_transitions(_facts(spark, root), _history(spark, root))
