@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import assert_same, run_sql
-from tickvault.operators import dimensions, facts, quality, signals, summaries
+from tickvault.operators import coverage, dimensions, facts, market, quality, signals, summaries, trades, versions
 from tickvault.plans import queries as Q
 
 CASES = [
@@ -21,6 +21,10 @@ CASES = [
     ("signal_history", signals.SIGNAL_HISTORY_SQL, ["fact_sk"]),
     ("signal_backtest", summaries.SIGNAL_BACKTEST_SQL, ["signal"]),
     ("daily_price_bars", summaries.DAILY_PRICE_BARS_SQL, ["asset_id", "day"]),
+    ("signal_trades", trades.SIGNAL_TRADES_SQL, ["entry_fact_sk"]),
+    ("indicator_coverage", coverage.INDICATOR_COVERAGE_SQL, ["asset_id", "day"]),
+    ("market_index_hourly", market.MARKET_INDEX_HOURLY_SQL, ["hour"]),
+    ("repair_asset_history", versions.REPAIRED_HISTORY_SQL, ["asset_id", "valid_from"]),
     ("signal_transitions", signals.SIGNAL_TRANSITIONS_SQL, ["asset_id", "fact_sk"]),
     ("market_status_by_asset", signals.MARKET_STATUS_BY_ASSET_SQL, ["asset_id"]),
     ("market_status_by_symbol", signals.MARKET_STATUS_BY_SYMBOL_SQL, ["symbol"]),

@@ -16,6 +16,16 @@ def tick_key(asset_id: Column | str, event_time: Column | str) -> Column:
     return F.upper(F.md5(text))
 
 
+def lower_id(asset_id: Column | str) -> Column:
+    """An id in lower case, the same for all spellings that differ in letter case only.
+
+    Letters beyond ASCII are lowered one by one: at the end of a word, a capital sigma would turn into another letter.
+    """
+    asset_id = F.col(asset_id) if isinstance(asset_id, str) else asset_id
+    by_letter = F.array_join(F.transform(F.split(asset_id, ""), F.lower), "")
+    return F.when(F.octet_length(asset_id) == F.char_length(asset_id), F.lower(asset_id)).otherwise(by_letter)
+
+
 def version_key(asset_id: Column | str, valid_from: Column | str) -> Column:
     """Id of a dimension version: upper-case MD5 of the asset id and its opening time in microseconds.
 

@@ -43,9 +43,9 @@ def version_timeline(history: DataFrame) -> DataFrame:
     An asset has few versions, so they are compared with its times of change directly.
     """
     times = history.select("asset_id", F.explode(F.array_distinct(F.array("valid_from", "valid_to"))).alias("at"))
-    versions = history.select("asset_id", "valid_from", "valid_to", "version_id", *TRACKED)
+    versions = history.select("asset_id", "valid_from", "valid_to", "version_id", *TRACKED, "updated_at")
     valid = (F.col("valid_from") <= F.col("at")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("at")))
-    version = F.struct("valid_from", "version_id", *TRACKED, "valid_to")
+    version = F.struct("valid_from", "version_id", *TRACKED, "updated_at", "valid_to")
     return times.where("at is not null").distinct().join(versions, "asset_id").groupBy("asset_id", "at").agg(
         F.max(F.when(valid, version)).alias("value"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickvault import config
 from tickvault.functions import asc_key, desc_time_key, tick_key
+from tickvault.functions.keys import lower_id
 
 STAGED_COLUMNS = ["price_sk", "asset_id", "price_usd", "volume_usd_24h", "event_time"]
 
@@ -114,10 +115,8 @@ def case_colliding_asset_ids(silver: DataFrame) -> DataFrame:
     """
     ids = silver.where(F.col("asset_id").isNotNull() & (F.col("asset_id") != ""))
     per_id = ids.groupBy("asset_id").agg(F.count(F.lit(1)).alias("n"))
-    # letter by letter: on whole words a capital sigma would turn into another letter at the end
-    by_letter = F.array_join(F.transform(F.split("asset_id", ""), F.lower), "")
     return (
-        per_id.groupBy(by_letter.alias("lower_id"))
+        per_id.groupBy(lower_id("asset_id").alias("lower_id"))
         .agg(F.sort_array(F.collect_list("asset_id")).alias("variants"),
              F.sum("n").cast("long").alias("row_count"))
         .where(F.size("variants") >= 2)

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault import config
-from tickvault.operators import approx, asof, classifier, dimensions, facts, indicators, ingest, lineage, quality, repair, replay, signals, staging, summaries
+from tickvault.operators import (
+    approx, asof, classifier, coverage, dimensions, facts, indicators, ingest, lineage, market, quality, repair, replay, signals, staging, summaries,
+    trades, versions,
+)
 from tickvault.plans import warehouse
 from tickvault.session import new_workspace
 from tickvault.sources import lake, tables
@@ -118,6 +121,16 @@ def forward_labels(spark: SparkSession, root: str) -> DataFrame:
     return indicators.forward_labels(_staged(spark, root))
 
 
+def indicator_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day, the ticks whose indicators or labels rest on missing history."""
+    return coverage.indicator_coverage(_staged(spark, root))
+
+
+def market_index_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The whole market by the hour: an index weighted by capitalisation, the total and the largest asset's share."""
+    return market.market_index_hourly(_silver(spark, root))
+
+
 # --- dimensions ----------------------------------------------------------------------------
 
 def latest_asset_metadata(spark: SparkSession, root: str) -> DataFrame:
@@ -159,6 +172,17 @@ def open_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.open_version_conflicts(_history(spark, root))
 
 
+def repair_asset_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The history with one valid version at most at any time, written anew. In a copy of the stored fact, rows of
+    versions that are gone move to the version in their place."""
+    out, history = out or new_workspace(spark, "history"), _history(spark, root)
+    repaired = lake.rebuilt(versions.repaired_history(history), f"{out}/asset_history")
+    path = f"{out}/intraday_fact"
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), path)
+    warehouse.merge_fact(versions.rekeyed_facts(warehouse.read_fact(spark, path), history, repaired), path)
+    return repaired
+
+
 def date_dimension(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Gap-free calendar from the first tick's date to a year past the last, written anew."""
     days = dimensions.date_dimension(staging.valid_ticks(_silver(spark, root)))
@@ -235,6 +259,11 @@ def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     return summaries.signal_backtest(_facts(spark, root))
 
 
+def signal_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The stored signals as trades, from a confirmed buy to take-profit or sell, with what each earned."""
+    return trades.signal_trades(_facts(spark, root), _history(spark, root))
+
+
 def daily_price_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low and close price per asset, with closing volume."""
     return summaries.daily_price_bars(_staged(spark, root))
