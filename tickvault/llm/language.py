@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickvault.llm.adam import Adam, sigmoid
@@ -183,6 +184,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, labels: DataFrame,
     Null texts and texts without a letter are ``und`` with score 0, and so is every text if there are no labels.
     """
     found = labelled_sample(keyed_text(labelled), labels, sample)
+    if not len(found):
+        return keyed_text(docs, key, text).select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     network = docs.sparkSession.sparkContext.broadcast(fit(found.column("text").combine_chunks(), found.column("label").to_pylist()))
     rows = keyed_text(docs, key, text)
     return rows.mapInArrow(lambda b: _predict(b, network), T.StructType([

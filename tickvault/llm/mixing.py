@@ -30,7 +30,7 @@ def word_shares(column: pa.Array):
 
 def posteriors(x: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:
     energy = x @ weights["by_word"] + weights["bias"]
-    energy = np.exp(energy - energy.max(1, keepdims=True))
+    energy = np.exp(energy - energy.max(1, keepdims=True, initial=-np.inf))
     return energy / energy.sum(1, keepdims=True)
 
 
@@ -96,6 +96,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, labels: DataFrame, shar
     probability per domain, in the order of the labels' names. Rates are at least 0 and keep the number of tokens as it is; with
     ``keep_all`` they are at least 1, and the total grows instead. Shares are scaled to one over the
     domains that have labels; others can't be met and are left out, and a domain without a share has 0.
+    Without labels there are no domains, and every rate is 1.
 
     ``tokenizer_json`` is the definition of the tokenizer that the token files use, and ``n_tokens`` what a text takes up there,
     its closing id included: languages differ in tokens per word. Without a definition, words count as tokens. Columns of these names are replaced.

@@ -102,6 +102,8 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> AttentionModel:
         x, first = passages(part)
         bags += [x[a:b] for a, b in zip(first[:-1], first[1:])]
     model = AttentionModel(len(KINDS + [0])**2 + LAGS + 2, seed)
+    if not bags:
+        model.weights["judge"][:] = 0  # nothing learned speaks for or against any text
     steps, rng = Adam(model.weights, RATE), np.random.default_rng(seed)
     for epoch in range(EPOCHS if bags else 0):
         steps.rate = RATE * (1 - epoch / EPOCHS)
@@ -118,7 +120,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, sampl
 
     The model is fitted on at most ``sample`` rows of ``labels`` (doc_id, label) with their texts in
     ``labelled``, then applied to every document in place, without a shuffle. Null, empty and blank texts count
-    as one empty passage. Without labels every score is near one half. A column that is already called
+    as one empty passage. Without labels every score is one half. A column that is already called
     ``score`` is replaced.
     """
     found = labelled_sample(keyed_text(labelled), labels, sample)
