@@ -215,3 +215,11 @@ def test_only_single_well_formed_objects_are_valid(spark):
     raw = spark.createDataFrame(rows, "object_name string, payload string, received_at timestamp")
     got = {r.object_name: r.valid for r in ingest.validate_raw_payloads(raw).collect()}
     assert [got[f"o{i}"] for i in range(len(texts))] == list(texts.values())
+
+
+def test_no_document_text_is_shuffled(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_payloads.parquet")
+    checked = ingest.with_repeats(ingest.parse_payloads(raw), raw)
+    assert checked.where("repeat_of is not null").count() > 0
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

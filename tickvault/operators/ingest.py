@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions import normalize_epoch
+from tickvault.session import cut_lineage, new_workspace
+from tickvault.sources.lake import rebuilt
 
 TEXT_FIELDS = {"asset_id": "id", "symbol": "symbol", "name": "name", "explorer": "explorer"}
 NUMBER_FIELDS = {
@@ -78,18 +80,22 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
-    """``_hash, _first``: per distinct document text, the object name of its first copy
+def repeated_texts(raw: DataFrame) -> DataFrame:
+    """``_hash, _first``: per document text that arrived more than once, the object name of its first copy
     (earliest ``received_at``, then smallest name)."""
     hashed = raw.select(F.sha2("payload", 256).alias("_hash"), "received_at", "object_name")
-    return hashed.groupBy("_hash").agg(F.min(F.struct("received_at", "object_name")).alias("_f")).select(
-        "_hash", F.col("_f.object_name").alias("_first"))
+    return hashed.groupBy("_hash").agg(F.min(F.struct("received_at", "object_name")).alias("_f"), F.count(F.lit(1)).alias("_n")).where(
+        "_n > 1").select("_hash", F.col("_f.object_name").alias("_first"))
 
 
 def with_repeats(parsed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Add ``repeat_of``: the first copy's object name for every later copy, else null."""
-    firsts = first_copies(raw)
-    joined = parsed.join(firsts, "_hash", "left")
+    """Add ``repeat_of``: the first copy's object name for every later copy, else null.
+
+    The few repeated texts are stored first. Spark then knows their size and sends them to the documents, which
+    are not shuffled unless the repeats are too many for that.
+    """
+    repeated = rebuilt(repeated_texts(raw), new_workspace(raw.sparkSession, "repeated"))
+    joined = parsed.join(repeated, "_hash", "left")
     return joined.withColumn(
         "repeat_of", F.when(F.col("_first") != F.col("object_name"), F.col("_first"))).drop("_first")
 
@@ -136,18 +142,20 @@ def _number(text: Column) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
-def silver_rows(checked: DataFrame, now: dt.datetime | Column, carry: tuple[str, ...] = ()) -> DataFrame:
+def silver_rows(checked: DataFrame, now: dt.datetime | Column, carry: tuple[str, ...] = (), unreadable: bool = False) -> DataFrame:
     """Silver rows of the valid, first copies among ``checked`` documents; ``processed_at`` = ``now``,
     a time or a column of the documents.
 
     One row per element of ``data``; an empty array gives none. ``carry`` may name ``place``, the element's
-    number in its document.
+    number in its document, and ``received_at``. With ``unreadable``, each invalid document gives a row without a place.
     """
-    keep = checked.where(F.col("valid") & F.col("repeat_of").isNull())
+    keep = checked.where((F.col("valid") & F.col("repeat_of").isNull()) | (~F.col("valid") & F.lit(unreadable)))
     elements = keep.select(
+        "valid", "received_at",
         F.col("object_name").alias("snapshot_id"), "event_time",
         (now if isinstance(now, Column) else F.lit(now)).cast("timestamp").alias("processed_at"),
-        F.posexplode(F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")).alias("place", "_e"))
+        F.posexplode_outer(F.try_variant_get(F.col("_doc"), "$.data", "array<variant>")).alias("place", "_e"))
+    elements = elements.where(F.col("place").isNotNull() | ~F.col("valid"))
 
     def field(name: str) -> Column:
         return F.try_variant_get(F.col("_e"), f"$.{name}", "string")
@@ -157,7 +165,7 @@ def silver_rows(checked: DataFrame, now: dt.datetime | Column, carry: tuple[str,
     cols += [field("rank").try_cast("int").alias("rank")]
     cols += [_number(field(src)).alias(dst) for dst, src in NUMBER_FIELDS.items()]
     cols += [field("explorer").alias("explorer"), F.col("event_time"),
-             F.col("processed_at"), F.col("place")]
+             F.col("processed_at"), F.col("place"), F.col("received_at")]
     rows = elements.select(*cols)
     sid = F.col("snapshot_id")
     return rows.select(
@@ -173,8 +181,8 @@ def ingest_snapshots(raw: DataFrame, now: dt.datetime | Column) -> tuple[DataFra
     """``(silver, quarantine)`` for a batch of landed documents.
 
     Repeated documents are ingested once (their first copy); invalid ones go to quarantine with
-    their object name and arrival time.
+    their object name and arrival time. Both come from one pass over the documents, which is stored.
     """
-    checked = with_repeats(parse_payloads(raw), raw)
-    quarantine = checked.where(~F.col("valid")).select("object_name", "received_at")
-    return silver_rows(checked, now), quarantine
+    rows = cut_lineage(silver_rows(with_repeats(parse_payloads(raw), raw), now, carry=("place", "received_at"), unreadable=True))
+    quarantine = rows.where("place is null").select(F.col("snapshot_id").alias("object_name"), "received_at")
+    return rows.where("place is not null").select(*SILVER_COLUMNS), quarantine

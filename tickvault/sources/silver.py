@@ -41,8 +41,11 @@ def _widen_bounds(rows: DataFrame, path: str) -> None:
 
 
 def write_silver(rows: DataFrame, path: str) -> None:
-    """Write silver rows; rows of a snapshot already stored are replaced, never duplicated."""
-    rows = lake.cut_lineage(rows.select(*SILVER_COLUMNS))
+    """Write silver rows; rows of a snapshot already stored are replaced, never duplicated.
+
+    They are read more than once, so they should come from storage, as those of ``ingest_snapshots`` do.
+    """
+    rows = rows.select(*SILVER_COLUMNS)
     _widen_bounds(rows, path)
     lake.merge_partitions(rows, path, PARTS, key=["snapshot_id"])
 
