@@ -41,20 +41,25 @@ def within_ranges(rows: DataFrame, ranges: DataFrame, key: str = "asset_id", tim
     return rows.join(days, (F.col(key) == F.col("_key")) & (floor_div(t, DAY_US) == F.col("_day")) & t.between(F.col("_lo"), F.col("_hi")), "left_semi")
 
 
-def repaired_facts(staged: DataFrame, facts: DataFrame, history: DataFrame) -> DataFrame:
-    """The facts to merge so that ``facts`` holds the late ticks it missed: those, and all that they touch.
+def touched_facts(staged: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
+    """The facts of all ticks whose indicators or labels reach a changed tick (asset_id, event_time) of the same asset.
 
-    A tick is touched if a late one of the same asset lies within the reach of its indicators or labels. Each is
-    computed from all ticks in its own reach, as in a full build; no other tick is read twice. Late ticks of assets
-    without an open version stay out. Once merged, there is nothing left to repair.
+    Each is computed from all ticks in its own reach, as in a full build; no other tick is read twice.
     """
-    late = late_ticks_missed(staged, facts).join(open_versions(history), "asset_id", "left_semi")
-    touched = merged_ranges(late, config.FUTURE_NEEDED_US, config.HISTORY_NEEDED_US)
+    touched = merged_ranges(changed, config.FUTURE_NEEDED_US, config.HISTORY_NEEDED_US)
     context = within_ranges(staged, touched, more_before_us=config.HISTORY_NEEDED_US, more_after_us=config.FUTURE_NEEDED_US)
     keys = within_ranges(staged, touched).select(F.col("price_sk").alias("fact_sk"))
     return intraday_fact_full(context, history).join(keys, "fact_sk", "left_semi")
 
 
+def repaired_facts(staged: DataFrame, facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The facts to merge so that ``facts`` holds the late ticks it missed: those, and all that they touch.
+
+    Late ticks of assets without an open version stay out. Once merged, there is nothing left to repair.
+    """
+    return touched_facts(staged, late_ticks_missed(staged, facts).join(open_versions(history), "asset_id", "left_semi"), history)
+
+
 # Reference SQL (DuckDB dialect) over ``asset_ticks``, ``asset_history`` and ``intraday_facts``.
 
 def _repair_sql() -> str:

@@ -19,10 +19,10 @@ from tickvault.operators import (
     approx, asof, classifier, coverage, dimensions, facts, indicators, ingest, lineage, market, quality, repair, replay, signals, staging, summaries,
     trades, versions,
 )
-from tickvault.plans import warehouse
+from tickvault.plans import reprocess, warehouse
 from tickvault.session import new_workspace
 from tickvault.sources import lake, tables
-from tickvault.sources.silver import write_quarantine
+from tickvault.sources.silver import store_silver, write_quarantine
 from tickvault.sources.tables import FACTS, HISTORY, RAW
 
 
@@ -357,6 +357,23 @@ def rebuild_facts_from_raw(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.rebuild_facts(_raw(spark, root), _history(spark, root), raw_run_time(spark, root), ws)
 
 
+def reprocess_days(spark: SparkSession, root: str, first_day: dt.date | None = None, last_day: dt.date | None = None,
+                   now: dt.datetime | None = None, out: str | None = None) -> DataFrame:
+    """The stored fact after loading some days again from the raw zone, by default the newest day it has.
+
+    Works on copies of the stored tables and on a raw zone with all landed documents."""
+    out = out or new_workspace(spark, "reprocess")
+    warehouse.land_payloads(_raw(spark, root), f"{out}/raw")
+    store_silver(_silver(spark, root), f"{out}/silver")
+    warehouse.store_fact(spark, tables.table_path(root, FACTS), f"{out}/intraday_fact")
+    newest = warehouse.stored_high_water_mark(spark, f"{out}/intraday_fact")
+    if newest is None and (first_day is None or last_day is None):
+        return warehouse.read_fact(spark, f"{out}/intraday_fact")
+    return reprocess.reprocess_days(
+        _history(spark, root), f"{out}/raw", f"{out}/silver", f"{out}/intraday_fact", f"{out}/quarantine",
+        first_day or newest.date(), last_day or newest.date(), now or silver_run_time(spark, root))
+
+
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """The hourly build at the first hour after the newest silver row, not stopping on source
     failures, against a copy of the stored fact (the stored one is never modified)."""

@@ -123,6 +123,21 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
     _writer(rows, parts, compression).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
 
 
+def replace_partitions(rows: DataFrame, root: str, parts: list[str], values: list[tuple]) -> None:
+    """Let the partitions with these values hold ``rows`` and nothing else; the others stay.
+
+    Spark's overwrite can't empty a partition. If one is left without rows, the table is built anew.
+    """
+    spark, current, rows = rows.sparkSession, latest_version_path(rows.sparkSession, root), cut_lineage(rows)
+    if current is not None and set(values) <= set(touched_partitions(rows, parts)):
+        _writer(rows, parts, "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
+        return
+    if current is not None:
+        others = spark.read.schema(rows.schema).parquet(current).where(~partition_filter(parts, values))
+        rows = rows.unionByName(others.select(*rows.columns))
+    write_version(rows, root, parts)
+
+
 def compact_partitions(spark: SparkSession, root: str, parts: list[str], rows_per_file: int = 5_000_000) -> int:
     """Pack the files of each partition into as few as its rows need; returns how many partitions were written.
 

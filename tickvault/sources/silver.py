@@ -50,6 +50,13 @@ def write_silver(rows: DataFrame, path: str) -> None:
     lake.merge_partitions(rows, path, PARTS, key=["snapshot_id"])
 
 
+def replace_days(rows: DataFrame, path: str, days: list[tuple]) -> None:
+    """Let the folders of these days (year, month, day) hold ``rows`` and nothing else."""
+    rows = lake.cut_lineage(rows.select(*SILVER_COLUMNS))
+    _widen_bounds(rows, path)
+    lake.replace_partitions(rows, path, PARTS, days)
+
+
 def store_silver(rows: DataFrame, path: str) -> None:
     """Build the whole silver table from ``rows``, repeated ones included."""
     _widen_bounds(rows, path)
