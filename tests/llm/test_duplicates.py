@@ -6,13 +6,15 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.conftest import prose
 from tickvault.llm import contamination, seen_twice
 from tickvault.llm.components import components
 from tickvault.llm.contamination import find_contamination
-from tickvault.llm.jaccard import near_duplicates
+from tickvault.llm.jaccard import _candidates, near_duplicates, set_id, signature
 from tickvault.llm.passages import remove_repeated_passages
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +77,27 @@ def test_near_duplicates_meet_among_many_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < 600 else k - k % 2 for k, _ in rows}
 
 
+def test_only_sets_that_may_link_are_paired_under_a_shingle():
+    """Unrelated sets that share one rare shingle stay apart; no pair that links is lost, whatever the sizes."""
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(0, 2**63, n).astype(np.uint64) for n in (20, 60, 64, 130, 500, 3000) for _ in range(4)]
+    linked = [np.append(s[:-(len(s) // 20) or None], rng.integers(0, 2**63, len(s) // 25).astype(np.uint64)) for s in sets]
+    names = {set_id(s): i % len(sets) for i, s in enumerate(sets + linked)}
+    rows = pd.DataFrame([{"token": 1, "set_id": set_id(s), "n_shingles": len(s), "signature": signature(s)} for s in sets + linked])
+    pairs = [tuple(p) for p in _candidates(rows, 90).to_numpy().tolist()]
+    assert {names[a] for a, b in pairs if names[a] == names[b]} == set(range(len(sets)))
+    assert sum(names[a] != names[b] for a, b in pairs) <= 8  # of 1,104
+
+
+def test_sketch_cells_take_two_bytes():
+    """What is shuffled per counted key stays near its place in a bucket, and hits beyond the highest count are left out."""
+    found = np.random.default_rng(3).integers(0, 1 << 20, 200_000)
+    rows = list(seen_twice.filed([found[:100_000], found[100_000:], np.full(50_000, 7)], 2))
+    assert sum(len(c) for b in rows for c in b.column("cells").to_pylist()) <= 2 * 200_002
+    back = np.concatenate([np.frombuffer(c, np.uint16).astype(int) + (k << 16) for b in rows for k, c in zip(b["bucket"].to_pylist(), b["cells"].to_pylist())])
+    assert set(back.tolist()) == {7, *found.tolist()} and (back == 7).sum() == 2
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.component for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
