@@ -4,9 +4,10 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
-from tickvault.operators import dimensions, facts
+from tickvault.operators import dimensions, facts, replay, staging
 from tickvault.plans import queries as Q
 
 
@@ -46,6 +47,19 @@ def test_intraday_replay_equals_hourly_runs(spark, data_dir):
     assert_same(got, expected, key=["fact_sk"], rtol=1e-7, atol=1e-7)
 
 
+def test_recomputed_slices_are_not_shuffled(spark, data_dir):
+    """A row is copied to dozens of runs; the copies stay in the task that made them."""
+    silver = spark.read.parquet(f"{data_dir}/sf0.001/asset_ticks.parquet")
+    runs = F.struct(F.lit(200).cast("long").alias("lo"), F.lit(300).cast("long").alias("hi"), F.lit(290).cast("long").alias("own"))
+    rows = staging.keyed_ticks(silver).select("*", F.lit(True).alias("_open"), runs.alias("_r"))
+    pairs = rows.select("asset_id", F.lit(290).cast("long").alias("_run"), F.lower("asset_id").alias("_l")).distinct()
+    for some in (pairs, None):
+        found = replay._recompute(rows, some)
+        above_copies = found._jdf.queryExecution().executedPlan().toString().split("Generate ")[0]
+        assert "Window" in above_copies and "Exchange" not in above_copies
+        assert found.count() == staging.staged_prices(silver).count()
+
+
 def test_history_replay_equals_hourly_steps(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     con = _con(root)
