@@ -26,6 +26,21 @@ def _newest_per_asset(staged):
     return {(r.asset_id, r.b.event_time, float(r.b.price_usd)) for r in best.collect()}
 
 
+def test_state_is_merged_without_key_lists(spark, scratch, monkeypatch):
+    """Joining a batch's keys to the state would send all of them through the driver, as long as Spark broadcasts them."""
+    first = _silver(spark, [("btc", 100.0, T0), ("eth", 5.0, T0)], dt.datetime(2026, 1, 1, 13))
+    second = _silver(spark, [("btc", 101.0, T0), ("btc", 102.0, T1)], dt.datetime(2026, 1, 1, 14))
+
+    def no_join(*_, **__):
+        raise AssertionError("joined")
+
+    monkeypatch.setattr(type(first), "join", no_join)
+    ticks.merge_staged(first, f"{scratch}/state")
+    touched = {(r.asset_id, r.event_time, r.price_usd) for r in ticks.merge_staged(second, f"{scratch}/state").collect()}
+    assert touched == {("btc", T0, 101.0), ("btc", T1, 102.0)}
+    assert {(r.asset_id, r.event_time, float(r.price_usd)) for r in ticks.read_staged_state(spark, f"{scratch}/state").collect()} == touched | {("eth", T0, 5.0)}
+
+
 def test_asset_whose_latest_key_moves_to_another_spelling_falls_back(spark, scratch):
     first = _silver(spark, [("btc", 100.0, T0), ("btc", 101.0, T1), ("eth", 5.0, T0)],
                     dt.datetime(2026, 1, 1, 13))

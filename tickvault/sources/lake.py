@@ -119,7 +119,15 @@ def merge_partitions(batch: DataFrame, root: str, parts: list[str], key: list[st
     batch = cut_lineage(batch)
     stored = spark.read.schema(batch.schema).parquet(current).where(partition_filter(parts, touched_partitions(batch, parts)))
     kept = stored.join(batch.select(*key).distinct(), key, "left_anti").select(*batch.columns)
-    rows = cut_lineage(batch.unionByName(kept))  # nothing may still be read from the folders about to be replaced
+    overwrite_partitions(batch.unionByName(cut_lineage(kept)), root, parts, compression)
+
+
+def overwrite_partitions(rows: DataFrame, root: str, parts: list[str], compression: str = "zstd") -> None:
+    """Let each partition that ``rows`` fall into hold them and nothing else; the others stay.
+
+    Nothing may still be read from the folders about to be replaced: rows that come from the table must have been stored.
+    """
+    current = latest_version_path(rows.sparkSession, root)
     _writer(rows, parts, compression).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
 
 
@@ -130,7 +138,7 @@ def replace_partitions(rows: DataFrame, root: str, parts: list[str], values: lis
     """
     spark, current, rows = rows.sparkSession, latest_version_path(rows.sparkSession, root), cut_lineage(rows)
     if current is not None and set(values) <= set(touched_partitions(rows, parts)):
-        _writer(rows, parts, "zstd").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
+        overwrite_partitions(rows, root, parts)
         return
     if current is not None:
         others = spark.read.schema(rows.schema).parquet(current).where(~partition_filter(parts, values))

@@ -15,7 +15,7 @@ from tickvault.operators.indicators import tick_indicators
 from tickvault.operators.quality import SOURCE_NOT_NULL
 from tickvault.session import cut_lineage, use_utc
 from tickvault.sources.lake import (
-    merge_partitions, read_partitioned, read_version, touched_partitions, write_version)
+    overwrite_partitions, read_partitioned, read_version, touched_partitions, write_version)
 
 SILVER_SCHEMA = (
     "snapshot_id string, asset_id string, symbol string, name string, rank int, supply double, "
@@ -49,27 +49,23 @@ def merge_staged(batch: DataFrame, state_path: str) -> DataFrame:
     """Fold a batch of silver rows into the staged state at ``state_path``.
 
     The state keeps, per tick key, the winning row with its sort struct, partitioned by event
-    date (a key never changes date). For the keys the batch touches, the winner over stored and
-    new rows replaces the stored one; other rows and untouched dates stay as they are. Returns the
-    winners of the touched keys, read back from the state.
+    date (a key never changes date). The rows of the dates that the batch touches are ranked anew together
+    with the batch's, in one grouping by key; other dates stay as they are. Returns the winners of the
+    batch's keys.
     """
     spark = batch.sparkSession
-    picked = staging.pick_staged(staging.keyed_ticks(batch)).withColumn(
-        "event_date", F.to_date("event_time"))
-    picked = cut_lineage(picked)
-    rows = picked
+    picked = cut_lineage(staging.pick_staged(staging.keyed_ticks(batch)).withColumn("event_date", F.to_date("event_time")))
     days = touched_partitions(picked, STATE_PARTS)
     if not days:  # no stageable rows in this batch
         return picked
     stored = read_partitioned(spark, state_path, parts=STATE_PARTS, only=days)
-    if stored is not None:
-        stored = stored.join(picked.select("price_sk"), "price_sk", "left_semi")
-        rows = staging.pick_staged(picked.drop("event_date").unionByName(stored.select(*picked.drop("event_date").columns)))
-        rows = rows.withColumn("event_date", F.to_date("event_time"))
-    merge_partitions(rows, state_path, STATE_PARTS, key=["price_sk"])
-    touched = read_partitioned(spark, state_path, parts=STATE_PARTS, only=days).join(
-        picked.select("event_date", "price_sk"), ["event_date", "price_sk"], "left_semi")
-    return touched
+    if stored is None:
+        write_version(picked, state_path, STATE_PARTS)
+        return picked
+    both = picked.withColumn("_new", F.lit(True)).unionByName(stored.select(*picked.columns, F.lit(False).alias("_new")))
+    rows = cut_lineage(staging.pick_staged(both, _new=F.max("_new")).withColumn("event_date", F.to_date("event_time")))
+    overwrite_partitions(rows.drop("_new"), state_path, STATE_PARTS)
+    return rows.where("_new").drop("_new")
 
 
 def read_staged_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -109,7 +105,8 @@ def update_latest(touched: DataFrame, state_path: str, latest_path: str) -> Data
     stored = read_version(spark, latest_path) or spark.createDataFrame([], LATEST_SCHEMA)
     lowers = winners.select(F.lower("asset_id").alias("_l")).distinct()
     affected_old = stored.join(lowers, F.lower(stored.asset_id) == F.col("_l"), "left_semi")
-    owner = touched.select("price_sk", F.col("asset_id").alias("_owner"))
+    # only the keys of stored latest rows matter here: one per asset, however large the batch
+    owner = touched.join(affected_old.select("price_sk"), "price_sk", "left_semi").select("price_sk", F.col("asset_id").alias("_owner"))
     owned = affected_old.join(owner, "price_sk", "left")
     still = owned.where(F.col("_owner").isNull()).drop("_owner")
     lost = owned.where(F.col("_owner") != F.col("asset_id")).select("asset_id")
