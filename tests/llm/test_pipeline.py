@@ -48,6 +48,13 @@ def test_stages_keep_rows_and_columns(spark, docs, root):
         assert all(r[c] == f"own {c}" for r in stage.collect() for c in CLASHING)
 
 
+def test_dropping_leaves_texts_in_place(spark, docs, root):
+    """Only the ids to drop travel; a sort-merge join would shuffle every document."""
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_contaminated):
+        plan = stage(spark, docs, root)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pipeline_writes_what_is_left(spark, root):
     rows = corpus_pipeline.run(spark, root).orderBy("start").collect()
     assert {r.doc_id for r in rows} == {1, 4, 5, 6, 7, None}
