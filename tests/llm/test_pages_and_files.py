@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import tracemalloc
 from pathlib import Path
 from time import process_time
 
@@ -136,6 +137,18 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
         assert ids.tolist() == sum(plain, []) and sizes.tolist() == [len(p) for p in plain]
 
 
+def test_known_words_take_little_memory():
+    encoder = token_files.WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    texts = [" ".join(f"word{i}" for i in range(first, first + 1000)) for first in range(0, 50_000, 1000)]
+    encoder.encode(texts, end_id=1)  # fills what does not depend on the words
+    encoder.forget()
+    tracemalloc.start()
+    encoder.encode(texts, end_id=1)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50_000 * 64
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     base = prose(1, 400).split()
     texts = {"same": base, "edited": [*base[:200], "new", *base[201:]], "reversed": base[::-1], "other": prose(2, 400).split(), "twice": base + base}
