@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 import re
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -13,6 +14,8 @@ from tickvault.operators import ingest
 from tickvault.plans import warehouse
 from tickvault.sources.lake import read_partitioned
 from tickvault.sources import raw as raw_zone
+from tickvault.sources.silver import read_silver_table
+from tickvault.streaming.ingest import ingest_batch
 
 UTC = dt.timezone.utc
 FIELDS = ["id", "symbol", "name", "rank", "supply", "maxSupply", "priceUsd", "marketCapUsd",
@@ -223,3 +226,18 @@ def test_no_document_text_is_shuffled(spark, sf001):
     assert checked.where("repeat_of is not null").count() > 0
     plan = checked._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_seen_texts_take_few_files_and_old_folders_count(spark, scratch):
+    now, seen = dt.datetime(2026, 1, 1, 12), f"{scratch}/seen"
+    # made-up documents of one asset each
+    docs = spark.range(400).select(
+        F.format_string("raw/year=2026/month=01/day=01/made-up-%d.json", "id").alias("object_name"),
+        F.format_string('{"timestamp": 1767268800000, "data": [{"id": "made-up-%d", "priceUsd": "1"}]}', "id").alias("payload"),
+        F.lit(now).alias("received_at")).repartition(8)
+    known = docs.where("object_name like '%-7.json'").select(F.sha2("payload", 256).alias("_hash"))
+    known.withColumn("_part", F.substring("_hash", 1, 2)).write.partitionBy("_part").parquet(seen)
+    for _ in range(2):
+        ingest_batch(docs, now, f"{scratch}/silver", f"{scratch}/quarantine", seen)
+        assert read_silver_table(spark, f"{scratch}/silver").count() == 399
+    assert len(list(Path(seen).rglob("*.parquet"))) <= 1 + 16

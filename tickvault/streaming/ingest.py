@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickvault.operators import ingest
 from tickvault.session import cut_lineage, use_utc
 from tickvault.sources import silver as silver_store
-from tickvault.sources.lake import partition_filter, path_exists, touched_partitions
+from tickvault.sources.lake import path_exists, touched_partitions
 
 RAW_SCHEMA = "object_name string, payload string, received_at timestamp"
 
@@ -45,14 +45,16 @@ def ingest_batch(batch: DataFrame, now: dt.datetime | Column, silver_path: str,
                  seen_path: str) -> None:
     """Ingest one batch of documents not seen before; ``processed_at`` is ``now``, a time or a column of the batch."""
     spark = batch.sparkSession
-    # a repeat may be filed under any date, so seen hashes are kept by their first two digits
+    # a repeat may be filed under any date, so seen hashes are kept by their first digit
     hashed = cut_lineage(batch.withColumn("_hash", F.sha2("payload", 256)).withColumn(
-        "_part", F.substring("_hash", 1, 2)))
+        "_part", F.substring("_hash", 1, 1)))
     if path_exists(spark, seen_path):
-        here = touched_partitions(hashed, ["_part"])
-        seen = spark.read.schema("_hash string, _part string").parquet(seen_path).where(partition_filter(["_part"], here))
+        here = [digit for digit, in touched_partitions(hashed, ["_part"])]
+        seen = spark.read.schema("_hash string, _part string").parquet(seen_path).where(
+            F.substring("_part", 1, 1).isin(here))  # older folders are named by two digits
         hashed = cut_lineage(hashed.join(seen.select("_hash"), "_hash", "left_anti"))
     rows, bad = ingest.ingest_snapshots(hashed.drop("_hash", "_part"), now)
     silver_store.write_silver(rows, silver_path)
     silver_store.write_quarantine(bad.withColumn("quarantined_at", F.current_timestamp()), quarantine_path)
-    hashed.select("_hash", "_part").distinct().write.mode("append").partitionBy("_part").parquet(seen_path)
+    (hashed.select("_hash", "_part").distinct().hint("rebalance", F.col("_part"))
+     .write.mode("append").partitionBy("_part").parquet(seen_path))
