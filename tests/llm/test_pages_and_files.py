@@ -149,6 +149,20 @@ def test_known_words_take_little_memory():
     assert held < 50_000 * 64
 
 
+def test_long_words_take_no_more_memory(monkeypatch):
+    """Texts without spaces are one word each; what is kept of them must not grow with their length."""
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 1000)
+    encoder = token_files.WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    texts = [prose(seed, 4000).replace(" ", "-") for seed in range(300)]
+    encoder.encode(texts[:1], end_id=1)
+    tracemalloc.start()
+    for first in range(0, len(texts), 10):
+        encoder.encode(texts[first:first + 10], end_id=1)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 4_000_000
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     base = prose(1, 400).split()
     texts = {"same": base, "edited": [*base[:200], "new", *base[201:]], "reversed": base[::-1], "other": prose(2, 400).split(), "twice": base + base}
