@@ -19,26 +19,32 @@ PARTS = ["year", "month", "day"]
 RECORDS = "value string, year string, month string, day string"
 
 
-def landing_plan(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(landed, rejected)``: rows with a usable timestamp and their folders; the rest by name."""
-    parsed = parse_payloads(raw)
-    y, m, d = partition_texts("event_time")
-    landed = parsed.where(F.col("event_time").isNotNull()).select(
-        "object_name", "payload", "received_at", y.alias("year"), m.alias("month"), d.alias("day"))
-    rejected = parsed.where(F.col("event_time").isNull()).select("object_name")
-    return landed, rejected
+def dated(raw: DataFrame) -> DataFrame:
+    """Documents with ``valid`` and their ``event_time``, each parsed once.
+
+    They are stored before anything selects by the time or makes folder names from it: Spark would put the
+    parse in place of every mention of it.
+    """
+    return cut_lineage(parse_payloads(raw).select("object_name", "payload", "received_at", "valid", "event_time"))
 
 
 def land_raw(raw: DataFrame, zone: str) -> DataFrame:
-    """Land ``raw`` rows into the raw zone at ``zone``; returns the rejected object names.
+    """Land ``raw`` rows into the raw zone at ``zone``; returns the rejected object names."""
+    return land_dated(dated(raw), zone)
+
+
+def land_dated(documents: DataFrame, zone: str) -> DataFrame:
+    """Land documents whose time is known already, in the folder of their day; returns the names of those without one.
 
     Line breaks become spaces so that each document stays one record. Only the days being landed are read to
     see which objects are there already.
     """
-    spark = raw.sparkSession
-    landed, rejected = landing_plan(raw)
+    spark = documents.sparkSession
+    y, m, d = partition_texts("event_time")
+    landed = documents.where(F.col("event_time").isNotNull()).select(
+        "object_name", "payload", "received_at", y.alias("year"), m.alias("month"), d.alias("day"))
+    rejected = documents.where(F.col("event_time").isNull()).select("object_name")
     if path_exists(spark, zone):
-        landed = cut_lineage(landed)
         there = read_raw_zone(spark, zone).where(partition_filter(PARTS, touched_partitions(landed, PARTS)))
         landed = landed.join(there.select("object_name"), "object_name", "left_anti")
     record = F.concat_ws("\t", "object_name", F.coalesce(F.unix_micros("received_at").cast("string"), F.lit("")),

@@ -21,9 +21,8 @@ from tickvault.operators import dimensions, replay, staging
 from tickvault.plans import warehouse
 from tickvault.session import cut_lineage, use_utc
 from tickvault.sources import lake
-from tickvault.sources.raw import PARTS, land_raw, read_raw_zone
+from tickvault.sources.raw import PARTS, dated, land_dated, read_raw_zone
 from tickvault.sources.silver import scan_silver, write_quarantine
-from tickvault.operators.ingest import parse_payloads
 from tickvault.streaming.ingest import RAW_SCHEMA, ingest_batch
 
 BOOKED = "object_name string, year string, month string, day string, run long"
@@ -41,9 +40,8 @@ def land_arrivals(spark: SparkSession, source: str, root: str, checkpoint: str,
         reader = reader.option("maxFilesPerTrigger", max_files)
 
     def handle(batch: DataFrame, _: int) -> None:
-        batch = cut_lineage(batch)
-        land_raw(batch, f"{root}/raw")
-        checked = parse_payloads(batch)
+        checked = dated(batch)
+        land_dated(checked, f"{root}/raw")
         write_quarantine(checked.where("not valid").select("object_name", "received_at").withColumn(
             "quarantined_at", F.current_timestamp()), f"{root}/quarantine")
         y, m, d = (F.date_format("event_time", p) for p in ("yyyy", "MM", "dd"))
