@@ -247,6 +247,6 @@ def test_landing_parses_each_document_once(spark, scratch):
     """What selects by a document's time must read it, not parse the text again for every mention."""
     made_up = [("a", '{"data": [], "timestamp": 1767571200000}', dt.datetime(2026, 1, 5)), ("b", "{", dt.datetime(2026, 1, 5)), ("c", None, None)]
     rejected = raw_zone.land_raw(spark.createDataFrame(made_up, "object_name string, payload string, received_at timestamp"), f"{scratch}/raw")
-    assert "parse_json" not in rejected._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "variant" not in rejected._jdf.queryExecution().optimizedPlan().toString().lower()
     assert {r.object_name for r in rejected.collect()} == {"b", "c"}
     assert [r.object_name for r in raw_zone.landed_rows(spark, f"{scratch}/raw").collect()] == ["a"]
