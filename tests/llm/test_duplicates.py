@@ -89,6 +89,18 @@ def test_only_sets_that_may_link_are_paired_under_a_shingle():
     assert sum(names[a] != names[b] for a, b in pairs) <= 8  # of 1,104
 
 
+def test_many_near_copies_are_connected_without_all_their_pairs():
+    """Near copies that meet under several shingles give a row each and stay one group; a stranger among them stays out."""
+    rng = np.random.default_rng(6)
+    base, stranger = (rng.integers(0, 2**63, 400).astype(np.uint64) for _ in range(2))
+    near = [np.append(base[:-1], np.uint64(i)) for i in range(200)]
+    rows = pd.DataFrame([{"token": token, "set_id": set_id(s), "n_shingles": len(s), "signature": signature(s)}
+                         for token in range(3) for s in [*near[token * 50:token * 50 + 100], stranger]])
+    found = _candidates(rows, 90)
+    assert len(found) == 199
+    assert set(found["a"]) | set(found["b"]) == {set_id(s) for s in near} and found["b"].nunique() == 1
+
+
 def test_sketch_cells_take_two_bytes():
     """What is shuffled per counted key stays near its place in a bucket, and hits beyond the highest count are left out."""
     found = np.random.default_rng(3).integers(0, 1 << 20, 200_000)
